@@ -5,6 +5,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.models import queries as models
 from orderlens.plans.customers import queries as customers
 from orderlens.plans.ingest import queries as ingest
 from orderlens.plans.payments import queries as payments
@@ -18,7 +19,19 @@ from orderlens.streaming import queries as streaming
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = (report, steps, ingest, stored, quality, payments, customers, products, risk, streaming)
+_MODULES = (
+    report,
+    steps,
+    ingest,
+    stored,
+    quality,
+    payments,
+    customers,
+    products,
+    risk,
+    streaming,
+    models,
+)
 
 QUERIES: dict[str, Query] = {
     name: function

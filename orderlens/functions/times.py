@@ -65,5 +65,13 @@ class Period:
         """Whether a time lies in the period; null for a null time."""
         return (time >= instant(self.start)) & (time < instant(self.end))
 
+    def may_contain(self, text: Column) -> Column:
+        """True for every text in ``TIME_FORMATS`` that lies in the period, and for few others.
+
+        Such texts sort by their day, so this test needs no parsing and can be pushed into a scan.
+        """
+        first_day, last_day = (bound.isoformat()[:10] for bound in (self.start, self.end))
+        return text.between(first_day, f"{last_day}T23:59:59")
+
 
 REPORTING_YEAR = Period.year(2025)

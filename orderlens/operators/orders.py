@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from orderlens.functions.money import line_amount
 from orderlens.functions.text import normalize_code
@@ -33,8 +34,12 @@ def usable_lines(
     items: DataFrame, period: Period | None = None, keys: Sequence[str] = ("id_pedido",)
 ) -> DataFrame:
     """The normalised lines that have all ``keys`` and a valid time, in ``period`` if given."""
-    lines = require_keys(normalize_lines(items), *keys, "data_pedido")
-    return filter_period(lines, "data_pedido", period) if period else lines
+    if period is None:
+        return require_keys(normalize_lines(items), *keys, "data_pedido")
+    source = first_present(items, TIME_COLUMNS)
+    if items.schema[source].dataType == StringType():
+        items = items.where(period.may_contain(F.col(source)))
+    return filter_period(require_keys(normalize_lines(items), *keys), "data_pedido", period)
 
 
 def total_lines(lines: DataFrame) -> DataFrame:

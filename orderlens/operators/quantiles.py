@@ -1,4 +1,4 @@
-"""Exact percentiles of groups of any size."""
+"""Exact and estimated percentiles of groups of any size."""
 
 from collections.abc import Mapping, Sequence
 from functools import reduce
@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
+from orderlens.sources.scratch import materialize
 
 _BANDS_PER_DOUBLING = 256
 
+# A double holds this many decimal digits without loss.
+_DOUBLE_DIGITS = 15
+
 
 def _band(value: Column) -> Column:
     """A narrow range of values. Bands ascend with values, and 64-bit numbers fill under 33,000."""
@@ -61,3 +65,33 @@ def exact_percentiles(
         .groupBy(*keys, "value_count")
         .agg(*picks)
     )
+
+
+def sketched_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Per group, ``value_count`` and estimated percentiles of a decimal column, from one pass.
+
+    Each estimate is one of the group's n values, within n / ``accuracy`` of the exact position.
+    The sketch holds doubles, so if an estimate has too many digits for one, a second pass looks up
+    the value that it stands for.
+    """
+    fractions = [percent / 100 for percent in percents.values()]
+    number, kind = F.col(value).cast("double"), rows.schema[value].dataType
+    sketched = materialize(
+        rows.groupBy(*keys).agg(
+            F.count(value).alias("value_count"),
+            F.percentile_approx(number, fractions, accuracy).alias("_estimates"),
+        )
+    )
+    estimates = {name: F.col("_estimates")[index] for index, name in enumerate(percents)}
+    too_long = F.exists("_estimates", lambda x: F.abs(x) >= 10 ** (_DOUBLE_DIGITS - kind.scale))
+    if sketched.where(too_long).isEmpty():
+        exact = (estimate.cast(kind).alias(name) for name, estimate in estimates.items())
+        return sketched.select(*keys, "value_count", *exact)
+    found = (F.min(F.when(number == x, F.col(value))).alias(name) for name, x in estimates.items())
+    return lookup(rows, sketched, keys, null_is_key=True).groupBy(*keys, "value_count").agg(*found)

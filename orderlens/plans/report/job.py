@@ -12,20 +12,23 @@ from orderlens.session import configure
 from orderlens.sources.feeds import read_items_csv, read_payments_json
 from orderlens.sources.filesystem import require_apart
 from orderlens.sources.parquet import write_parquet
-from orderlens.sources.scratch import temporary_folder
+from orderlens.sources.scratch import staged
 
 log = logging.getLogger(__name__)
 
 
+def _write_sorted(report: DataFrame, path: str, *folder_keys: str) -> DataFrame:
+    return write_parquet(sort_evenly(report, [*folder_keys, *REPORT_ORDER]), path, folder_keys)
+
+
 def publish_report(report: DataFrame, path: str, *folder_keys: str) -> DataFrame:
     """Replace a folder with the sorted report, in subfolders by ``folder_keys``, and read it back.
 
     The rows are computed into scratch space first. Bad input therefore fails before the earlier
     report is touched, and the sort samples a small table instead of running the join twice.
     """
-    with temporary_folder(report.sparkSession, "report-rows") as staging:
-        staged = write_parquet(report, staging)
-        return write_parquet(sort_evenly(staged, [*folder_keys, *REPORT_ORDER]), path, folder_keys)
+    with staged(report) as rows:
+        return _write_sorted(rows, path, *folder_keys)
 
 
 def log_preview(first_rows: DataFrame) -> None:
@@ -48,7 +51,11 @@ def run_report_job(
     require_apart(spark, settings.output_path, [settings.items_path, settings.payments_path])
     items = read_items_csv(spark, settings.items_path, settings.csv, settings.on_malformed)
     payments = read_payments_json(spark, settings.payments_path, settings.on_malformed)
-    published = publish_report(report_rows(items, payments, settings.period), settings.output_path)
+    with staged(report_rows(items, payments, settings.period)) as report:
+        if report.isEmpty():
+            # Spark abandons a feed once the other has nothing to match, which may hide bad records.
+            log.info("no match in %d lines and %d payments", items.count(), payments.count())
+        published = _write_sorted(report, settings.output_path)
     log.info("published the report to %s", settings.output_path)
     show_preview(preview(published))
     return published

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.plans.report import audit, declined, summaries
+from orderlens.plans.report import audit, declined, spread, summaries
 from orderlens.plans.report.job import publish_report, run_report_job
 from orderlens.plans.report.requests import requested_reports
 from orderlens.plans.report.settings import ReportSettings
@@ -79,3 +79,9 @@ def report_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of the report from every state and method, for manual checks."""
     tables = Tables(spark, data_dir)
     return audit.audit_sample(tables.items, tables.payments)
+
+
+def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spread of order values by state, for legitimately declined orders and all others."""
+    tables = Tables(spark, data_dir)
+    return spread.order_value_quantiles(tables.items, tables.payments)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import TOTAL_KEYS, order_totals
 from orderlens.sources.batch_tables import KeyedTable
-from orderlens.sources.parquet import write_parquet
-from orderlens.sources.scratch import temporary_folder
+from orderlens.sources.scratch import staged
 
 _SCHEMA = """
     id_pedido string, uf string, data_pedido timestamp, valor_total_pedido decimal(20,2),
@@ -23,7 +22,6 @@ class MergedOrderTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
         self._table = KeyedTable(spark, folder, _SCHEMA, TOTAL_KEYS)
 
     def load_legacy(self, legacy_items: DataFrame) -> None:
@@ -32,8 +30,7 @@ class MergedOrderTotals:
 
     def merge(self, items: DataFrame) -> None:
         """Replace all stored totals of each order in ``items``. Merging again changes nothing."""
-        with temporary_folder(self._spark, "current-totals") as staging:
-            totals = write_parquet(order_totals(items).drop("line_count"), staging)
+        with staged(order_totals(items).drop("line_count")) as totals:
             outdated = self._table.read(matching=totals.select("id_pedido"))
             from_legacy = (
                 outdated.where(F.col("merge_action") != "inserted")

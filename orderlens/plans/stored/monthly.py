@@ -9,7 +9,7 @@ from orderlens.operators.ranking import sort_evenly
 from orderlens.plans.report.declined import REPORT_ORDER, report_rows
 from orderlens.plans.report.job import publish_report
 from orderlens.sources.parquet import write_parquet
-from orderlens.sources.scratch import temporary_folder
+from orderlens.sources.scratch import staged
 
 
 def _monthly_rows(items: DataFrame, payments: DataFrame, period: Period) -> DataFrame:
@@ -39,8 +39,7 @@ def backfill_months(items: DataFrame, payments: DataFrame, path: str, period: Pe
     """
     spark = items.sparkSession
     months = _whole_months(period)
-    with temporary_folder(spark, "backfill") as staging:
-        rebuilt = write_parquet(_monthly_rows(items, payments, period), staging)
+    with staged(_monthly_rows(items, payments, period)) as rebuilt:
         writer = sort_evenly(rebuilt, ["order_month", *REPORT_ORDER]).write
         writer.option("partitionOverwriteMode", "dynamic").parquet(
             path, mode="overwrite", partitionBy="order_month", compression="snappy"

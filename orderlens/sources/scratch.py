@@ -42,3 +42,10 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once for several readers, cutting their lineage and measuring their size."""
     return write_parquet(rows, new_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for rows that are needed only until the block ends."""
+    with temporary_folder(rows.sparkSession, "staged") as folder:
+        yield write_parquet(rows, folder)

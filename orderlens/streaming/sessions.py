@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import MINUTE, seconds_between, time_slot
 from orderlens.operators.orders import CUSTOMER_ORDER_KEYS, usable_lines
-from orderlens.sources.parquet import write_parquet
-from orderlens.sources.scratch import temporary_folder
+from orderlens.sources.scratch import staged
 from orderlens.streaming.job import UpsertJob, cached
 
 _SESSION_SCHEMA = """
@@ -32,8 +31,7 @@ class SessionStream(UpsertJob):
         return lines.select("id_cliente", "data_pedido", "valor_item")
 
     def _store(self, batch: int, changes: DataFrame) -> None:
-        with temporary_folder(self._spark, "session-pieces") as staging:
-            arrived = write_parquet(self._pieces(changes), staging)
+        with staged(self._pieces(changes)) as arrived:
             stored = self._table.read(matching=arrived.select("id_cliente"))
             pieces = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
             with cached(self._changed_sessions(pieces)) as changed:

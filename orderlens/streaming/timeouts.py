@@ -10,8 +10,7 @@ from orderlens.functions.times import instant
 from orderlens.operators.orders import usable_lines
 from orderlens.operators.payments import usable_payments
 from orderlens.sources.batch_tables import KeyedTable
-from orderlens.sources.parquet import write_parquet
-from orderlens.sources.scratch import temporary_folder
+from orderlens.sources.scratch import staged
 from orderlens.streaming.job import UpsertJob
 
 _ALERT_SCHEMA = "id_pedido string, order_time timestamp, decline_count long"
@@ -61,11 +60,9 @@ class PaymentTimeoutStream(UpsertJob):
         )
 
     def _store(self, batch: int, changes: DataFrame) -> None:
-        with temporary_folder(self._spark, "order-changes") as staging:
-            write_parquet(changes, staging)
-            changes = self._spark.read.schema(changes.schema).parquet(staging)
-            self._declines.upsert(batch, changes.where(F.col("declined_at").isNotNull()))
-            orders = changes.where(F.col("order_time").isNotNull())
+        with staged(changes) as touched:
+            self._declines.upsert(batch, touched.where(F.col("declined_at").isNotNull()))
+            orders = touched.where(F.col("order_time").isNotNull())
             paid_in_time = (F.col("approved_at") <= self._deadline).eqNullSafe(True)
             unpaid = orders.where(~paid_in_time).select("id_pedido", "order_time")
             self._table.upsert(batch, self._count_declines(unpaid), orders.where(paid_in_time))
