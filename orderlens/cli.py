@@ -1,4 +1,4 @@
-"""The command line: publish the report from feed files, or run any query on a folder of tables."""
+"""The command line: check feed files, publish the report from them, or run a query on tables."""
 
 import argparse
 import logging
@@ -9,25 +9,46 @@ import yaml
 from pyspark.sql import DataFrame
 
 from orderlens.catalog import QUERIES
-from orderlens.plans.report.declined import PREVIEW_ROWS
-from orderlens.plans.report.job import run_report_job
+from orderlens.plans.ingest.loading import run_forgiving_report_job
+from orderlens.plans.quality.rules import QualityError, check_feeds, require_passed
+from orderlens.plans.report.declined import PREVIEW_ROWS, preview
+from orderlens.plans.report.job import open_feeds, run_report_job
 from orderlens.plans.report.settings import ReportSettings, SettingsError
 from orderlens.session import build_session
 from orderlens.sources.filesystem import require_apart
 from orderlens.sources.parquet import write_parquet
+from orderlens.sources.scratch import staged
+from orderlens.streaming.report import run_incremental_report_job
 
 
 def _show(rows: DataFrame) -> None:
     rows.show(PREVIEW_ROWS, truncate=False)
 
 
-def _publish_report(arguments: argparse.Namespace) -> None:
+def _load_settings(path: Path) -> ReportSettings:
     try:
-        document = yaml.safe_load(arguments.settings.read_text(encoding="utf-8"))
+        document = yaml.safe_load(path.read_text(encoding="utf-8"))
     except (OSError, yaml.YAMLError) as error:
-        raise SettingsError(f"cannot read {arguments.settings}: {error}") from error
-    settings = ReportSettings.from_mapping(document)
-    run_report_job(build_session(settings.app_name), settings, show_preview=_show)
+        raise SettingsError(f"cannot read {path}: {error}") from error
+    return ReportSettings.from_mapping(document)
+
+
+def _publish_report(arguments: argparse.Namespace) -> None:
+    settings = _load_settings(arguments.settings)
+    spark = build_session(settings.app_name)
+    if arguments.quarantine:
+        _show(preview(run_forgiving_report_job(spark, settings, arguments.quarantine)))
+    elif arguments.state:
+        _show(preview(run_incremental_report_job(spark, settings, arguments.state)))
+    else:
+        run_report_job(spark, settings, show_preview=_show)
+
+
+def _check_feeds(arguments: argparse.Namespace) -> None:
+    settings = _load_settings(arguments.settings)
+    with staged(check_feeds(*open_feeds(build_session(settings.app_name), settings))) as verdicts:
+        _show(verdicts)
+        require_passed(verdicts)
 
 
 def _run_query(arguments: argparse.Namespace) -> None:
@@ -51,8 +72,15 @@ def _parser() -> argparse.ArgumentParser:
 
     report = commands.add_parser("report", help="publish the report from CSV and JSON folders")
     report.add_argument("settings", type=Path, help="a YAML file like config/report.example.yaml")
+    mode = report.add_mutually_exclusive_group()
+    mode.add_argument("--quarantine", metavar="DIR", help="put malformed records here and go on")
+    mode.add_argument("--state", metavar="DIR", help="keep state here and read only new files")
     report.set_defaults(handler=_publish_report)
 
+    check = commands.add_parser("check", help="fail if the feeds are too dirty to publish from")
+    check.add_argument("settings", type=Path, help="the same file as for `report`")
+    check.set_defaults(handler=_check_feeds)
+
     run = commands.add_parser("run", help="run a query on a folder of Parquet tables")
     run.add_argument("query", choices=QUERIES, metavar="query", help="a name from `list`")
     run.add_argument("tables", help="the folder that holds pedidos.parquet and the other tables")
@@ -73,3 +101,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         arguments.handler(arguments)
     except SettingsError as error:
         parser.error(str(error))
+    except QualityError as error:
+        parser.exit(1, f"{error}\n")

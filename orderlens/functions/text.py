@@ -17,3 +17,8 @@ def is_blank(text: Column | str) -> Column:
 def digit_shape(text: Column | str) -> Column:
     """A text with every ASCII digit replaced by 9, which shows its format but not its value."""
     return F.translate(text, "012345678", "999999999")
+
+
+def without_byte_order_mark(text: Column | str) -> Column:
+    """A text without the mark that some programs put at the start of a UTF-8 file."""
+    return F.regexp_replace(text, r"\A\x{FEFF}", "")

@@ -17,6 +17,12 @@ DAY = 24 * HOUR
 TIME_FORMATS = ("yyyy-MM-dd'T'HH:mm:ss", "yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd")
 _TIME_SHAPE = r"\A\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d)?\z"
 
+# Other spellings that leave no doubt about the instant, given that Brazil writes the day first.
+_LOOSE_SHAPE = (
+    r"\A\d{4}-\d\d?-\d\d?(?:[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?)?)?\z"
+)
+_DAY_FIRST = r"\A(\d\d?)/(\d\d?)/(\d{4})\z"
+
 
 def parse_timestamp(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     """Read a real instant written exactly in one of ``TIME_FORMATS``; anything else is null.
@@ -29,6 +35,16 @@ def parse_timestamp(text: Column, extra_formats: Sequence[str] = ()) -> Column:
     return F.coalesce(standard, *(F.try_to_timestamp(text, F.lit(f)) for f in extra_formats))
 
 
+def parse_loose_timestamp(text: Column) -> Column:
+    """Like ``parse_timestamp``, but forgiving where the instant is still clear.
+
+    It also reads padding, one-digit months and days, missing seconds, fractions, zones and dates
+    like 31/12/2025. Impossible dates and words stay null.
+    """
+    year_first = F.regexp_replace(F.trim(text), _DAY_FIRST, "$3-$2-$1")
+    return F.when(year_first.rlike(_LOOSE_SHAPE), year_first.try_cast("timestamp"))
+
+
 def instant(moment: date) -> Column:
     """A date or naive datetime as a timestamp in the session's zone, not this machine's."""
     return F.lit(moment.isoformat()).cast("timestamp")
@@ -75,3 +91,4 @@ class Period:
 
 
 REPORTING_YEAR = Period.year(2025)
+LAST_QUARTER = Period(date(2025, 10, 1), REPORTING_YEAR.end)

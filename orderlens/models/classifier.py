@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.models.features import FEATURES
+from orderlens.operators.cleaning import require_keys
+from orderlens.sources.scratch import staged
 
 # Hashing fixes the model's size, however many misspelt states and methods the feeds hold.
 _HASH_BUCKETS = 4096
@@ -16,21 +18,29 @@ _HASH_BUCKETS = 4096
 _PENALTY = 4.0
 
 
-def train(examples: DataFrame, label: str, model_path: str) -> None:
-    """Fit a logistic regression to the examples whose label is known, and save it to a new path."""
-    labelled = examples.where(F.col(label).isNotNull())
+def _count_cells(examples: DataFrame, label: str) -> DataFrame:
+    """The ``count`` of labelled examples per combination of features and ``label``."""
+    labelled = require_keys(examples, label).withColumn("label", F.col(label).cast("double"))
     # One blank example of each outcome acts as a prior where the data shows only one, or none.
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label")
     )
-    training = labelled.select(*FEATURES, F.col(label).cast("double").alias("label")).unionByName(
-        prior, allowMissingColumns=True
-    )
-    hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
-    regression = LogisticRegression(
-        regParam=_PENALTY / training.count(), standardization=False, tol=1e-5
-    )
-    Pipeline(stages=[hasher, regression]).fit(training).save(model_path)
+    return labelled.unionByName(prior, allowMissingColumns=True).groupBy(*FEATURES, "label").count()
+
+
+def train(examples: DataFrame, label: str, model_path: str) -> None:
+    """Fit a logistic regression to the examples whose label is known, and save it to a new path.
+
+    Features take few values, so equal examples are counted once. The optimiser's many passes then
+    read those counts, which give the same fit but stop growing with the number of orders.
+    """
+    with staged(_count_cells(examples, label)) as cells:
+        example_count = cells.agg(F.sum("count")).first()[0]
+        hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
+        regression = LogisticRegression(
+            weightCol="count", regParam=_PENALTY / example_count, standardization=False, tol=1e-5
+        )
+        Pipeline(stages=[hasher, regression]).fit(cells).save(model_path)
 
 
 def score(examples: DataFrame, model_path: str) -> DataFrame:

@@ -10,6 +10,7 @@ from orderlens.operators.orders import normalize_lines
 
 # Amounts count on a log scale around a typical one. Beyond these bounds they are mostly typos.
 _SMALLEST_AMOUNT, _TYPICAL_AMOUNT, _LARGEST_AMOUNT = 10, 300, 10_000
+_LOG_STEP = 0.25
 _NIGHT_ENDS_AT = 6
 
 FEATURES = (
@@ -47,9 +48,10 @@ def hour_of_day(time: Column) -> Column:
 
 
 def _log_amount(amount: Column) -> Column:
-    """0 for a typical amount, and for one that is missing or not positive."""
+    """In steps of ``_LOG_STEP``; 0 for an amount that is typical, missing or not positive."""
     bounded = F.least(F.greatest(amount, F.lit(_SMALLEST_AMOUNT)), F.lit(_LARGEST_AMOUNT))
-    return F.when(amount > 0, F.log(bounded) - math.log(_TYPICAL_AMOUNT)).otherwise(0.0)
+    steps = F.rint((F.log(bounded) - math.log(_TYPICAL_AMOUNT)) / _LOG_STEP)
+    return F.when(amount > 0, steps * _LOG_STEP).otherwise(0.0)
 
 
 def with_features(orders: DataFrame, amount: Column, time: Column) -> DataFrame:

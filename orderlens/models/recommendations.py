@@ -52,7 +52,8 @@ def _best_voted(bought: DataFrame, votes: DataFrame, bestsellers: int, count: in
         for index in range(bestsellers)
     )
     ballot = F.transform(
-        "tallies", lambda tally, index: F.struct((-tally).alias("cost"), (index + 1).alias("product"))
+        "tallies",
+        lambda tally, index: F.struct((-tally).alias("cost"), (index + 1).alias("product")),
     )
     best = F.slice(F.sort_array(F.filter(ballot, lambda entry: entry["cost"] < 0)), 1, count)
     return (

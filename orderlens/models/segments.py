@@ -49,7 +49,7 @@ def _cluster(points: DataFrame, count: int) -> KMeansModel:
 def segment_customers(
     items: DataFrame, period: Period = REPORTING_YEAR, segments: int = 5
 ) -> DataFrame:
-    """Each customer of a period with its measures and ``segment``, from 0 for the least spending."""
+    """A period's customers with their measures and ``segment``, from 0 for the least spending."""
     customers = materialize(_measure_customers(items, period))
     placed = customers.withColumn("point", _standardized_point(customers))
     features = array_to_vector(F.col("point"))

@@ -46,6 +46,6 @@ def filter_period(rows: DataFrame, column: str, period: Period) -> DataFrame:
 
 
 def stack(label: str, **parts: DataFrame) -> DataFrame:
-    """Append frames by column name, under a first column ``label`` that holds each one's keyword."""
+    """Append frames by column name, with each one's keyword in a first column ``label``."""
     labelled = (rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), labelled)

@@ -7,7 +7,7 @@ grows, and a node's neighbours are only ever reduced to their minimum, never gat
 
 import itertools
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
@@ -33,25 +33,24 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.select(high.alias("high"), F.col("least").alias("low")).distinct()
 
 
-def _weight(edges: DataFrame) -> Row:
-    """Steps only merge edges or lower their ends, so an equal weight means an equal graph."""
-    ends = F.col("high").cast("decimal(38,0)") + F.col("low")
-    return edges.agg(F.count("*"), F.sum(ends)).first()
+def _is_all_stars(edges: DataFrame) -> bool:
+    """Whether every node that has a smaller neighbour has no other neighbour."""
+    ends = edges.unpivot([], ["high", "low"], "end", "node")
+    is_tangled = F.bool_or(F.col("end") == "high") & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_tangled.alias("tangled")).where("tangled").isEmpty()
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
-    """Every integer ``node`` that is linked to another, with the least node of its ``component``."""
+    """Every ``node`` that is linked to another, with the least node of its ``component``."""
     edges = (
         links.where(F.col(left) != F.col(right))
         .select(F.greatest(left, right).alias("high"), F.least(left, right).alias("low"))
         .distinct()
     )
     with temporary_folder(links.sparkSession, "components") as folder:
-        weight = None
         for step in itertools.count():
             edges = write_parquet(edges, f"{folder}/{step}")
-            weight, previous = _weight(edges), weight
-            if weight == previous:
+            if _is_all_stars(edges):
                 break
             edges = _small_star(_large_star(edges))
         leaves = edges.toDF("node", "component")

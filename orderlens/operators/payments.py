@@ -1,10 +1,13 @@
 """From raw payment records to outcomes per order and sequences of attempts."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE, Outcome, any_true
 from orderlens.functions.text import normalize_code
+from orderlens.functions.times import instant, parse_timestamp
 from orderlens.operators.cleaning import require_keys, with_time
 from orderlens.operators.joins import lookup
 from orderlens.operators.sequences import with_next
@@ -32,6 +35,11 @@ def usable_payments(payments: DataFrame) -> DataFrame:
     return require_keys(normalize_payments(payments), "id_pedido", "processed_at")
 
 
+def processed_before(payments: DataFrame, day: date) -> DataFrame:
+    """The payments, unchanged, that are known to have been processed before a day began."""
+    return payments.where(parse_timestamp(F.col("data_processamento")) < instant(day))
+
+
 def first_declines(payments: DataFrame) -> DataFrame:
     """Per legitimately declined order, ``declined_at``: the earliest valid time, else null."""
     declines = normalize_payments(filter_outcome(payments))

@@ -34,8 +34,8 @@ def with_next(
 def first_event_after(probes: DataFrame, events: DataFrame, key: str) -> DataFrame:
     """For each probe, the smallest of its key's events that are strictly later; null if none.
 
-    ``probes`` has the columns ``key`` and ``time``. ``events`` also has ``event``, a struct that
-    starts with that time. Keys and times are not null. The result has the columns of ``events``.
+    ``probes`` has the columns ``key`` and ``time``. ``events`` also has ``event``, a value that
+    sorts by that time. Keys and times are not null. The result has the columns of ``events``.
     """
     timeline = probes.unionByName(events, allowMissingColumns=True).withColumn(
         "_day", time_slot("time", DAY)
@@ -50,8 +50,9 @@ def first_event_after(probes: DataFrame, events: DataFrame, key: str) -> DataFra
     )
     bridges = (
         timeline.groupBy(key, "_day")
-        .agg(F.min("event").alias("event"))
-        .select(key, "_day", F.min("event").over(later_days).alias("_on_later_day"))
+        .agg(F.min("event").alias("event"), F.bool_or(F.col("event").isNull()).alias("_has_probe"))
+        .select(key, "_day", "_has_probe", F.min("event").over(later_days).alias("_on_later_day"))
+        .where("_has_probe")
     )
     return (
         timeline.withColumn("_on_same_day", F.min("event").over(later_in_day))

@@ -10,44 +10,43 @@ from orderlens.operators.joins import lookup
 from orderlens.operators.orders import CUSTOMER_ORDER_KEYS, customer_orders
 from orderlens.operators.payments import first_declines, with_payment_flags
 from orderlens.operators.ranking import top_per_group
-from orderlens.operators.sequences import first_event_after, with_next
+from orderlens.operators.sequences import first_event_after
 from orderlens.sources.scratch import materialize
 
 
-def _first_orders_by_second(orders: DataFrame) -> DataFrame:
-    """Per customer and ``time``, an ``event`` of the first order and the one that follows it."""
-    contenders = top_per_group(orders, ["id_cliente", "time"], ["id_pedido"], 2, "place")
-    order = F.struct(F.col("time").alias("next_time"), F.col("id_pedido").alias("next_order"))
+def _first_two_orders_by_second(orders: DataFrame) -> DataFrame:
+    """Per customer and ``time``, the array ``event`` of the first order and any second one."""
+    second = ["id_cliente", "order_time"]
+    order = F.struct(F.col("order_time").alias("next_time"), F.col("id_pedido").alias("next_order"))
+    runner_up = F.lead(order).over(Window.partitionBy(*second).orderBy("id_pedido"))
     return (
-        with_next(contenders, "id_cliente", "time", ["place"], order, "second")
+        top_per_group(orders, second, ["id_pedido"], 2, "place")
+        .withColumn("event", F.array(order, runner_up))
         .where(F.col("place") == 1)
-        .select("id_cliente", "time", F.struct(order.alias("first"), "second").alias("event"))
+        .select("id_cliente", F.col("order_time").alias("time"), "event")
     )
 
 
 def next_orders_after_decline(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """For each legitimately declined order, the customer's first other order after the decline."""
-    orders = materialize(
-        customer_orders(items).select(*CUSTOMER_ORDER_KEYS, F.col("order_time").alias("time"))
-    )
-    declines = require_keys(first_declines(payments), "declined_at")
-    declined = materialize(
-        lookup(orders.drop("time"), declines.withColumnRenamed("declined_at", "time"), ["id_pedido"])
-    )
+    """For each legitimately declined order, the customer's first other order after the decline.
+
+    A decline may be dated before its own order, which then is no reorder. Such an order therefore
+    also asks what follows its own time, and takes the earliest answer that is not itself.
+    """
+    placed = customer_orders(items).select(*CUSTOMER_ORDER_KEYS, "order_time")
+    orders = materialize(lookup(placed, first_declines(payments), ["id_pedido"], "left"))
+    times = F.array_distinct(F.array("declined_at", F.greatest("declined_at", "order_time")))
+    questions = require_keys(orders, "declined_at").withColumn("time", F.explode(times))
     moment = ["id_cliente", "time"]
-    upcoming = first_event_after(
-        declined.select(*moment).distinct(),
-        materialize(_first_orders_by_second(orders)),
-        "id_cliente",
+    answers = first_event_after(
+        questions.select(*moment).distinct(), _first_two_orders_by_second(orders), "id_cliente"
     )
-    # A decline may be dated before its own order, which then is no reorder.
-    is_itself = F.col("event.first.next_order") == F.col("id_pedido")
-    reorder = F.when(is_itself, F.col("event.second")).otherwise(F.col("event.first"))
-    return lookup(declined, upcoming, moment).select(
-        *CUSTOMER_ORDER_KEYS,
-        F.col("time").alias("declined_at"),
-        reorder["next_order"].alias("next_order"),
-        reorder["next_time"].alias("next_time"),
+    others = F.filter("event", lambda order: order["next_order"] != F.col("id_pedido"))
+    return (
+        lookup(questions, answers, moment)
+        .groupBy(*CUSTOMER_ORDER_KEYS, "declined_at")
+        .agg(F.min(F.array_min(others)).alias("reorder"))
+        .select(*CUSTOMER_ORDER_KEYS, "declined_at", "reorder.next_order", "reorder.next_time")
     )
 
 

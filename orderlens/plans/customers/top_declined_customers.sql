@@ -4,7 +4,8 @@ WITH losses AS (
     WHERE id_cliente IS NOT NULL AND year(data_pedido) = 2025
     GROUP BY ALL
 )
-SELECT uf, (row_number() OVER by_loss)::INTEGER AS customer_rank, id_cliente, lost_orders, lost_value
+SELECT uf, (row_number() OVER by_loss)::INTEGER AS customer_rank, id_cliente, lost_orders,
+       lost_value
 FROM losses
 WINDOW by_loss AS (PARTITION BY uf ORDER BY lost_value DESC NULLS LAST, id_cliente)
 QUALIFY customer_rank <= 10

@@ -4,16 +4,25 @@ The functions for files take marked records, as read with ``OnMalformed.MARK`` o
 table of deliveries.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import REPORTING_YEAR, Period, month_of
 from orderlens.operators.orders import normalize_lines
 from orderlens.plans.report.declined import report_rows
-from orderlens.plans.report.job import publish_report
+from orderlens.plans.report.job import open_feeds, publish_report
+from orderlens.plans.report.settings import ReportSettings
 from orderlens.schemas import ORDER_TOTAL
-from orderlens.sources.feeds import MALFORMED_TEXT, malformed, well_formed
+from orderlens.sources.feeds import (
+    MALFORMED_TEXT,
+    OnMalformed,
+    malformed,
+    require_well_formed,
+    well_formed,
+)
+from orderlens.sources.filesystem import require_apart
 from orderlens.sources.parquet import write_parquet
+from orderlens.sources.scratch import staged
 
 CLEAN_COLUMNS = (
     "id_pedido",
@@ -26,28 +35,31 @@ CLEAN_COLUMNS = (
 )
 
 
-def load_whole_files(records: DataFrame, files: DataFrame, folder: str) -> DataFrame:
-    """Load files all or nothing, and return each one's verdict.
-
-    One malformed record rejects its file. ``files`` names every ``arquivo``, so that a file without
-    records gets a verdict too. The verdicts go to ``folder/verdicts`` and the typed rows of the
-    accepted files to ``folder/accepted``.
-    """
-    tallies = records.select(
-        "arquivo", F.lit(True).alias("is_record"), MALFORMED_TEXT
-    ).unionByName(files.select("arquivo"), allowMissingColumns=True)
-    verdicts = write_parquet(
-        tallies.groupBy("arquivo")
+def _judge_files(records: DataFrame, files: DataFrame) -> DataFrame:
+    return (
+        records.select("arquivo", F.lit(True).alias("is_record"), MALFORMED_TEXT)
+        .unionByName(files.select("arquivo"), allowMissingColumns=True)
+        .groupBy("arquivo")
         .agg(
             F.count("is_record").alias("record_count"),
             F.count(MALFORMED_TEXT).alias("malformed_count"),
         )
-        .withColumn("accepted", F.col("malformed_count") == 0),
-        f"{folder}/verdicts",
+        .withColumn("accepted", F.col("malformed_count") == 0)
     )
-    rejected = verdicts.where(~F.col("accepted")).select("arquivo")
-    accepted = records.join(rejected, "arquivo", "left_anti").drop(MALFORMED_TEXT)
-    write_parquet(accepted, f"{folder}/accepted")
+
+
+def load_whole_files(records: DataFrame, files: DataFrame, folder: str) -> DataFrame:
+    """Load files all or nothing, and return each one's verdict.
+
+    One malformed record rejects its file. ``files`` names every ``arquivo``, so that a file without
+    records gets a verdict too. The verdicts go to ``folder/verdicts``, and the accepted files are
+    read strictly into ``folder/accepted``. The text is parsed once for both.
+    """
+    with staged(records) as parsed:
+        verdicts = write_parquet(_judge_files(parsed, files), f"{folder}/verdicts")
+        rejected = verdicts.where(~F.col("accepted")).select("arquivo")
+        accepted = require_well_formed(parsed.join(rejected, "arquivo", "left_anti"))
+        write_parquet(accepted, f"{folder}/accepted")
     return verdicts
 
 
@@ -60,12 +72,28 @@ def report_with_quarantine(
 ) -> DataFrame:
     """Publish the report from the well-formed records, after setting the others aside.
 
-    The quarantine gets a folder per feed, with each malformed record's file name and text.
+    The quarantine gets a folder per feed, with each malformed record's file name and text. Each
+    feed is parsed once, and only what the report and the quarantine need is kept of it.
     """
-    write_parquet(malformed(item_records).hint("rebalance"), f"{quarantine_path}/pedidos")
-    write_parquet(malformed(payment_records).hint("rebalance"), f"{quarantine_path}/pagamentos")
-    report = report_rows(well_formed(item_records), well_formed(payment_records), period)
-    return publish_report(report, output_path)
+    with (
+        staged(item_records.drop("produto", "id_cliente")) as items,
+        staged(payment_records.drop("valor_pagamento", "data_processamento")) as payments,
+    ):
+        write_parquet(malformed(items).hint("rebalance"), f"{quarantine_path}/pedidos")
+        write_parquet(malformed(payments).hint("rebalance"), f"{quarantine_path}/pagamentos")
+        report = report_rows(well_formed(items), well_formed(payments), period)
+        return publish_report(report, output_path)
+
+
+def run_forgiving_report_job(
+    spark: SparkSession, settings: ReportSettings, quarantine_path: str
+) -> DataFrame:
+    """The report job, but with malformed records put into a quarantine rather than failing it."""
+    taken = [settings.items_path, settings.payments_path, settings.output_path]
+    require_apart(spark, quarantine_path, taken)
+    require_apart(spark, settings.output_path, [quarantine_path])
+    feeds = open_feeds(spark, settings, OnMalformed.MARK)
+    return report_with_quarantine(*feeds, settings.output_path, quarantine_path, settings.period)
 
 
 def store_clean_lines(items: DataFrame, table_path: str, quarantine_path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount, sum_or_zero
 from orderlens.operators.cleaning import stack
-from orderlens.plans.ingest import loading
+from orderlens.plans.ingest import loading, repair
 from orderlens.sources.deliveries import parse_item_deliveries, parse_payment_deliveries
 from orderlens.sources.feeds import export_feeds, read_items_csv, read_payments_json, well_formed
 from orderlens.sources.parquet import write_parquet
@@ -48,6 +48,11 @@ def report_from_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repaired_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered order lines, with swapped columns, decimal commas and second deliveries undone."""
+    return repair.read_repaired(Tables(spark, data_dir).item_deliveries)
+
+
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the usable order lines by month, and quarantine the rest with a reason."""
     items = Tables(spark, data_dir).items

@@ -1 +1,3 @@
-SELECT * EXCLUDE (well_formed) FROM csv_records WHERE well_formed
+SELECT arquivo, id_pedido, produto, valor_unitario, quantidade, data_criacao, uf, id_cliente
+FROM csv_records
+WHERE well_formed

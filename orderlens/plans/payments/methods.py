@@ -86,3 +86,29 @@ def decline_spikes(
             "spike": (declines >= min_declines) & far_above.eqNullSafe(True),
         }
     )
+
+
+def outages(spikes: DataFrame) -> DataFrame:
+    """Runs of consecutive days in ``decline_spikes``, each as one incident of its method.
+
+    ``excess_declines`` are those beyond the baseline of the first day, which the incident itself
+    has not yet raised.
+    """
+    day = F.col("payment_date")
+    # Days of one run are equally far ahead of their place among the method's spikes.
+    run = F.unix_date(day) - F.row_number().over(Window.partitionBy("forma_pagamento").orderBy(day))
+    usual_declines = F.col("baseline_rate") * F.col("payment_count")
+    return (
+        spikes.where("spike")
+        .withColumn("run", run)
+        .groupBy("forma_pagamento", "run")
+        .agg(
+            F.min(day).alias("first_date"),
+            F.max(day).alias("last_date"),
+            F.sum("payment_count").alias("payment_count"),
+            F.sum("decline_count").alias("decline_count"),
+            F.min_by("baseline_rate", day).alias("baseline_rate"),
+        )
+        .withColumn("excess_declines", F.col("decline_count") - usual_declines)
+        .drop("run")
+    )

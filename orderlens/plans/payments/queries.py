@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.times import REPORTING_YEAR
-from orderlens.plans.payments import methods, retries, settlement
+from orderlens.plans.payments import methods, recovery, retries, settlement
 from orderlens.sources.tables import Tables
 
 
@@ -42,7 +42,17 @@ def monthly_state_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def declined_order_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether, when and how each order in the report was paid after all."""
     tables = Tables(spark, data_dir)
-    return retries.trace_recovery(tables.items, tables.payments)
+    return recovery.trace_recovery(tables.items, tables.payments)
+
+
+def declined_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day, the number and value of reported orders that still await a payment."""
+    return recovery.daily_backlog(declined_order_recovery(spark, data_dir))
+
+
+def recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of declined orders paid within each number of days, to time the follow-up."""
+    return recovery.share_recovered_by_day(Tables(spark, data_dir).payments, REPORTING_YEAR.end)
 
 
 def retry_method_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,3 +79,8 @@ def payment_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_decline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a method declined far more legitimate payments than usual."""
     return methods.decline_spikes(Tables(spark, data_dir).payments)
+
+
+def method_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consecutive days of decline spikes as single incidents, with the declines they added."""
+    return methods.outages(daily_decline_spikes(spark, data_dir))

@@ -1,42 +1,13 @@
-"""What happens after a decline."""
+"""Which method is tried after a decline, and where such retries end."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import REPORTING_YEAR, Period, seconds_between
-from orderlens.operators.joins import lookup
 from orderlens.operators.markov import success_chances
-from orderlens.operators.orders import usable_lines
-from orderlens.operators.payments import declines_with_next_attempt, first_declines, usable_payments
+from orderlens.operators.payments import declines_with_next_attempt
 from orderlens.sources.scratch import materialize
 
 
-def trace_recovery(
-    items: DataFrame, payments: DataFrame, period: Period = REPORTING_YEAR
-) -> DataFrame:
-    """For each order in the report, the first approval at or after its first legitimate decline."""
-    declines = first_declines(payments)
-    values = (
-        usable_lines(items, period)
-        .groupBy("id_pedido")
-        .agg(F.sum("valor_item").alias("order_value"))
-    )
-    method = F.col("forma_pagamento")
-    approval = F.struct(F.col("processed_at").alias("recovered_at"), method.isNull(), method)
-    recoveries = (
-        lookup(usable_payments(payments.where("status")), declines, ["id_pedido"])
-        .where(F.col("processed_at") >= F.col("declined_at"))
-        .groupBy("id_pedido")
-        .agg(F.min(approval).alias("first"))
-        .select("id_pedido", "first.recovered_at", "first.forma_pagamento")
-    )
-    return (
-        values.join(declines, "id_pedido")
-        .join(recoveries, "id_pedido", "left")
-        .withColumn("wait_seconds", seconds_between("declined_at", "recovered_at"))
-    )
-
-
 def method_transitions(payments: DataFrame) -> DataFrame:
     """Which method is tried next after a decline, and how often that retry is approved."""
     return (

@@ -9,11 +9,12 @@ from orderlens.functions.money import line_amount, sum_or_zero
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE, any_true
 from orderlens.functions.text import normalize_code
 from orderlens.functions.times import DAY, MINUTE, instant, month_of, seconds_between
-from orderlens.operators.cleaning import require_keys
+from orderlens.operators.cleaning import require_keys, stack
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import usable_lines
 from orderlens.operators.payments import normalize_payments, usable_payments, with_payment_flags
 from orderlens.operators.trailing import overlapping_slots
+from orderlens.sources.scratch import materialize
 
 
 def reconcile(items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -56,22 +57,32 @@ def reconcile(items: DataFrame, payments: DataFrame) -> DataFrame:
 def explain_orphans(payments: DataFrame, items: DataFrame, legacy_items: DataFrame) -> DataFrame:
     """Order ids that have payments but no line, with the likely ``cause``.
 
-    The order may belong to the older system, or exist as ``suggested_id`` in another spelling.
+    The order may belong to the older system, or exist as ``suggested_id`` in another spelling. One
+    aggregation over all three tables finds the orphans, and only their spellings are looked up.
     """
-    order_ids = require_keys(items, "id_pedido").select("id_pedido").distinct()
-    spelling = normalize_code("id_pedido").alias("spelling")
-    suggestions = order_ids.groupBy(spelling).agg(F.min("id_pedido").alias("suggested_id"))
-    legacy_ids = legacy_items.select("id_pedido", F.lit(True).alias("is_legacy")).distinct()
-    orphans = (
-        require_keys(payments, "id_pedido")
+    mentions = stack(
+        "source",
+        payments=payments.select("id_pedido", LEGITIMATE_DECLINE.matches().alias("cleared")),
+        items=items.select("id_pedido"),
+        legacy=legacy_items.select("id_pedido"),
+    )
+    source, spelling = F.col("source"), normalize_code("id_pedido").alias("spelling")
+    orphans = materialize(
+        require_keys(mentions, "id_pedido")
         .groupBy("id_pedido")
         .agg(
-            F.count("*").alias("payment_count"),
-            F.count_if(LEGITIMATE_DECLINE.matches()).alias("cleared_declines"),
+            F.count_if(source == "payments").alias("payment_count"),
+            F.count_if("cleared").alias("cleared_declines"),
+            F.bool_or(source == "items").alias("has_line"),
+            F.bool_or(source == "legacy").alias("is_legacy"),
         )
-        .join(order_ids, "id_pedido", "left_anti")
-        .join(legacy_ids, "id_pedido", "left")
-        .select("*", spelling)
+        .where((F.col("payment_count") > 0) & ~F.col("has_line"))
+    ).select("*", spelling)
+    sought = orphans.select("spelling").distinct()
+    suggestions = (
+        lookup(items.select("id_pedido", spelling), sought, ["spelling"], "left_semi")
+        .groupBy("spelling")
+        .agg(F.min("id_pedido").alias("suggested_id"))
     )
     cause = (
         F.when(F.col("is_legacy"), "legacy")

@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import any_true
+from orderlens.functions.text import without_byte_order_mark
 from orderlens.functions.times import month_of
 from orderlens.operators.cleaning import computed_once
 from orderlens.operators.joins import lookup
 from orderlens.schemas import ASSESSMENT_SCHEMA, ITEM_SCHEMA, PAYMENT_SCHEMA
-from orderlens.sources.deliveries import mark_headers, non_blank_lines
-from orderlens.sources.feeds import MALFORMED_TEXT, MARKING_OPTIONS, STANDARD_CSV, CsvFormat
+from orderlens.sources.deliveries import csv_record, mark_headers, non_blank_lines
+from orderlens.sources.feeds import MALFORMED_TEXT, STANDARD_CSV, CsvFormat
 from orderlens.sources.scratch import materialize
 
-_LEADING_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _FINER_THAN_CENTS = r"\A[+-]?\d*\.\d\d0*[1-9]\d*\z"
 
 _ASSESSMENT = "avaliacao_fraude"
@@ -26,12 +26,8 @@ def silent_misreads(deliveries: DataFrame, layout: CsvFormat = STANDARD_CSV) ->
     Reading drops a decimal comma and cuts a price to cents, in both cases without a warning.
     """
     is_header = F.col("is_header")
-    header_text = F.lower(F.regexp_replace("linha", _LEADING_BYTE_ORDER_MARK, ""))
-    fields = F.from_csv(
-        F.when(is_header, header_text).otherwise(F.col("linha")),
-        ", ".join(f"{name} string" for name in [*ITEM_SCHEMA.names, MALFORMED_TEXT]),
-        {**layout.record_options(), **MARKING_OPTIONS},
-    )
+    header_text = F.lower(without_byte_order_mark("linha"))
+    fields = csv_record(F.when(is_header, header_text).otherwise(F.col("linha")), layout)
     complete = (
         mark_headers(deliveries)
         .select("arquivo", is_header, computed_once(fields).alias("fields"))
@@ -52,8 +48,7 @@ def silent_misreads(deliveries: DataFrame, layout: CsvFormat = STANDARD_CSV) ->
     )
 
 
-def _json_type(value: Column) -> Column:
-    spark_type = F.schema_of_variant(value)
+def _json_type(spark_type: Column) -> Column:
     return (
         F.when(spark_type == "STRING", "string")
         .when(spark_type == "BOOLEAN", "boolean")
@@ -71,30 +66,44 @@ def _members(value: Column) -> Column:
 
 def _typed_paths(members: Column, prefix: str) -> Column:
     def describe(member: Column) -> Column:
-        path = F.concat(F.lit(prefix), member["key"])
-        return F.struct(path.alias("member_path"), _json_type(member["value"]).alias("json_type"))
+        path = F.concat(F.lit(prefix), member["key"]).alias("member_path")
+        return F.struct(path, F.schema_of_variant(member["value"]).alias("spark_type"))
+
+    def translate(member: Column) -> Column:
+        json_type = _json_type(member["spark_type"]).alias("json_type")
+        return F.struct(member["member_path"].alias("member_path"), json_type)
+
+    described = F.transform(F.map_entries(members), describe)
+    return F.coalesce(F.transform(described, translate), F.array())
 
-    return F.coalesce(F.transform(F.map_entries(members), describe), F.array())
+
+def _parse_enclosed(text: str) -> Column:
+    """Parse a text as the first of two members. On its own, Spark would ignore trailing text."""
+    return F.try_parse_json(F.concat(F.lit('{"line":'), text, F.lit(',"end":0}')))
 
 
 def member_drift(deliveries: DataFrame) -> DataFrame:
     """By arrival month, the members and value types that payment files carry.
 
-    A member outside the schema is ignored on loading, and one of the wrong type is rejected.
+    A member outside the schema is ignored on loading, and one of the wrong type is rejected. A
+    file's lines have few distinct layouts, so only one line of each layout is taken apart.
     """
-    # Spark's parser stops after the first value. Inside an array, trailing text is an error.
-    enclosed = F.try_parse_json(F.concat(F.lit("["), "linha", F.lit(",0]")))
+    month = month_of("recebido_em").alias("arrival_month")
+    layouts = (
+        deliveries.groupBy(month, "arquivo", F.schema_of_variant(_parse_enclosed("linha")))
+        .agg(F.count("*").alias("lines"), F.any_value("linha").alias("example"))
+        .withColumn("enclosure", computed_once(_members(_parse_enclosed("example"))))
+        .where(F.sort_array(F.map_keys("enclosure")) == F.lit(["end", "line"]))
+        .withColumn("members", computed_once(_members(F.col("enclosure")["line"])))
+    )
     members = F.col("members")
     paths = F.array_union(
         _typed_paths(members, ""), _typed_paths(_members(members[_ASSESSMENT]), f"{_ASSESSMENT}.")
     )
     return (
-        deliveries.withColumn("values", computed_once(enclosed.try_cast("array<variant>")))
-        .where(F.size("values") == 2)
-        .withColumn("members", computed_once(_members(F.col("values")[0])))
-        .select(month_of("recebido_em").alias("arrival_month"), "arquivo", F.inline(paths))
+        layouts.select("arrival_month", "arquivo", "lines", F.inline(paths))
         .groupBy("arrival_month", "member_path", "json_type")
-        .agg(F.count("*").alias("line_count"), F.count_distinct("arquivo").alias("file_count"))
+        .agg(F.sum("lines").alias("line_count"), F.count_distinct("arquivo").alias("file_count"))
         .withColumn("in_schema", F.col("member_path").isin(_SCHEMA_PATHS))
     )
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount
-from orderlens.operators.cleaning import require_keys
+from orderlens.operators.cleaning import require_keys, stack
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import TOTAL_KEYS, usable_lines
 from orderlens.operators.quantiles import exact_percentiles, value_histogram
@@ -42,6 +42,28 @@ def find_repeated_lines(items: DataFrame) -> DataFrame:
     )
 
 
+def compare_systems(items: DataFrame, legacy_items: DataFrame) -> DataFrame:
+    """For orders that both systems hold, the lines that one has more often than the other.
+
+    ``value_difference`` is what the order gains when its current lines replace the older ones.
+    """
+    line = ["id_pedido", "produto", "valor_unitario", "quantidade"]
+
+    def of_orders_in(rows: DataFrame, other: DataFrame) -> DataFrame:
+        order_ids = other.select("id_pedido").distinct()
+        return lookup(rows.select(*line), order_ids, ["id_pedido"], "left_semi")
+
+    current = materialize(of_orders_in(items, legacy_items))
+    surplus = F.col("current_count") - F.col("legacy_count")
+    return (
+        stack("system", legacy=of_orders_in(legacy_items, current), current=current)
+        .groupBy(*line)
+        .agg(*(F.count_if(F.col("system") == s).alias(f"{s}_count") for s in ("legacy", "current")))
+        .where(surplus != 0)
+        .withColumn("value_difference", line_amount() * surplus)
+    )
+
+
 def find_price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5) -> DataFrame:
     """Lines priced at least ``factor`` times above or below their product's exact median.
 

@@ -3,10 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators.cleaning import stack
-from orderlens.plans.quality import files, lines, profiles
+from orderlens.plans.quality import files, lines, profiles, rules, senders
+from orderlens.sources.deliveries import parse_item_deliveries, parse_payment_deliveries
+from orderlens.sources.feeds import malformed, well_formed
 from orderlens.sources.tables import Tables
 
 
+def feed_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether both feeds are clean enough to publish a report from, rule by rule."""
+    tables = Tables(spark, data_dir)
+    return rules.check_feeds(tables.items, tables.payments)
+
+
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and length of every column of both feeds."""
     tables = Tables(spark, data_dir)
@@ -45,6 +53,12 @@ def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.find_repeated_lines(Tables(spark, data_dir).items)
 
 
+def legacy_order_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines on which the older and the current system disagree about the same order."""
+    tables = Tables(spark, data_dir)
+    return lines.compare_systems(tables.items, tables.legacy_items)
+
+
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines priced ten times above or below their product's median."""
     return lines.find_price_outliers(Tables(spark, data_dir).items)
@@ -68,3 +82,23 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         pedidos_csv=files.find_redeliveries(tables.item_deliveries),
         pagamentos_json=files.find_redeliveries(tables.payment_deliveries),
     )
+
+
+def malformed_record_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each file's malformed records were rejected, with an example for its sender."""
+    tables = Tables(spark, data_dir)
+    items = malformed(parse_item_deliveries(tables.item_deliveries))
+    payments = malformed(parse_payment_deliveries(tables.payment_deliveries))
+    return stack(
+        "table_name",
+        pedidos_csv=senders.item_faults(items),
+        pagamentos_json=senders.payment_faults(payments),
+    )
+
+
+def delivery_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours after their own time records are delivered, by feed and month."""
+    tables = Tables(spark, data_dir)
+    items = parse_item_deliveries(tables.item_deliveries, keep=["recebido_em"])
+    payments = parse_payment_deliveries(tables.payment_deliveries, keep=["recebido_em"])
+    return senders.delivery_lags(well_formed(items), well_formed(payments))

@@ -1,15 +1,15 @@
-"""Checking the report: what it leaves out, and a sample of what it holds."""
+"""Checking the report: what it leaves out, how it changed, and a sample of what it holds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.outcomes import LEGITIMATE_DECLINE
-from orderlens.functions.times import REPORTING_YEAR, Period
+from orderlens.functions.outcomes import LEGITIMATE_DECLINE, any_true
+from orderlens.functions.times import REPORTING_YEAR, Period, parse_loose_timestamp, parse_timestamp
+from orderlens.operators.cleaning import computed_once, stack
 from orderlens.operators.joins import lookup
-from orderlens.operators.orders import normalize_lines
-from orderlens.operators.payments import with_payment_flags
+from orderlens.operators.orders import TOTAL_KEYS, normalize_lines
 from orderlens.operators.ranking import top_per_group
-from orderlens.plans.report.declined import folded_report
+from orderlens.plans.report.declined import folded_report, report_rows
 from orderlens.schemas import REPORT_COLUMNS
 from orderlens.sources.scratch import materialize
 
@@ -17,35 +17,77 @@ from orderlens.sources.scratch import materialize
 def line_funnel(
     items: DataFrame, payments: DataFrame, period: Period = REPORTING_YEAR
 ) -> DataFrame:
-    """The number and value of order lines per ``fate``: the first rule that drops them, if any."""
+    """The number and value of order lines per ``fate``: the first rule that drops them, if any.
+
+    Lines and payments meet in one aggregation by order, which takes the place of a join.
+    """
     own_fault = (
         F.when(F.col("id_pedido").isNull(), "no_id")
         .when(F.col("data_pedido").isNull(), "bad_time")
         .when(~period.contains(F.col("data_pedido")), "other_year")
     )
-    # Lines that fail on their own need no payments, so they fold into one row per fault.
-    orders = (
-        normalize_lines(items)
-        .withColumn("own_fault", own_fault)
-        .withColumn("id_pedido", F.when(F.col("own_fault").isNull(), F.col("id_pedido")))
-        .groupBy("own_fault", "id_pedido")
-        .agg(F.count("*").alias("line_count"), F.sum("valor_item").alias("line_value"))
-    )
-    flagged = with_payment_flags(
-        orders,
-        payments,
-        attempted=F.lit(True),
-        declined=~F.col("status"),
-        cleared=LEGITIMATE_DECLINE.matches(),
+    lines = normalize_lines(items).select(
+        own_fault.alias("own_fault"),
+        # Lines that fail on their own need no payments, so they fold into one row per fault.
+        F.when(own_fault.isNull(), F.col("id_pedido")).alias("id_pedido"),
+        F.lit(True).alias("is_line"),
+        "valor_item",
     )
+    attempts = payments.select("id_pedido", "status", "avaliacao_fraude")
     payment_fate = (
-        F.when(~F.col("attempted"), "no_payment")
-        .when(~F.col("declined"), "not_declined")
-        .when(~F.col("cleared"), "not_cleared")
-        .otherwise("reported")
+        F.when(any_true(LEGITIMATE_DECLINE.matches()), "reported")
+        .when(any_true(~F.col("status")), "not_cleared")
+        .when(any_true(F.col("is_line").isNull()), "not_declined")
+        .otherwise("no_payment")
+    )
+    return (
+        lines.unionByName(attempts, allowMissingColumns=True)
+        .groupBy("own_fault", "id_pedido")
+        .agg(
+            F.coalesce("own_fault", payment_fate).alias("fate"),
+            F.count("is_line").alias("line_count"),
+            F.sum("valor_item").alias("line_value"),
+        )
+        .where(F.col("line_count") > 0)
+        .groupBy("fate")
+        .agg(F.sum("line_count").alias("line_count"), F.sum("line_value").alias("line_value"))
+    )
+
+
+def missed_by_time_format(
+    items: DataFrame, payments: DataFrame, period: Period = REPORTING_YEAR
+) -> DataFrame:
+    """The report of those lines that the real one drops only for how they spell their time."""
+    text = F.col("data_criacao")
+    dropped = items.where(parse_timestamp(text).isNull())
+    rescued = dropped.withColumn("data_pedido", computed_once(parse_loose_timestamp(text)))
+    return report_rows(rescued.drop("data_criacao"), payments, period)
+
+
+def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The rows in which two versions of the report differ, for those who loaded the old one.
+
+    ``change`` is 'added', 'removed', 'repriced' for another total, or 'recounted' where only the
+    number of copies, and so of declines, is another.
+    """
+    total = F.col("valor_total_pedido")
+    measures = []
+    for version in ("old", "new"):
+        is_version = F.col("version") == version
+        measures.append(F.count_if(is_version).alias(f"{version}_copies"))
+        measures.append(F.max(F.when(is_version, total)).alias(f"{version}_total"))
+    change = (
+        F.when(F.col("old_copies") == 0, "added")
+        .when(F.col("new_copies") == 0, "removed")
+        .when(~F.equal_null("old_total", "new_total"), "repriced")
+        .when(F.col("old_copies") != F.col("new_copies"), "recounted")
     )
-    return flagged.groupBy(F.coalesce("own_fault", payment_fate).alias("fate")).agg(
-        F.sum("line_count").alias("line_count"), F.sum("line_value").alias("line_value")
+    return (
+        stack("version", old=old, new=new)
+        .groupBy(*TOTAL_KEYS, "forma_pagamento")
+        .agg(*measures)
+        .withColumn("change", change)
+        .where(F.col("change").isNotNull())
     )
 
 

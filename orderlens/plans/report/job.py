@@ -9,7 +9,7 @@ from orderlens.operators.ranking import sort_evenly
 from orderlens.plans.report.declined import REPORT_ORDER, preview, report_rows
 from orderlens.plans.report.settings import ReportSettings
 from orderlens.session import configure
-from orderlens.sources.feeds import read_items_csv, read_payments_json
+from orderlens.sources.feeds import OnMalformed, read_items_csv, read_payments_json
 from orderlens.sources.filesystem import require_apart
 from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import staged
@@ -17,6 +17,22 @@ from orderlens.sources.scratch import staged
 log = logging.getLogger(__name__)
 
 
+def open_feeds(
+    spark: SparkSession,
+    settings: ReportSettings,
+    on_malformed: OnMalformed | None = None,
+    streaming: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """The order lines and payments that the settings name, by their policy unless one is given."""
+    configure(spark)
+    require_apart(spark, settings.output_path, [settings.items_path, settings.payments_path])
+    policy = on_malformed or settings.on_malformed
+    return (
+        read_items_csv(spark, settings.items_path, settings.csv, policy, streaming),
+        read_payments_json(spark, settings.payments_path, policy, streaming),
+    )
+
+
 def _write_sorted(report: DataFrame, path: str, *folder_keys: str) -> DataFrame:
     return write_parquet(sort_evenly(report, [*folder_keys, *REPORT_ORDER]), path, folder_keys)
 
@@ -47,10 +63,7 @@ def run_report_job(
     A missing path or a malformed record raises and leaves the earlier report as it was. After any
     failure, running the job again is all the repair that is needed.
     """
-    configure(spark)
-    require_apart(spark, settings.output_path, [settings.items_path, settings.payments_path])
-    items = read_items_csv(spark, settings.items_path, settings.csv, settings.on_malformed)
-    payments = read_payments_json(spark, settings.payments_path, settings.on_malformed)
+    items, payments = open_feeds(spark, settings)
     with staged(report_rows(items, payments, settings.period)) as report:
         if report.isEmpty():
             # Spark abandons a feed once the other has nothing to match, which may hide bad records.

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderlens.functions.times import LAST_QUARTER
+from orderlens.operators.payments import processed_before
 from orderlens.plans.report import audit, declined, spread, summaries
 from orderlens.plans.report.job import publish_report, run_report_job
 from orderlens.plans.report.requests import requested_reports
@@ -75,6 +77,22 @@ def report_line_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.line_funnel(tables.items, tables.payments)
 
 
+def report_missed_by_time_format(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the report misses because lines spell a clear time in a format that it rejects."""
+    tables = Tables(spark, data_dir)
+    return audit.missed_by_time_format(tables.items, tables.payments)
+
+
+def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row by row, how the report differs from the one that could be run on 1 October."""
+    tables = Tables(spark, data_dir)
+    known_then = processed_before(tables.payments, LAST_QUARTER.start)
+    return audit.compare_reports(
+        declined.report_rows(tables.items, known_then),
+        declined.report_rows(tables.items, tables.payments),
+    )
+
+
 def report_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of the report from every state and method, for manual checks."""
     tables = Tables(spark, data_dir)

@@ -1,15 +1,18 @@
 """Many reports in one pass, each for a requested period and payment outcome."""
 
-from pyspark.sql import DataFrame
+from datetime import date
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.outcomes import fraud_verdict
+from orderlens.functions.outcomes import Outcome, fraud_verdict
 from orderlens.functions.text import normalize_code
-from orderlens.functions.times import month_of
-from orderlens.operators.orders import total_lines, usable_lines
+from orderlens.functions.times import Period, month_of
+from orderlens.operators.orders import order_totals
 from orderlens.plans.report.declined import match_payments
 from orderlens.schemas import REPORT_COLUMNS
-from orderlens.sources.scratch import materialize
 
 _OUTCOME = ["status", "fraude"]
 
@@ -25,28 +28,41 @@ def _requested_months(requests: DataFrame) -> DataFrame:
     )
 
 
+def _overall_scope(wanted: DataFrame) -> tuple[Period, Column]:
+    """A period of whole days that covers all requests, and a test for their payment outcomes."""
+    # Two booleans make at most four rows.
+    scopes = (
+        wanted.groupBy(*_OUTCOME)
+        .agg(F.to_date(F.min("inicio")).alias("start"), F.date_add(F.max("fim"), 1).alias("end"))
+        .select(*_OUTCOME, "start", F.least("end", F.lit(date.max)).alias("end"))
+        .collect()
+    )
+    period = Period(
+        min((scope.start for scope in scopes), default=date.max),
+        max((scope.end for scope in scopes), default=date.max),
+    )
+    outcomes = (Outcome(scope.status, scope.fraude).matches() for scope in scopes)
+    return period, reduce(or_, outcomes, F.lit(False))
+
+
 def requested_reports(items: DataFrame, payments: DataFrame, requests: DataFrame) -> DataFrame:
     """The report rows of every request, labelled with ``id_solicitacao``.
 
-    Orders are totalled and matched with payments once, however many requests there are. A match
-    then meets only the requests for its own month and outcome.
+    Orders are totalled and matched with payments once, however many requests there are, and rows
+    that no request can want stay in the scans. A match then meets only the requests for its own
+    month and outcome.
     """
-    wanted = materialize(_requested_months(requests))
-    placed_at = F.col("data_pedido")
-    lines = usable_lines(items).where(
-        (placed_at >= wanted.agg(F.min("inicio")).scalar())
-        & (placed_at < wanted.agg(F.max("fim")).scalar())
-    )
-    # Two booleans make at most four outcomes.
-    outcomes = F.broadcast(wanted.select(*_OUTCOME).distinct())
-    qualifying = payments.select(
+    wanted = _requested_months(requests)
+    period, has_wanted_outcome = _overall_scope(wanted)
+    qualifying = payments.where(has_wanted_outcome).select(
         "id_pedido",
         normalize_code("forma_pagamento").alias("forma_pagamento"),
         "status",
         fraud_verdict().alias("fraude"),
-    ).join(outcomes, _OUTCOME, "left_semi")
+    )
+    placed_at = F.col("data_pedido")
     return (
-        match_payments(total_lines(lines), qualifying)
+        match_payments(order_totals(items, period), qualifying)
         .withColumn("order_month", month_of(placed_at))
         .join(wanted, ["order_month", *_OUTCOME])
         .where((placed_at >= F.col("inicio")) & (placed_at < F.col("fim")))

@@ -1,7 +1,6 @@
 """Whether declined orders are larger than the others."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE
 from orderlens.functions.times import REPORTING_YEAR, Period

@@ -9,6 +9,7 @@ WITH RECURSIVE present AS (
 ), reached AS (
     SELECT * FROM links
     UNION
-    SELECT reached.id_cliente, links.other FROM reached JOIN links ON links.id_cliente = reached.other
+    SELECT reached.id_cliente, links.other
+    FROM reached JOIN links ON links.id_cliente = reached.other
 )
 SELECT id_cliente, min(other) AS ring_id, count(*) AS ring_size FROM reached GROUP BY ALL

@@ -33,7 +33,7 @@ def _score_step(steps: int, lowest: int, highest: int) -> Column:
 
 
 def threshold_tradeoffs(payments: DataFrame) -> DataFrame:
-    """For each cut-off from 0.00 to 1.00, the fraud it would block and the business it would lose."""
+    """For each cut-off from 0.00 to 1.00, the fraud it would block and the sales it would lose."""
     fraud = F.col("fraude")
     step = _score_step(_THRESHOLD_STEPS, -1, _THRESHOLD_STEPS).cast("long").alias("step")
     every_step = payments.sparkSession.range(_THRESHOLD_STEPS + 1).toDF("step")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import line_amount
 from orderlens.functions.outcomes import fraud_verdict
 from orderlens.operators.cleaning import require_keys
+from orderlens.operators.joins import lookup
+from orderlens.sources.scratch import materialize
 
 _LINE_FIELDS = ("produto", "valor_unitario", "quantidade")
 _PAYMENT_FIELDS = ("data_processamento", "forma_pagamento", "valor_pagamento", "status", "fraude")
@@ -27,7 +29,10 @@ def _sorted_elements(fields: Sequence[str]) -> Column:
 
 
 def build_documents(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per order with its value, all its lines and all its payment records."""
+    """One row per order with its value, all its lines and all its payment records.
+
+    A document is a single row, so it must fit in one task. Use ``build_pages`` where it may not.
+    """
     orders = (
         _count_copies(items, _LINE_FIELDS)
         .groupBy("id_pedido")
@@ -45,6 +50,42 @@ def build_documents(items: DataFrame, payments: DataFrame) -> DataFrame:
     return documents.withColumn("payments", F.coalesce("payments", F.array()))
 
 
+def build_pages(items: DataFrame, payments: DataFrame, page_size: int = 100) -> DataFrame:
+    """The same contents as ``build_documents``, in pages of about ``page_size`` elements at most.
+
+    Equal elements are given once, with their number of ``copies``. A large order's elements are
+    dealt out to its pages by a hash, so that no task ever holds the whole order.
+    """
+
+    def elements(rows: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
+        element = F.struct(*fields, "copies").alias(name)
+        return _count_copies(rows, fields).select("id_pedido", element)
+
+    records = elements(payments.withColumn("fraude", fraud_verdict()), _PAYMENT_FIELDS, "payment")
+    contents = materialize(
+        elements(items, _LINE_FIELDS, "line").unionByName(records, allowMissingColumns=True)
+    )
+    orders = (
+        contents.select("id_pedido", "line.*")
+        .groupBy("id_pedido")
+        .agg(
+            F.ceil(F.count("*") / page_size).alias("page_count"),
+            F.sum(line_amount() * F.col("copies")).alias("order_value"),
+            F.count("copies").alias("distinct_lines"),
+        )
+        .where(F.col("distinct_lines") > 0)
+    )
+    page = (F.pmod(F.xxhash64("line", "payment"), "page_count") + 1).alias("page")
+    return (
+        lookup(contents, orders, ["id_pedido"])
+        .groupBy("id_pedido", page, "page_count", "order_value")
+        .agg(
+            F.sort_array(F.collect_list("line")).alias("order_lines"),
+            F.sort_array(F.collect_list("payment")).alias("payments"),
+        )
+    )
+
+
 def export_documents(documents: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the documents as JSON Lines, and return them as read back."""
     documents.write.json(path, mode="overwrite", ignoreNullFields=False)

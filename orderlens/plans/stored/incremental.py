@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import REPORTING_YEAR, Period, parse_timestamp
 from orderlens.operators.orders import TOTAL_KEYS, usable_lines
+from orderlens.operators.payments import filter_outcome, payment_methods
 from orderlens.operators.repeats import repeat_rows
-from orderlens.plans.report.declined import count_methods, match_payments
+from orderlens.plans.report.declined import match_payments
 from orderlens.schemas import ORDER_TOTAL
-from orderlens.sources.batch_tables import BatchTable, KeyedTable
+from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable, KeyedTable
 from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import temporary_folder
 
@@ -22,6 +23,8 @@ _REPORT_SCHEMA = """
     data_pedido timestamp, copies long
 """
 
+_CLOSING_BATCH = 13
+
 
 class IncrementalReport:
     """A stored report that equals a full run over all the batches merged so far.
@@ -32,7 +35,9 @@ class IncrementalReport:
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = REPORTING_YEAR) -> None:
         self._period = period
-        self._facts = BatchTable(spark, f"{folder}/facts", _FACT_SCHEMA, snapshot_every=32)
+        self._facts = BatchTable(
+            spark, f"{folder}/facts", _FACT_SCHEMA, snapshot_every=SNAPSHOT_INTERVAL
+        )
         self._report = KeyedTable(
             spark, f"{folder}/report", _REPORT_SCHEMA, [*TOTAL_KEYS, "forma_pagamento"]
         )
@@ -69,17 +74,22 @@ class IncrementalReport:
         return repeat_rows(self.folded(), "copies")
 
     def _facts_of(self, items: DataFrame, payments: DataFrame) -> DataFrame:
-        subtotals = (
-            usable_lines(items, self._period)
-            .groupBy(*TOTAL_KEYS)
-            .agg(F.sum(F.col("valor_item").cast(ORDER_TOTAL)).alias("subtotal"))
+        lines = usable_lines(items, self._period).select(*TOTAL_KEYS, "valor_item")
+        declines = payment_methods(filter_outcome(payments)).withColumn("copies", F.lit(1))
+        return (
+            lines.unionByName(declines, allowMissingColumns=True)
+            .groupBy(*TOTAL_KEYS, "forma_pagamento")
+            .agg(
+                F.sum(F.col("valor_item").cast(ORDER_TOTAL)).alias("subtotal"),
+                F.sum("copies").alias("copies"),
+            )
         )
-        return subtotals.unionByName(count_methods(payments), allowMissingColumns=True)
 
 
 def _month_number(time: Column, year: int) -> Column:
-    """1 to 12 within the year, 0 before it, and 13 after it or for a null time."""
-    return F.when(F.year(time) < year, 0).when(F.year(time) == year, F.month(time)).otherwise(13)
+    """1 to 12 within the year, 0 before it, and the closing batch after it or for a null time."""
+    up_to_december = F.when(F.year(time) < year, 0).when(F.year(time) == year, F.month(time))
+    return up_to_december.otherwise(_CLOSING_BATCH)
 
 
 def merge_month_by_month(
@@ -98,6 +108,6 @@ def merge_month_by_month(
 
         items = split(items.drop("produto", "id_cliente"), "data_criacao")
         payments = split(payments.drop("valor_pagamento"), "data_processamento")
-        for batch in range(report.next_batch(), 14):
+        for batch in range(report.next_batch(), _CLOSING_BATCH + 1):
             in_batch = F.col("batch") == batch
             report.merge(batch, items.where(in_batch), payments.where(in_batch))

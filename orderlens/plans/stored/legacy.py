@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators.joins import lookup
-from orderlens.operators.orders import TOTAL_KEYS, order_totals
-from orderlens.sources.batch_tables import KeyedTable
-from orderlens.sources.scratch import staged
+from orderlens.operators.orders import order_totals
+from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable
 
+# `version` numbers the merge that wrote a total; `overrides` tells that its order had older ones.
 _SCHEMA = """
     id_pedido string, uf string, data_pedido timestamp, valor_total_pedido decimal(20,2),
-    merge_action string
+    merge_action string, version long, overrides boolean
 """
 
 
@@ -22,28 +22,40 @@ class MergedOrderTotals:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, _SCHEMA, TOTAL_KEYS)
+        self._table = BatchTable(spark, folder, _SCHEMA, self._drop_overridden, SNAPSHOT_INTERVAL)
 
     def load_legacy(self, legacy_items: DataFrame) -> None:
         """Start the table with the older system's totals; a started table stays as it is."""
-        self._table.upsert(0, order_totals(legacy_items).withColumn("merge_action", F.lit("kept")))
+        origin = {"merge_action": F.lit("kept"), "version": F.lit(0), "overrides": F.lit(False)}
+        self._table.append(0, order_totals(legacy_items).withColumns(origin))
 
     def merge(self, items: DataFrame) -> None:
         """Replace all stored totals of each order in ``items``. Merging again changes nothing."""
-        with staged(order_totals(items).drop("line_count")) as totals:
-            outdated = self._table.read(matching=totals.select("id_pedido"))
-            from_legacy = (
-                outdated.where(F.col("merge_action") != "inserted")
-                .select("id_pedido", F.lit("replaced").alias("merge_action"))
-                .distinct()
-            )
-            merged = lookup(totals, from_legacy, ["id_pedido"], "left")
-            self._table.upsert(
-                self._table.last_batch() + 1,
-                merged.fillna("inserted", ["merge_action"]),
-                deletes=outdated,
-            )
+        version = self._table.last_batch() + 1
+        stored = (
+            self.read()
+            .groupBy("id_pedido")
+            .agg(F.bool_or(F.col("merge_action") != "inserted").alias("was_legacy"))
+        )
+        merged = lookup(order_totals(items), stored, ["id_pedido"], "left").withColumns(
+            {
+                "merge_action": F.when(F.col("was_legacy"), "replaced").otherwise("inserted"),
+                "version": F.lit(version),
+                "overrides": F.col("was_legacy").isNotNull(),
+            }
+        )
+        self._table.append(version, merged)
 
     def read(self) -> DataFrame:
         """The current totals."""
-        return self._table.read()
+        return self._table.read().drop("version", "overrides")
+
+    def _drop_overridden(self, totals: DataFrame) -> DataFrame:
+        """Keep each order's latest version. Totals of the last merge pass without a join."""
+        version = F.col("version")
+        is_newest = version == self._table.last_batch()
+        latest = F.max(version).alias("latest")
+        rewrites = totals.where("overrides").groupBy("id_pedido").agg(latest)
+        older = lookup(totals.where(~is_newest), rewrites, ["id_pedido"], "left")
+        current = older.where(version == F.coalesce("latest", version)).drop("latest")
+        return totals.where(is_newest).unionByName(current)

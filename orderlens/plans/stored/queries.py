@@ -5,9 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import REPORTING_YEAR, Period, instant, parse_timestamp
+from orderlens.functions.times import LAST_QUARTER, REPORTING_YEAR, Period
 from orderlens.operators import orders
-from orderlens.plans.stored.documents import build_documents, export_documents
+from orderlens.operators.payments import processed_before
+from orderlens.plans.stored.documents import build_documents, build_pages, export_documents
 from orderlens.plans.stored.incremental import IncrementalReport, merge_month_by_month
 from orderlens.plans.stored.legacy import MergedOrderTotals
 from orderlens.plans.stored.monthly import backfill_months, load_months
@@ -16,7 +17,6 @@ from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import new_folder
 from orderlens.sources.tables import Tables
 
-_FIRST_LOAD_CUTOFF = date(2025, 10, 1)
 _REOPENED_MONTHS = Period(date(2025, 9, 1), REPORTING_YEAR.end)
 _UPSERT_BATCHES = 3
 
@@ -31,8 +31,7 @@ def report_month_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the report as it stood on 1 October, then rebuild September to December."""
     tables = Tables(spark, data_dir)
     path = new_folder(spark, "monthly-report")
-    known_then = parse_timestamp(F.col("data_processamento")) < instant(_FIRST_LOAD_CUTOFF)
-    load_months(tables.items, tables.payments.where(known_then), path)
+    load_months(tables.items, processed_before(tables.payments, LAST_QUARTER.start), path)
     return backfill_months(tables.items, tables.payments, path, _REOPENED_MONTHS)
 
 
@@ -60,6 +59,7 @@ def payment_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     batch = F.pmod(F.xxhash64("id_pedido", "data_processamento"), F.lit(_UPSERT_BATCHES))
     for number in range(_UPSERT_BATCHES):
         table.upsert(payments.where(batch == number))
+    table.compact()
     return table.read()
 
 
@@ -68,3 +68,10 @@ def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     documents = build_documents(tables.items, tables.payments)
     return export_documents(documents, new_folder(spark, "order-documents"))
+
+
+def order_document_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export orders as JSON pages of bounded size, which also suits orders too large for one."""
+    tables = Tables(spark, data_dir)
+    pages = build_pages(tables.items, tables.payments)
+    return export_documents(pages, new_folder(spark, "order-pages"))

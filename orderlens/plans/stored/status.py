@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import any_true, fraud_verdict
 from orderlens.operators.payments import usable_payments
-from orderlens.sources.batch_tables import KeyedTable
+from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable
 
 _SCHEMA = """
     id_pedido string, last_time timestamp, status boolean, fraude boolean, forma_pagamento string,
@@ -36,16 +36,18 @@ def _latest_per_order(records: DataFrame) -> DataFrame:
 
 
 class PaymentStatusTable:
-    """One row per order with its latest payment, and whether any payment was ever approved."""
+    """One row per order with its latest payment, and whether any payment was ever approved.
+
+    Which of two rows wins depends on their values, never on which came last. An upsert therefore
+    need not read the table: it writes its own winners, which meet the older rows when the table is
+    read or compacted.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._table = KeyedTable(spark, folder, _SCHEMA, ["id_pedido"])
+        self._table = BatchTable(spark, folder, _SCHEMA, _latest_per_order, SNAPSHOT_INTERVAL)
 
     def upsert(self, payments: DataFrame) -> None:
-        """Apply a batch of payments, however late it comes and however often.
-
-        The stored row of an order competes with its new records, so an older record never wins.
-        """
+        """Apply a batch of payments. An older record never wins, and a replay changes nothing."""
         arrived = usable_payments(payments).select(
             "id_pedido",
             F.col("processed_at").alias("last_time"),
@@ -54,9 +56,11 @@ class PaymentStatusTable:
             "forma_pagamento",
             F.col("status").alias("ever_approved"),
         )
-        stored = self._table.read(matching=arrived.select("id_pedido"))
-        latest = _latest_per_order(arrived.unionByName(stored))
-        self._table.upsert(self._table.last_batch() + 1, latest)
+        self._table.append(self._table.last_batch() + 1, _latest_per_order(arrived))
+
+    def compact(self) -> None:
+        """Store exactly one row per order, as also happens by itself every few dozen upserts."""
+        self._table.snapshot()
 
     def read(self) -> DataFrame:
         """The current row of every order."""

@@ -1,9 +1,14 @@
-"""The Spark settings that the jobs depend on."""
+"""The Spark session: the settings that the jobs depend on, and running jobs side by side."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 REQUIRED_SETTINGS = {
     # The feeds write their times in UTC, without a zone.
     "spark.sql.session.timeZone": "UTC",
@@ -36,3 +41,13 @@ def build_session(
         }
     )
     return configure(builder.getOrCreate())
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at once, so that one's tasks fill the cores that the others leave.
+
+    They stay in the caller's job group. All have ended by the time that an error is raised.
+    """
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -49,13 +49,13 @@ WITH order_lines AS (
     FROM totals JOIN declines USING (id_pedido)
     WHERE year(data_pedido) = 2025
 ), csv_lines AS (
-    SELECT arquivo, linha, numero = min(numero) OVER (PARTITION BY arquivo) AS is_header,
+    SELECT *, numero = min(numero) OVER (PARTITION BY arquivo) AS is_header,
            [nullif(CASE WHEN f LIKE '"%"' THEN replace(f[2:-2], '\"', '"') ELSE f END, '')
             FOR f IN regexp_extract_all(linha || ';', '("(?:[^"\\]|\\.)*"|[^;]*);', 1)] AS fields
     FROM pedidos_csv
     WHERE trim(linha, ' ') <> ''
 ), csv_records AS (
-    SELECT arquivo, fields[1] AS id_pedido, fields[2] AS produto,
+    SELECT arquivo, recebido_em, linha, fields, fields[1] AS id_pedido, fields[2] AS produto,
            try_cast(regexp_extract(replace(fields[3], ',', ''), '^[-+.\deE]+$') AS DECIMAL(18, 2))
                AS valor_unitario,
            try_cast(regexp_extract(fields[4], '^[-+]?\d+$') AS BIGINT) AS quantidade,
@@ -68,11 +68,11 @@ WITH order_lines AS (
     FROM csv_lines
     WHERE NOT is_header
 ), json_lines AS (
-    SELECT arquivo, recebido_em, CASE WHEN json_valid(linha) THEN linha END AS doc
+    SELECT arquivo, recebido_em, linha, CASE WHEN json_valid(linha) THEN linha END AS doc
     FROM pagamentos_json
     WHERE trim(linha, ' ') <> ''
 ), json_records AS (
-    SELECT arquivo, doc ->> '$.id_pedido' AS id_pedido,
+    SELECT *, doc ->> '$.id_pedido' AS id_pedido,
            doc ->> '$.forma_pagamento' AS forma_pagamento,
            try_cast(doc ->> '$.valor_pagamento' AS DECIMAL(18, 2)) AS valor_pagamento,
            try_cast(doc ->> '$.status' AS BOOLEAN) AS status,

@@ -5,30 +5,41 @@ job can therefore stop at any point and run again, a batch costs its own size ra
 table's, and no file that a reader may have open is ever replaced or removed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderlens.operators.joins import lookup
 from orderlens.sources.filesystem import finished_subfolders
 
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+SNAPSHOT_INTERVAL = 32
+
 
 class BatchTable:
     """A table that grows by numbered batches, each stored exactly once.
 
-    ``schema`` is a DDL column list. With ``snapshot_every``, that many batches are merged into a
-    snapshot from which readers start, so that reading does not slow down as batches pile up.
+    ``schema`` is a DDL column list. ``merge`` reduces the rows of several batches to those that
+    still hold. With ``snapshot_every``, that many batches are merged into a snapshot from which
+    readers start, so that reading does not slow down as batches pile up.
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, schema: str, snapshot_every: int | None = None
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        snapshot_every: int | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
-        self._schema = schema
+        self._columns = schema
+        self._merge = merge
         self._snapshot_every = snapshot_every
 
     def last_batch(self) -> int:
@@ -50,17 +61,24 @@ class BatchTable:
             return
         self._write(rows, f"batch-{batch}")
         if self._snapshot_every and len(self._live_folders()) > self._snapshot_every:
-            self._write(self._current(self._scan(self._live_folders())), f"snapshot-{batch}")
+            self.snapshot()
+
+    def snapshot(self) -> None:
+        """Write down the merged table, which readers can then scan as it is."""
+        live = self._live_folders()
+        if not all(map(_is_snapshot, live)):
+            self._write(self._merge(self._scan(live)), f"snapshot-{max(map(_number, live))}")
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is now, or only the rows that equal a row of ``matching`` in its columns.
 
         Later batches do not change the returned DataFrame.
         """
-        rows = self._scan(self._live_folders())
+        live = self._live_folders()
+        rows = self._scan(live)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._current(rows)
+        return rows if all(map(_is_snapshot, live)) else self._merge(rows)
 
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one stored batch brought."""
@@ -71,9 +89,9 @@ class BatchTable:
         names = set(self._finished()) - set(self._live_folders())
         return [f"{self._folder}/{name}" for name in sorted(names)]
 
-    def _current(self, rows: DataFrame) -> DataFrame:
-        """Reduce stored rows to those that still hold."""
-        return rows
+    @cached_property
+    def _schema(self) -> StructType:
+        return StructType.fromDDL(self._columns)
 
     def _finished(self) -> list[str]:
         return finished_subfolders(self._spark, self._folder)
@@ -85,11 +103,13 @@ class BatchTable:
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
         paths = [f"{self._folder}/{name}" for name in names]
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        rows = self._spark.read.schema(self._schema).parquet(*paths)
+        # Told that there are no rows, the optimizer drops whatever they would be joined with.
+        return rows if names else rows.where(F.lit(False))
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        conformed = rows.to(self._scan([]).schema)
-        conformed.write.options(**_MARK_FINISHED).parquet(f"{self._folder}/{name}", "overwrite")
+        writer = rows.to(self._schema).write.options(**_MARK_FINISHED)
+        writer.parquet(f"{self._folder}/{name}", "overwrite")
 
 
 class KeyedTable(BatchTable):
@@ -104,9 +124,10 @@ class KeyedTable(BatchTable):
         folder: str,
         schema: str,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        snapshot_every: int = SNAPSHOT_INTERVAL,
     ) -> None:
-        super().__init__(spark, folder, f"{schema}, _batch long, _deleted boolean", snapshot_every)
+        versioned = f"{schema}, _batch long, _deleted boolean"
+        super().__init__(spark, folder, versioned, self._newest, snapshot_every)
         self._keys = list(keys)
 
     def upsert(self, batch: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
@@ -124,7 +145,7 @@ class KeyedTable(BatchTable):
         """The current row of every key, or of the keys selected by ``matching``."""
         return super().read(matching).drop("_batch", "_deleted")
 
-    def _current(self, rows: DataFrame) -> DataFrame:
+    def _newest(self, rows: DataFrame) -> DataFrame:
         # A key has at most two rows per live folder, so no partition of this window is large.
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_batch"), "_deleted")
         ranked = rows.withColumn("_age", F.row_number().over(newest_first))
@@ -135,5 +156,9 @@ def _number(name: str) -> int:
     return int(name.partition("-")[2])
 
 
+def _is_snapshot(name: str) -> bool:
+    return name.startswith("snapshot-")
+
+
 def _last_snapshot(names: Sequence[str]) -> int:
-    return max((_number(name) for name in names if name.startswith("snapshot-")), default=-1)
+    return max(map(_number, filter(_is_snapshot, names)), default=-1)

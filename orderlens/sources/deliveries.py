@@ -5,12 +5,14 @@ A row holds the file's name ``arquivo``, the line's position ``numero``, the arr
 themselves with ``OnMalformed.MARK``, but a large file is spread over many tasks.
 """
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.functions.text import is_blank
-from orderlens.operators.cleaning import computed_once
+from orderlens.operators.cleaning import computed_once, require_keys
 from orderlens.schemas import ITEM_SCHEMA, PAYMENT_SCHEMA
 from orderlens.sources.feeds import (
     JSON_OPTIONS,
@@ -34,7 +36,8 @@ def mark_headers(deliveries: DataFrame) -> DataFrame:
     against the list of headers. The bulk of the text is never shuffled.
     """
     lines = non_blank_lines(deliveries)
-    headers = lines.groupBy("arquivo").agg(F.min("numero").alias("numero"))
+    # With the join's own null check stated here, both uses of the headers share one scan.
+    headers = require_keys(lines, "arquivo").groupBy("arquivo").agg(F.min("numero").alias("numero"))
     could_be_header = F.col("numero") <= headers.agg(F.max("numero")).scalar()
     opening = lines.where(could_be_header).join(
         headers.withColumn("is_header", F.lit(True)), ["arquivo", "numero"], "left"
@@ -43,30 +46,44 @@ def mark_headers(deliveries: DataFrame) -> DataFrame:
     return marked.fillna(False, ["is_header"])
 
 
-def _marked_records(lines: DataFrame, record: Column, schema: StructType) -> DataFrame:
-    parsed = lines.select("arquivo", "linha", computed_once(record).alias("record"))
+def csv_record(text: Column, layout: CsvFormat, typed: Collection[str] = ()) -> Column:
+    """Split a line into the order line's fields, converting those in ``typed`` from text."""
+    types = {f.name: f.dataType.simpleString() for f in ITEM_SCHEMA if f.name in typed}
+    fields = (f"{name} {types.get(name, 'string')}" for name in marking_schema(ITEM_SCHEMA).names)
+    return F.from_csv(text, ", ".join(fields), {**layout.record_options(), **MARKING_OPTIONS})
+
+
+def json_record(text: Column, members: Sequence[str]) -> Column:
+    """Read some of the payment's members from a line."""
+    schema = StructType([PAYMENT_SCHEMA[name] for name in members])
+    return F.from_json(text, marking_schema(schema), {**JSON_OPTIONS, **MARKING_OPTIONS})
+
+
+def is_malformed(record: Column) -> Column:
+    """Whether a line did not fit the ``csv_record`` or ``json_record`` that it was read as."""
     # Spark gives no record at all for a JSON line of other white space, such as a tab.
-    is_malformed = F.col("record").isNull() | F.col("record")[MALFORMED_TEXT].isNotNull()
-    return parsed.select(
-        "arquivo",
-        *(F.col("record")[name].alias(name) for name in schema.names),
-        F.when(is_malformed, F.col("linha")).alias(MALFORMED_TEXT),
-    )
+    return record.isNull() | record[MALFORMED_TEXT].isNotNull()
+
+
+def _marked_records(lines: DataFrame, record: Column, keep: Sequence[str]) -> DataFrame:
+    parsed = lines.withColumn("record", computed_once(record))
+    text = F.when(is_malformed(F.col("record")), F.col("linha")).alias("_text")
+    fields = parsed.select("arquivo", *keep, "record.*", text)
+    return fields.drop(MALFORMED_TEXT).withColumnRenamed("_text", MALFORMED_TEXT)
 
 
-def parse_item_deliveries(deliveries: DataFrame, layout: CsvFormat = STANDARD_CSV) -> DataFrame:
-    """One marked order line per record. Every field is checked, used or not."""
+def parse_item_deliveries(
+    deliveries: DataFrame, layout: CsvFormat = STANDARD_CSV, keep: Sequence[str] = ()
+) -> DataFrame:
+    """One marked order line per record, with the columns to ``keep``. Every field is checked."""
     if layout.header:
         lines = mark_headers(deliveries).where(~F.col("is_header"))
     else:
         lines = non_blank_lines(deliveries)
-    options = {**layout.record_options(), **MARKING_OPTIONS}
-    record = F.from_csv("linha", marking_schema(ITEM_SCHEMA).simpleString(), options)
-    return _marked_records(lines, record, ITEM_SCHEMA)
+    return _marked_records(lines, csv_record(F.col("linha"), layout, ITEM_SCHEMA.names), keep)
 
 
-def parse_payment_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One marked payment per non-blank line. Every member is checked, used or not."""
-    options = {**JSON_OPTIONS, **MARKING_OPTIONS}
-    record = F.from_json("linha", marking_schema(PAYMENT_SCHEMA), options)
-    return _marked_records(non_blank_lines(deliveries), record, PAYMENT_SCHEMA)
+def parse_payment_deliveries(deliveries: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One marked payment per line, with the columns to ``keep``. Every member is checked."""
+    record = json_record(F.col("linha"), PAYMENT_SCHEMA.names)
+    return _marked_records(non_blank_lines(deliveries), record, keep)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from orderlens.schemas import ITEM_SCHEMA, PAYMENT_SCHEMA
+from orderlens.session import side_by_side
 
 # In parsed records: the text of a record that does not fit its schema, else null.
 MALFORMED_TEXT = "malformed_text"
@@ -54,6 +55,11 @@ JSON_OPTIONS = {"allowNonNumericNumbers": "false"}
 
 MARKING_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_TEXT}
 
+KEEP_PADDING = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+# At its default level, gzip takes longer than all the rest of an export.
+_FAST_GZIP = {"zlib.compress.level": "BEST_SPEED"}
+
 
 def marking_schema(schema: StructType) -> StructType:
     """A schema with room for the text of malformed records."""
@@ -70,7 +76,8 @@ def _load(
 ) -> DataFrame:
     if policy is OnMalformed.MARK:
         records = reader.options(**MARKING_OPTIONS).load(path, schema=marking_schema(schema))
-        return _parse_every_field(records.select(F.col("_metadata.file_name").alias("arquivo"), "*"))
+        file_name = F.col("_metadata.file_name").alias("arquivo")
+        return _parse_every_field(records.select(file_name, "*"))
     records = reader.load(path, schema=schema, mode="FAILFAST")
     return _parse_every_field(records) if policy is OnMalformed.FAIL else records
 
@@ -116,26 +123,24 @@ def write_items_csv(items: DataFrame, path: str, layout: CsvFormat = STANDARD_CS
             for line_break in "\r\n":
                 value = F.replace(value, F.lit(line_break), F.lit(" "))
         fields.append(value.alias(field.name))
-    items.select(*fields).write.csv(
-        path,
-        sep=layout.separator,
-        header=layout.header,
-        compression=layout.compression,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-    )
+    writer = items.select(*fields).write.options(**KEEP_PADDING, **_FAST_GZIP)
+    writer.csv(path, sep=layout.separator, header=layout.header, compression=layout.compression)
 
 
 def write_payments_json(payments: DataFrame, path: str, compression: str = "gzip") -> None:
     """Export payments to a new folder as JSON Lines."""
-    payments.select(*PAYMENT_SCHEMA.names).write.json(path, compression=compression)
+    writer = payments.select(*PAYMENT_SCHEMA.names).write.options(**_FAST_GZIP)
+    writer.json(path, compression=compression)
 
 
 def export_feeds(items: DataFrame, payments: DataFrame, folder: str) -> tuple[str, str]:
     """Export both feeds in their standard layout below a new folder, and return their paths."""
     items_path, payments_path = f"{folder}/pedidos", f"{folder}/pagamentos"
-    write_items_csv(items, items_path)
-    write_payments_json(payments, payments_path)
+    side_by_side(
+        items.sparkSession,
+        lambda: write_items_csv(items, items_path),
+        lambda: write_payments_json(payments, payments_path),
+    )
     return items_path, payments_path
 
 
@@ -147,3 +152,12 @@ def well_formed(records: DataFrame) -> DataFrame:
 def malformed(records: DataFrame) -> DataFrame:
     """The file name and text of each marked record that does not fit its schema."""
     return records.where(F.col(MALFORMED_TEXT).isNotNull()).select("arquivo", MALFORMED_TEXT)
+
+
+def require_well_formed(records: DataFrame) -> DataFrame:
+    """Read marked records strictly: a malformed one fails the job and names its file."""
+    complaint = F.format_string("malformed record in %s: %s", "arquivo", MALFORMED_TEXT)
+    check = F.assert_true(F.col(MALFORMED_TEXT).isNull(), complaint)
+    # A plain filter could be moved ahead of a join that was to remove the malformed records.
+    checked = F.when(check.isNull(), F.struct(*records.drop(MALFORMED_TEXT).columns))
+    return records.select(F.inline(F.array(checked)))

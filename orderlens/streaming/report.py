@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import REPORTING_YEAR, Period
 from orderlens.operators.cleaning import stack
+from orderlens.plans.report.job import open_feeds, publish_report
+from orderlens.plans.report.settings import ReportSettings
 from orderlens.plans.stored.incremental import IncrementalReport
+from orderlens.sources.filesystem import require_apart
 from orderlens.streaming.job import StreamingJob
 
 
@@ -37,3 +40,19 @@ class ReportStream(StreamingJob):
 
     def _is_stored(self, batch: int) -> bool:
         return batch < self._report.next_batch()
+
+
+def run_incremental_report_job(
+    spark: SparkSession, settings: ReportSettings, state_path: str
+) -> DataFrame:
+    """The report job, but reading only the files that no earlier run on ``state_path`` has read.
+
+    A file counts once by its path, so it must not change after it has been read successfully.
+    """
+    require_apart(spark, settings.output_path, [state_path])
+    period = settings.period
+    # State holds only the lines of its own period, so each period gets a folder of its own.
+    folder = f"{state_path}/{period.start:%Y%m%dT%H%M%S}-{period.end:%Y%m%dT%H%M%S}"
+    job = ReportStream(spark, folder, period)
+    job.start(*open_feeds(spark, settings, streaming=True)).awaitTermination()
+    return publish_report(job.result(), settings.output_path)

@@ -108,7 +108,10 @@ def _json_record(dice):
     if dice.random() < 0.1:
         return dice.choice(_BROKEN_JSON)
     order = f"o{dice.randrange(12)}"
-    assessment = {"fraude": dice.choice(_FLAGS), "score": dice.choice([0.12345, "0.5", 1] * 8 + [12.5])}
+    assessment = {
+        "fraude": dice.choice(_FLAGS),
+        "score": dice.choice([0.12345, "0.5", 1] * 8 + [12.5]),
+    }
     members = {
         "id_pedido": dice.choice([order] * 9 + [42]),
         "forma_pagamento": dice.choice(_METHODS),
@@ -135,6 +138,21 @@ def _files(dice, make_record, openings):
     return rows
 
 
+def _outages():
+    """A method that works well, but for two days in a row and once more after a day's rest."""
+    return [
+        payment(f"w{day}-{number}", "wallet", day not in (20, 21, 23), time=f"2025-06-{day}")
+        for day in range(10, 25)
+        for number in range(6)
+    ]
+
+
+def _swapped_file():
+    header = "\ufeffUF;produto;quantidade;valor_unitario;data_criacao;id_pedido;id_cliente"
+    records = ['sp;"a;b, c ";2;1.234,5;2025-03-01;o1;7', "RJ;;1;3;;o2;", "RJ;x;1.5;3;;o2;"]
+    return delivery("swapped", "", header, *records, "RJ;1,5")
+
+
 def _with_repeats(dice, rows):
     return rows + dice.choices(rows, k=len(rows) // 10)
 
@@ -142,13 +160,14 @@ def _with_repeats(dice, rows):
 def awkward_rows(seed):
     """Rows for every table, by table name."""
     dice = random.Random(seed)
-    headers = [[CSV_HEADER], [CSV_HEADER], ["", " ", CSV_HEADER], ["\ufeff" + CSV_HEADER.upper()], []]
+    shouted = "\ufeff" + CSV_HEADER.upper()
+    headers = [[CSV_HEADER], [CSV_HEADER], ["", " ", CSV_HEADER], [shouted], []]
     spring, winter = datetime(2025, 3, 1, 0, 10), datetime(2026, 1, 1)
     return {
         "pedidos": _with_repeats(dice, [_line(dice) for _ in range(900)]),
         "pedidos_legado": _with_repeats(dice, [_legacy_line(dice) for _ in range(150)]),
-        "pagamentos": _with_repeats(dice, [_payment(dice) for _ in range(700)]),
-        "pedidos_csv": _files(dice, _csv_record, headers),
+        "pagamentos": _with_repeats(dice, [_payment(dice) for _ in range(700)]) + _outages(),
+        "pedidos_csv": _files(dice, _csv_record, headers) + _swapped_file(),
         "pagamentos_json": _files(dice, _json_record, [[]]),
         "ufs": [("SP", "Sudeste"), ("RJ", "Sudeste"), ("BA", "Nordeste"), ("AC", "Norte")],
         "solicitacoes": [

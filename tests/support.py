@@ -108,8 +108,8 @@ def data_files(folder):
 def _plain(value):
     if isinstance(value, dict):
         return tuple(map(_plain, value.values()))
-    if isinstance(value, list):
-        return list(map(_plain, value))
+    if isinstance(value, (list, tuple)):
+        return type(value)(map(_plain, value))
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
@@ -156,4 +156,4 @@ def assert_matches_statement(result, folder, statement):
     assert actual.column_names == expected.columns, (actual.column_names, expected.columns)
     for got, want in zip(actual_types, expected.types):
         assert got.removesuffix(" WITH TIME ZONE") == str(want), f"{got}, expected {want}"
-    assert_same_rows(rows_of(actual), [tuple(map(_plain, row)) for row in expected.fetchall()])
+    assert_same_rows(rows_of(actual), _plain(expected.fetchall()))

@@ -22,7 +22,8 @@ def test_distinct_customers_per_state(spark, tables):
     exact = select(
         tables,
         """
-        SELECT uf, date_trunc('month', data_pedido)::DATE AS order_month, count(DISTINCT id_cliente),
+        SELECT uf, date_trunc('month', data_pedido)::DATE AS order_month,
+               count(DISTINCT id_cliente),
                count(DISTINCT id_cliente) FILTER (id_pedido IN (SELECT id_pedido FROM declines))
         FROM usable_lines
         WHERE id_cliente IS NOT NULL AND year(data_pedido) = 2025

@@ -147,7 +147,9 @@ def test_exported_feeds_read_back_unchanged(spark, tmp_path_factory, dice):
     payments = [payment(text, text, amount="9999999999999999.99") for text in [*texts, "", "a\nb"]]
     payments += [payment(assessed=False), payment(fraud=None, score=None), (None,) * 6]
     items_path, payments_path = export_feeds(
-        items_of(spark, *lines), payments_of(spark, *payments), str(tmp_path_factory.mktemp("feeds"))
+        items_of(spark, *lines),
+        payments_of(spark, *payments),
+        str(tmp_path_factory.mktemp("feeds")),
     )
     assert_same_rows(rows_of(read_items_csv(spark, items_path)), lines)
     assert_same_rows(

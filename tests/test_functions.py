@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount
 from orderlens.functions.text import digit_shape, normalize_code
-from orderlens.functions.times import TIME_FORMATS, Period, parse_timestamp, time_slot
+from orderlens.functions.times import (
+    TIME_FORMATS,
+    Period,
+    parse_loose_timestamp,
+    parse_timestamp,
+    time_slot,
+)
 from tests.support import items_of, line, rows_of
 
 
@@ -52,6 +58,18 @@ def test_extra_formats_are_tried_last(spark):
     assert parsed == [datetime(2025, 3, 4), datetime(2025, 3, 4), None]
 
 
+def test_loose_parsing_reads_what_is_clear_and_nothing_else(spark):
+    times = {
+        " 2025-3-4 ": datetime(2025, 3, 4),
+        "4/03/2025": datetime(2025, 3, 4),
+        "2025-03-04T05:06": datetime(2025, 3, 4, 5, 6),
+        "2025-03-04 05:06:07.25Z": datetime(2025, 3, 4, 5, 6, 7, 250_000),
+        "2025-12-31T22:00:00-03:00": datetime(2026, 1, 1, 1),
+    }
+    times |= dict.fromkeys(["2025", "2025-02-30", "12/31/2025", "1/2/20255", "05:06", "now", None])
+    assert apply(spark, parse_loose_timestamp, times) == list(times.values())
+
+
 def test_a_period_includes_its_start_but_not_its_end(spark):
     period = Period(date(2025, 1, 1), datetime(2025, 1, 2, 12))
     texts = ["2024-12-31T23:59:59", "2025-01-01", "2025-01-02T11:59:59", "2025-01-02T12:00:00"]
@@ -71,7 +89,8 @@ def test_codes_lose_only_ascii_spaces(spark):
 
 
 def test_shapes_replace_ascii_digits_only(spark):
-    assert apply(spark, digit_shape, ["2025-03-04T18", "٢a7", None]) == ["9999-99-99T99", "٢a9", None]
+    shapes = apply(spark, digit_shape, ["2025-03-04T18", "٢a7", None])
+    assert shapes == ["9999-99-99T99", "٢a9", None]
 
 
 def test_the_largest_line_amount_is_exact(spark):

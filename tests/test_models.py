@@ -139,7 +139,9 @@ def test_few_distinct_customers_each_get_a_segment_ordered_by_spending(spark, di
 
 
 def test_the_forecast_beats_repeating_the_last_four_weeks(spark, large_shop_tables):
-    counts = "SELECT uf, data_pedido::DATE, count(DISTINCT id_pedido) FROM usable_lines GROUP BY ALL"
+    counts = """
+        SELECT uf, data_pedido::DATE, count(DISTINCT id_pedido) FROM usable_lines GROUP BY ALL
+    """
     daily = Counter({(uf, day): orders for uf, day, orders in select(large_shop_tables, counts)})
     rows = rows_of(QUERIES["daily_order_forecast"](spark, large_shop_tables))
     assert len({row[:2] for row in rows}) == len(rows) == 27 * 28
@@ -218,7 +220,8 @@ def test_planted_oddities_rank_first_with_their_reason(spark):
     lines += [line("retries", time=noon), line("blank", None, None, None), line(None)]
     payments = [payment(order) for order in {row[0] for row in lines}] + [payment("retries")] * 20
     lines += [line("flagged", "90000"), line("unassessed", "90000")]
-    payments += [payment("flagged"), payment("flagged", fraud=True), payment("unassessed", fraud=None)]
+    payments += [payment("flagged"), payment("flagged", fraud=True)]
+    payments += [payment("unassessed", fraud=None)]
     result = rank_unusual_orders(items_of(spark, *lines), payments_of(spark, *payments))
     rows = sorted(rows_of(result, "unusual_rank", "id_pedido", "main_reason"))
     assert [rank for rank, *_ in rows] == list(range(1, 207))

@@ -91,7 +91,8 @@ def test_numbering_and_ranking(spark, dice):
 
 
 def test_groups_are_trimmed_before_the_shuffle(spark, capsys):
-    best = top_per_group(spark.range(100).withColumn("key", F.col("id") % 2), ["key"], ["id"], 2, "n")
+    rows = spark.range(100).withColumn("key", F.col("id") % 2)
+    best = top_per_group(rows, ["key"], ["id"], 2, "n")
     assert sorted(rows_of(best)) == [(0, 0, 1), (1, 1, 1), (2, 0, 2), (3, 1, 2)]
     best.explain()
     assert "2, Partial" in capsys.readouterr().out
@@ -106,7 +107,8 @@ def test_a_large_count_is_expanded_by_several_tasks(spark):
 
 def test_exact_percentiles(spark, dice):
     def value():
-        return dice.choice([0, None, dice.randint(-9, 9), dice.randint(0, 10**6), 2**62 + len(rows)])
+        huge = 2**62 + len(rows)
+        return dice.choice([0, None, dice.randint(-9, 9), dice.randint(0, 10**6), huge])
 
     rows = [("single", 4)]
     for _ in range(2000):
@@ -117,8 +119,8 @@ def test_exact_percentiles(spark, dice):
             groups[key].append(number)
     percents = {f"p{percent}": percent for percent in (1, 50, 90, 99, 100)}
     expected = [
-        (key, len(own), *(sorted(own)[math.ceil(p * len(own) / 100) - 1] for p in percents.values()))
-        for key, own in groups.items()
+        (key, len(own), *(own[math.ceil(p * len(own) / 100) - 1] for p in percents.values()))
+        for key, own in zip(groups, map(sorted, groups.values()))
     ]
     histogram = value_histogram(spark.createDataFrame(rows, "key string, v long"), ["key"], "v")
     assert_same_rows(rows_of(exact_percentiles(histogram, ["key"], "v", percents)), expected)
@@ -137,10 +139,11 @@ def test_with_next_equals_a_walk_through_each_history(spark, dice):
 
 def test_first_event_after_equals_a_search_of_all_events(spark, dice):
     events, probes = moments(dice, 60), [*moments(dice, 300), (99, 0)]
-    expected = [
-        (key, second, min(((at,) for own, at in events if own == key and at > second), default=None))
-        for key, second in probes
-    ]
+
+    def first_after(key, second):
+        return min(((at,) for own, at in events if own == key and at > second), default=None)
+
+    expected = [(*probe, first_after(*probe)) for probe in probes]
     result = first_event_after(
         timed(spark, probes).drop("second"),
         timed(spark, events).select("key", "time", F.struct("second").alias("event")),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import Outcome
 from orderlens.functions.times import Period
+from orderlens.plans.report.audit import compare_reports
 from orderlens.plans.report.declined import sorted_report
 from orderlens.plans.report.queries import declined_orders_report
 from orderlens.specs import specification
@@ -79,7 +80,10 @@ def test_rows_ascend_with_nulls_first_in_byte_order(report):
     lines = [line(uf=uf, time=f"2025-03-0{day}") for uf in reversed(states) for day in (2, 1)]
     payments = [payment(method=method) for method in reversed(methods)]
     assert report(lines, payments, ["uf", "forma_pagamento", "data_pedido"]) == [
-        (uf, method, datetime(2025, 3, day)) for uf in states for method in methods for day in (1, 2)
+        (uf, method, datetime(2025, 3, day))
+        for uf in states
+        for method in methods
+        for day in (1, 2)
     ]
 
 
@@ -128,3 +132,16 @@ def test_the_current_time_column_wins_even_where_it_is_null(spark):
 def test_lines_without_a_time_column_are_refused(spark):
     with pytest.raises(ValueError, match="data_criacao"):
         sorted_report(items_of(spark, line()).drop("data_criacao"), payments_of(spark))
+
+
+def test_two_versions_of_the_report_are_compared_row_by_row(spark):
+    lines = [line(order, None, uf=None) for order in ("same", "added", "removed", "recounted")]
+
+    def version(price, *declined):
+        items = items_of(spark, *lines, line("repriced", price))
+        always = ("same", "repriced", "recounted")
+        return sorted_report(items, payments_of(spark, *map(payment, always + declined)))
+
+    changes = compare_reports(version(None, "removed"), version("7", "added", "recounted"))
+    kinds = ["added", "recounted", "removed", "repriced"]
+    assert sorted(rows_of(changes, "id_pedido", "change")) == list(zip(kinds, kinds))

@@ -1,4 +1,4 @@
-"""The job from files to files, and its command line. Malformed records are made up for the tests."""
+"""The file-to-file job and its command line. Malformed records are made up for the tests."""
 
 from dataclasses import replace
 from datetime import datetime
@@ -49,6 +49,12 @@ def document(settings):
     return document
 
 
+@pytest.fixture
+def settings_file(document, tmp_path):
+    (tmp_path / "settings.yaml").write_text(yaml.safe_dump(document))
+    return str(tmp_path / "settings.yaml")
+
+
 def published(folder):
     """A folder's rows in the order of its files."""
     return [row for path in data_files(folder) for row in rows_of(pq.ParquetFile(path).read())]
@@ -56,7 +62,7 @@ def published(folder):
 
 def sort_key(row):
     _, uf, method, _, time = row
-    return [(uf is not None, (uf or "").encode()), (method is not None, (method or "").encode()), time]
+    return [*((code is not None, (code or "").encode()) for code in (uf, method)), time]
 
 
 def test_gzip_folders_become_a_snappy_report(spark, settings):
@@ -132,7 +138,9 @@ def test_optional_settings_have_defaults(document, settings):
     assert ReportSettings.from_mapping(document) == settings
 
 
-@pytest.mark.parametrize("name", ["pedidos", "pagamentos", "output", "compression", "header", "sep"])
+@pytest.mark.parametrize(
+    "name", ["pedidos", "pagamentos", "output", "compression", "header", "sep"]
+)
 def test_a_missing_or_mistyped_setting_is_named(document, name):
     in_paths = name in document["paths"]
     section = document["paths"] if in_paths else document["file_options"]["pedidos_csv"]
@@ -144,11 +152,40 @@ def test_a_missing_or_mistyped_setting_is_named(document, name):
         ReportSettings.from_mapping(document)
 
 
-def test_the_command_publishes_and_shows_the_report(spark, document, tmp_path, capsys):
-    (tmp_path / "settings.yaml").write_text(yaml.safe_dump(document))
-    main(["report", str(tmp_path / "settings.yaml")])
+def test_the_command_publishes_and_shows_the_report(spark, settings, settings_file, capsys):
+    main(["report", settings_file])
     assert "2025-07-08 09:10:11" in capsys.readouterr().out
-    assert published(document["paths"]["output"]) == THIS_YEAR
+    assert published(settings.output_path) == THIS_YEAR
+
+
+def test_the_command_can_quarantine_malformed_records(spark, settings, settings_file, tmp_path):
+    write_gzip(tmp_path / "items" / "b.csv.gz", CSV_HEADER, "too;short")
+    with pytest.raises(ValueError, match="would replace"):
+        main(["report", settings_file, "--quarantine", str(tmp_path)])
+    main(["report", settings_file, "--quarantine", str(tmp_path / "bad")])
+    assert published(settings.output_path) == THIS_YEAR
+    assert published(tmp_path / "bad") == [("b.csv.gz", "too;short")]
+
+
+def test_the_command_can_read_only_new_files(spark, settings, settings_file, tmp_path):
+    command = ["report", settings_file, "--state", str(tmp_path / "state")]
+    main(command)
+    write_gzip(tmp_path / "items" / "a.csv.gz", CSV_HEADER, "would fail if it were read again")
+    write_gzip(tmp_path / "items" / "b.csv.gz", CSV_HEADER, "too;short")
+    with pytest.raises(Exception, match="b.csv.gz"):
+        main(command)
+    assert published(settings.output_path) == THIS_YEAR
+    write_gzip(tmp_path / "items" / "b.csv.gz", CSV_HEADER, "new;Copo;3;1;2025-07-08T09:10:11;BA;5")
+    main(command)
+    assert [row[3] for row in published(settings.output_path)] == [50]
+
+
+def test_the_check_command_fails_on_dirty_feeds_and_names_the_rule(spark, settings_file, capsys):
+    with pytest.raises(SystemExit) as stop:
+        main(["check", settings_file])
+    complaint = capsys.readouterr().err
+    assert stop.value.code == 1 and "2 of 2 rows of pagamentos break has_valid_time" in complaint
+    assert "pedidos" not in complaint
 
 
 def test_the_command_refuses_a_missing_settings_file(tmp_path, capsys):

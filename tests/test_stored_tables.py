@@ -10,12 +10,16 @@ from orderlens.plans.ingest.loading import (
     report_with_quarantine,
     store_clean_lines,
 )
+from orderlens.plans.stored.documents import build_pages, export_documents
 from orderlens.plans.stored.incremental import IncrementalReport, merge_month_by_month
 from orderlens.plans.stored.legacy import MergedOrderTotals
 from orderlens.plans.stored.monthly import backfill_months, load_months
 from orderlens.plans.stored.status import PaymentStatusTable
 from orderlens.sources.batch_tables import KeyedTable
 from orderlens.sources.deliveries import parse_item_deliveries, parse_payment_deliveries
+from orderlens.sources.feeds import require_well_formed
+from orderlens.sources.tables import Tables
+from orderlens.specs import specification
 from tests.support import (
     CSV_HEADER,
     assert_same_rows,
@@ -27,6 +31,7 @@ from tests.support import (
     payment,
     payments_of,
     rows_of,
+    select,
 )
 
 RECORD = "a;x;10.00;1;2025-03-04;SP;1"
@@ -47,6 +52,13 @@ def test_no_row_of_a_rejected_file_is_loaded(spark, tmp_path):
     assert stored(spark, tmp_path / "accepted") == [("good", *line())]
 
 
+def test_a_strict_read_of_delivered_lines_names_the_malformed_file(spark):
+    files = delivery("good", CSV_HEADER, RECORD) + delivery("spoiled", CSV_HEADER, BAD_CUSTOMER)
+    records = parse_item_deliveries(frame(spark, "pedidos_csv", files))
+    with pytest.raises(Exception, match="malformed record in spoiled"):
+        require_well_formed(records).count()
+
+
 def test_malformed_records_are_quarantined_with_file_and_text(spark, tmp_path):
     items = frame(spark, "pedidos_csv", delivery("i", CSV_HEADER, RECORD, BAD_CUSTOMER))
     payments = frame(spark, "pagamentos_json", delivery("p", DECLINE, "oops", f"[{DECLINE}]"))
@@ -116,11 +128,12 @@ def test_monthly_merging_resumes_at_the_first_unfinished_batch(spark, tmp_path,
     before, resumed = data_files(tmp_path), IncrementalReport(spark, str(tmp_path))
     assert resumed.next_batch() == 3
     merge_month_by_month(resumed, items, payments, 2025)
-    assert sorted(rows_of(resumed.rows(), "id_pedido", "valor_total_pedido")) == [("a", 10), ("b", 10)]
+    totals = rows_of(resumed.rows(), "id_pedido", "valor_total_pedido")
+    assert sorted(totals) == [("a", 10), ("b", 10)]
     assert before.items() <= data_files(tmp_path).items()
 
 
-def test_current_orders_replace_whole_legacy_orders_and_merging_again_changes_nothing(spark, tmp_path):
+def test_current_orders_replace_whole_legacy_orders_however_often_merged(spark, tmp_path):
     old = datetime(2024, 5, 6, 7, 8, 9, 500)
     legacy = [line("both", time=old), line("both", time=old, uf="RJ"), line("old", time=old)]
     totals = MergedOrderTotals(spark, str(tmp_path))
@@ -133,6 +146,16 @@ def test_current_orders_replace_whole_legacy_orders_and_merging_again_changes_no
         )
 
 
+def test_a_later_merge_leaves_the_orders_of_earlier_ones(spark, tmp_path):
+    totals = MergedOrderTotals(spark, str(tmp_path))
+    totals.load_legacy(frame(spark, "pedidos_legado", [line("a", time=datetime(2024, 5, 6))]))
+    totals.merge(items_of(spark, line("a", "3"), line("b", "4"), line("b", "4", uf="RJ")))
+    totals.merge(items_of(spark, line("b", "5")))
+    totals.merge(items_of(spark))
+    result = rows_of(totals.read(), "id_pedido", "merge_action", "valor_total_pedido")
+    assert sorted(result) == [("a", "replaced", 3), ("b", "inserted", 5)]
+
+
 def test_an_older_or_replayed_payment_never_replaces_a_newer_one(spark, tmp_path):
     table = PaymentStatusTable(spark, str(tmp_path))
     newer, older = payment(time="2025-03-05"), payment(method="boleto", status=True)
@@ -140,3 +163,20 @@ def test_an_older_or_replayed_payment_never_replaces_a_newer_one(spark, tmp_path
     for batch in (older, older, newer):
         table.upsert(payments_of(spark, batch))
         assert rows_of(table.read()) == [("a", datetime(2025, 3, 5), False, False, "PIX", True)]
+        table.compact()
+    assert len(stored(spark, tmp_path / "snapshot-3")) == 1
+
+
+def test_pages_are_small_and_add_up_to_whole_documents(spark, awkward_tables, tmp_path):
+    tables = Tables(spark, awkward_tables)
+    pages = build_pages(tables.items, tables.payments, page_size=10)
+    documents = {}
+    for order, page, page_count, value, *lists in rows_of(export_documents(pages, str(tmp_path))):
+        assert 1 <= page <= page_count and sum(map(len, lists)) <= 25
+        for whole, part in zip(documents.setdefault((order, value), ([], [])), lists):
+            whole += [tuple(fields) for *fields, copies in part for _ in range(copies)]
+    expected = select(awkward_tables, specification("order_documents"))
+    assert len(documents) == len(expected)
+    for order, value, lines, payments in expected:
+        assert_same_rows(documents[order, value][0], lines)
+        assert_same_rows(documents[order, value][1], payments)

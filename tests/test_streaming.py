@@ -148,7 +148,10 @@ def test_a_running_job_picks_up_order_files_as_they_land(spark, tmp_path):
 
 def test_a_payment_sent_again_in_another_file_is_stored_once(spark, tmp_path):
     job = PaymentIngestStream(spark, str(tmp_path / "job"))
-    spellings = ['{"id_pedido": "a", "status": true}', r'{"status":true,"id_pedido":"\u0061","x":1}']
+    spellings = [
+        '{"id_pedido": "a", "status": true}',
+        r'{"status":true,"id_pedido":"\u0061","x":1}',
+    ]
     for number, text in enumerate(spellings):
         inbox = write_gzip(tmp_path / "inbox" / f"{number}.json.gz", text, "oops", "oops")
         arrivals = read_payments_json(spark, inbox, OnMalformed.MARK, streaming=True)
