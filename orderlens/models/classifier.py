@@ -38,7 +38,7 @@ def train(examples: DataFrame, label: str, model_path: str) -> None:
         example_count = cells.agg(F.sum("count")).first()[0]
         hasher = FeatureHasher(inputCols=FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
         regression = LogisticRegression(
-            weightCol="count", regParam=_PENALTY / example_count, standardization=False, tol=1e-5
+            weightCol="count", regParam=_PENALTY / example_count, standardization=False, tol=1e-4
         )
         Pipeline(stages=[hasher, regression]).fit(cells).save(model_path)
 

@@ -23,7 +23,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
     """Attach each node's larger neighbours to its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
     moved = lookup(edges, least, ["low"], "left")
-    return moved.select("high", F.coalesce("least", "low").alias("low")).distinct()
+    return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:

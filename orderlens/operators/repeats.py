@@ -1,9 +1,14 @@
-"""Steps that turn few rows into many."""
+"""Folding identical rows into counts, and turning few rows into many."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row with its number of ``copies``, which are folded before the shuffle."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Deal distinct rows out to all shuffle partitions before they are expanded.
 
@@ -13,7 +18,7 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(partitions, *rows.columns)
 
 
-def repeat_rows(rows: DataFrame, count: str, run_length: int = 100_000) -> DataFrame:
+def repeat_rows(rows: DataFrame, count: str, run_length: int = 20_000) -> DataFrame:
     """Repeat each row as often as its positive ``count`` says, and drop that column.
 
     A large count is cut into runs, which different tasks expand.

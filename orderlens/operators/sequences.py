@@ -37,26 +37,32 @@ def first_event_after(probes: DataFrame, events: DataFrame, key: str) -> DataFra
     ``probes`` has the columns ``key`` and ``time``. ``events`` also has ``event``, a value that
     sorts by that time. Keys and times are not null. The result has the columns of ``events``.
     """
-    timeline = probes.unionByName(events, allowMissingColumns=True).withColumn(
-        "_day", time_slot("time", DAY)
+    is_probe, opens_day = F.col("_is_probe"), F.col("_opens_day")
+    timeline = probes.unionByName(events, allowMissingColumns=True).withColumns(
+        {"_day": time_slot("time", DAY), "_is_probe": F.col("event").isNull()}
     )
-    later_in_day = (
-        Window.partitionBy(key, "_day")
-        .orderBy(F.unix_micros("time").desc())
-        .rangeBetween(Window.unboundedPreceding, -1)
+    of_day = Window.partitionBy(key, "_day")
+    # Going back in time, a probe comes before the events of its own time and so does not see them.
+    backwards = of_day.orderBy(F.desc("time"), is_probe.desc())
+    seen = backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within_days = timeline.withColumns(
+        {
+            "_on_same_day": F.min("event").over(seen),
+            "_is_asked": F.bool_or(is_probe).over(seen),
+            "_opens_day": F.lead("time").over(backwards).isNull(),
+        }
     )
+    # The first row of a day stands for all of it. Only those rows meet in one partition.
     later_days = (
-        Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
-    )
-    bridges = (
-        timeline.groupBy(key, "_day")
-        .agg(F.min("event").alias("event"), F.bool_or(F.col("event").isNull()).alias("_has_probe"))
-        .select(key, "_day", "_has_probe", F.min("event").over(later_days).alias("_on_later_day"))
-        .where("_has_probe")
+        Window.partitionBy(key, F.when(~opens_day, F.col("_day")))
+        .orderBy(F.desc("_day"))
+        .rowsBetween(Window.unboundedPreceding, -1)
     )
     return (
-        timeline.withColumn("_on_same_day", F.min("event").over(later_in_day))
-        .where(F.col("event").isNull())
-        .join(bridges, [key, "_day"])
-        .select(key, "time", F.coalesce("_on_same_day", "_on_later_day").alias("event"))
+        within_days.where(is_probe | opens_day)
+        .withColumn("_on_later_day", F.when(opens_day, F.min("_on_same_day").over(later_days)))
+        .where("_is_asked")
+        .withColumn("event", F.coalesce("_on_same_day", F.min("_on_later_day").over(of_day)))
+        .where(is_probe)
+        .select(key, "time", "event")
     )

@@ -8,6 +8,7 @@ from orderlens.operators.cleaning import require_keys, stack
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import TOTAL_KEYS, usable_lines
 from orderlens.operators.quantiles import exact_percentiles, value_histogram
+from orderlens.operators.repeats import count_copies
 from orderlens.sources.scratch import materialize
 
 
@@ -34,12 +35,8 @@ def find_split_orders(items: DataFrame) -> DataFrame:
 
 def find_repeated_lines(items: DataFrame) -> DataFrame:
     """Lines delivered more than once, with the value that their surplus copies add."""
-    return (
-        items.groupBy(*items.columns)
-        .agg(F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-        .withColumn("surplus_value", line_amount() * (F.col("copies") - 1))
-    )
+    repeated = count_copies(items).where(F.col("copies") > 1)
+    return repeated.withColumn("surplus_value", line_amount() * (F.col("copies") - 1))
 
 
 def compare_systems(items: DataFrame, legacy_items: DataFrame) -> DataFrame:

@@ -2,16 +2,19 @@
 
 These are sales that the shop lost for no good reason. Each row pairs the total of an order with one
 qualifying payment, so an order declined twice appears twice, each time with its full total.
+
+Lines are totalled and payments counted before they meet, so an order that holds a large share of
+either feed is a few rows in the join. Only afterwards are the counts expanded, by many tasks.
 """
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE, Outcome
 from orderlens.functions.times import REPORTING_YEAR, Period
 from orderlens.operators.orders import order_totals
 from orderlens.operators.payments import filter_outcome, payment_methods
 from orderlens.operators.ranking import number_rows, sort_evenly, top_rows
+from orderlens.operators.repeats import count_copies, repeat_rows
 from orderlens.schemas import REPORT_COLUMNS
 
 # Ascending, nulls first. The order id only breaks ties, which makes previews and pages repeatable.
@@ -20,23 +23,38 @@ REPORT_ORDER = ("uf", "forma_pagamento", "data_pedido", "id_pedido")
 PREVIEW_ROWS = 100
 
 
+def count_methods(payments: DataFrame, outcome: Outcome = LEGITIMATE_DECLINE) -> DataFrame:
+    """Per order and method, the number of qualifying payments as ``copies``."""
+    return count_copies(payment_methods(filter_outcome(payments, outcome)))
+
+
 def match_payments(totals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Pair each total with every payment of exactly the same order id, keeping repeats.
+    """Pair each total with every row of ``payments`` that has exactly the same order id.
 
     Both sides grow with the data, so neither is hinted for broadcast.
     """
     return totals.join(payments, "id_pedido")
 
 
+def folded_report(
+    items: DataFrame,
+    payments: DataFrame,
+    period: Period | None = REPORTING_YEAR,
+    outcome: Outcome = LEGITIMATE_DECLINE,
+) -> DataFrame:
+    """The report with identical rows folded into one and counted in ``copies``."""
+    matches = match_payments(order_totals(items, period), count_methods(payments, outcome))
+    return matches.select(*REPORT_COLUMNS, "copies")
+
+
 def report_rows(
     items: DataFrame,
     payments: DataFrame,
-    period: Period = REPORTING_YEAR,
+    period: Period | None = REPORTING_YEAR,
     outcome: Outcome = LEGITIMATE_DECLINE,
 ) -> DataFrame:
-    """The report, unsorted, for orders placed in ``period`` and payments with ``outcome``."""
-    qualifying = payment_methods(filter_outcome(payments, outcome))
-    return match_payments(order_totals(items, period), qualifying).select(*REPORT_COLUMNS)
+    """The report, unsorted, for orders placed in ``period``, if any, and a payment ``outcome``."""
+    return repeat_rows(folded_report(items, payments, period, outcome), "copies")
 
 
 def sorted_report(
@@ -49,20 +67,6 @@ def sorted_report(
     return sort_evenly(report_rows(items, payments, period, outcome), REPORT_ORDER)
 
 
-def count_methods(payments: DataFrame, outcome: Outcome = LEGITIMATE_DECLINE) -> DataFrame:
-    """Per order and method, the number of qualifying payments as ``copies``."""
-    qualifying = payment_methods(filter_outcome(payments, outcome))
-    return qualifying.groupBy("id_pedido", "forma_pagamento").agg(F.count("*").alias("copies"))
-
-
-def folded_report(
-    items: DataFrame, payments: DataFrame, period: Period = REPORTING_YEAR
-) -> DataFrame:
-    """The report with identical rows folded into one and counted in ``copies``."""
-    matches = match_payments(order_totals(items, period), count_methods(payments))
-    return matches.select(*REPORT_COLUMNS, "copies")
-
-
 def number_report(report: DataFrame) -> DataFrame:
     """Every report row with its ``row_position`` in the report's order, for paging and export."""
     return number_rows(report, REPORT_ORDER, "row_position")

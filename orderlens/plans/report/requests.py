@@ -11,6 +11,7 @@ from orderlens.functions.outcomes import Outcome, fraud_verdict
 from orderlens.functions.text import normalize_code
 from orderlens.functions.times import Period, month_of
 from orderlens.operators.orders import order_totals
+from orderlens.operators.repeats import count_copies, repeat_rows
 from orderlens.plans.report.declined import match_payments
 from orderlens.schemas import REPORT_COLUMNS
 
@@ -61,10 +62,11 @@ def requested_reports(items: DataFrame, payments: DataFrame, requests: DataFrame
         fraud_verdict().alias("fraude"),
     )
     placed_at = F.col("data_pedido")
-    return (
-        match_payments(order_totals(items, period), qualifying)
+    folded = (
+        match_payments(order_totals(items, period), count_copies(qualifying))
         .withColumn("order_month", month_of(placed_at))
         .join(wanted, ["order_month", *_OUTCOME])
         .where((placed_at >= F.col("inicio")) & (placed_at < F.col("fim")))
-        .select("id_solicitacao", *REPORT_COLUMNS)
+        .select("id_solicitacao", *REPORT_COLUMNS, "copies")
     )
+    return repeat_rows(folded, "copies")

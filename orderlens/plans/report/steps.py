@@ -8,10 +8,10 @@ from orderlens.functions.outcomes import fraud_score, fraud_verdict
 from orderlens.functions.text import normalize_code
 from orderlens.functions.times import REPORTING_YEAR
 from orderlens.operators.cleaning import filter_period, first_present, require_keys, stack
-from orderlens.operators.orders import TIME_COLUMNS, normalize_lines, order_totals, usable_lines
+from orderlens.operators.orders import TIME_COLUMNS, normalize_lines, usable_lines
 from orderlens.operators.payments import filter_outcome, payment_methods
-from orderlens.plans.report.declined import match_payments
-from orderlens.schemas import ORDER_TOTAL, REPORT_COLUMNS
+from orderlens.plans.report.declined import report_rows
+from orderlens.schemas import ORDER_TOTAL
 from orderlens.sources.tables import Tables
 
 
@@ -90,5 +90,4 @@ def narrowed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def matched_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals of all years, each paired with every legitimate decline of its order."""
     tables = Tables(spark, data_dir)
-    declines = payment_methods(filter_outcome(tables.payments))
-    return match_payments(order_totals(tables.items), declines).select(*REPORT_COLUMNS)
+    return report_rows(tables.items, tables.payments, period=None)

@@ -1,7 +1,5 @@
 """Orders as nested documents, for support staff who follow up on declines."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,23 +7,31 @@ from orderlens.functions.money import line_amount
 from orderlens.functions.outcomes import fraud_verdict
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.joins import lookup
+from orderlens.operators.repeats import count_copies
 from orderlens.sources.scratch import materialize
 
 _LINE_FIELDS = ("produto", "valor_unitario", "quantidade")
 _PAYMENT_FIELDS = ("data_processamento", "forma_pagamento", "valor_pagamento", "status", "fraude")
 
 
-def _count_copies(rows: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Fold repeated elements, so that each crosses the network once however often it occurs."""
-    identified = require_keys(rows, "id_pedido")
-    return identified.groupBy("id_pedido", *fields).agg(F.count("*").alias("copies"))
+def _elements(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """The lines and payment records of all orders in one frame, told apart by ``is_line``."""
+    lines = items.select("id_pedido", F.lit(True).alias("is_line"), *_LINE_FIELDS)
+    records = payments.withColumn("fraude", fraud_verdict()).select(
+        "id_pedido", F.lit(False).alias("is_line"), *_PAYMENT_FIELDS
+    )
+    return require_keys(lines.unionByName(records, allowMissingColumns=True), "id_pedido")
 
 
-def _sorted_elements(fields: Sequence[str]) -> Column:
-    """Gather a group's folded elements into one ascending list, repeats restored."""
-    ascending = F.sort_array(F.collect_list(F.struct(F.struct(*fields).alias("element"), "copies")))
-    runs = F.transform(ascending, lambda e: F.array_repeat(e["element"], e["copies"].cast("int")))
-    return F.flatten(runs)
+def _sorted_lists(*more_fields: str) -> list[Column]:
+    """Gather a group's elements into the ascending lists ``order_lines`` and ``payments``."""
+    is_line = F.col("is_line")
+    line = F.when(is_line, F.struct(*_LINE_FIELDS, *more_fields))
+    payment = F.when(~is_line, F.struct(*_PAYMENT_FIELDS, *more_fields))
+    return [
+        F.sort_array(F.collect_list(line)).alias("order_lines"),
+        F.sort_array(F.collect_list(payment)).alias("payments"),
+    ]
 
 
 def build_documents(items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -33,21 +39,12 @@ def build_documents(items: DataFrame, payments: DataFrame) -> DataFrame:
 
     A document is a single row, so it must fit in one task. Use ``build_pages`` where it may not.
     """
-    orders = (
-        _count_copies(items, _LINE_FIELDS)
-        .groupBy("id_pedido")
-        .agg(
-            F.sum(line_amount() * F.col("copies")).alias("order_value"),
-            _sorted_elements(_LINE_FIELDS).alias("order_lines"),
-        )
-    )
-    records = (
-        _count_copies(payments.withColumn("fraude", fraud_verdict()), _PAYMENT_FIELDS)
+    return (
+        _elements(items, payments)
         .groupBy("id_pedido")
-        .agg(_sorted_elements(_PAYMENT_FIELDS).alias("payments"))
+        .agg(F.sum(line_amount()).alias("order_value"), *_sorted_lists())
+        .where(F.size("order_lines") > 0)
     )
-    documents = orders.join(records, "id_pedido", "left")
-    return documents.withColumn("payments", F.coalesce("payments", F.array()))
 
 
 def build_pages(items: DataFrame, payments: DataFrame, page_size: int = 100) -> DataFrame:
@@ -56,33 +53,22 @@ def build_pages(items: DataFrame, payments: DataFrame, page_size: int = 100) ->
     Equal elements are given once, with their number of ``copies``. A large order's elements are
     dealt out to its pages by a hash, so that no task ever holds the whole order.
     """
-
-    def elements(rows: DataFrame, fields: Sequence[str], name: str) -> DataFrame:
-        element = F.struct(*fields, "copies").alias(name)
-        return _count_copies(rows, fields).select("id_pedido", element)
-
-    records = elements(payments.withColumn("fraude", fraud_verdict()), _PAYMENT_FIELDS, "payment")
-    contents = materialize(
-        elements(items, _LINE_FIELDS, "line").unionByName(records, allowMissingColumns=True)
-    )
+    elements = _elements(items, payments)
+    counted = materialize(count_copies(elements))
     orders = (
-        contents.select("id_pedido", "line.*")
-        .groupBy("id_pedido")
+        counted.groupBy("id_pedido")
         .agg(
             F.ceil(F.count("*") / page_size).alias("page_count"),
             F.sum(line_amount() * F.col("copies")).alias("order_value"),
-            F.count("copies").alias("distinct_lines"),
+            F.bool_or("is_line").alias("has_line"),
         )
-        .where(F.col("distinct_lines") > 0)
+        .where("has_line")
     )
-    page = (F.pmod(F.xxhash64("line", "payment"), "page_count") + 1).alias("page")
+    page = (F.pmod(F.xxhash64(*elements.columns), "page_count") + 1).alias("page")
     return (
-        lookup(contents, orders, ["id_pedido"])
+        lookup(counted, orders, ["id_pedido"])
         .groupBy("id_pedido", page, "page_count", "order_value")
-        .agg(
-            F.sort_array(F.collect_list("line")).alias("order_lines"),
-            F.sort_array(F.collect_list("payment")).alias("payments"),
-        )
+        .agg(*_sorted_lists("copies"))
     )
 
 

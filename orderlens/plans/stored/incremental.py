@@ -107,7 +107,7 @@ def merge_month_by_month(
             return write_parquet(numbered, f"{folder}/{time}", ["batch"])
 
         items = split(items.drop("produto", "id_cliente"), "data_criacao")
-        payments = split(payments.drop("valor_pagamento"), "data_processamento")
+        payments = split(filter_outcome(payments).drop("valor_pagamento"), "data_processamento")
         for batch in range(report.next_batch(), _CLOSING_BATCH + 1):
             in_batch = F.col("batch") == batch
             report.merge(batch, items.where(in_batch), payments.where(in_batch))

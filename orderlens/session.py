@@ -20,10 +20,21 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Skew is judged by compressed size, and the rows of a hot key compress far better than others.
+DEFAULT_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+}
+
+
+def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of the settings that the session's owner has not set."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply ``REQUIRED_SETTINGS`` to a session that the caller made."""
-    for name, value in REQUIRED_SETTINGS.items():
+    """Give a session the ``REQUIRED_SETTINGS``, and the ``DEFAULT_SETTINGS`` that it lacks."""
+    for name, value in (not_chosen(spark, DEFAULT_SETTINGS) | REQUIRED_SETTINGS).items():
         spark.conf.set(name, value)
     return spark
 

@@ -21,6 +21,21 @@ _FLAT_PAYMENT_SCHEMA = """
 """
 
 
+def _first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the micro-batch that first brings it.
+
+    A stream's ``dropDuplicates`` would send every copy of a row to one task, while an aggregation
+    folds them where they are read. The current time is that of the batch, also when it is rerun.
+    """
+    return (
+        rows.withColumn("seen_at", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+
+
 class _IngestStream(StreamingJob):
     """Appends well-formed records to ``table`` and the others to ``quarantine``."""
 
@@ -78,5 +93,5 @@ class PaymentIngestStream(_IngestStream):
         is_parsed = MALFORMED_TEXT in arrivals.columns
         records = arrivals if is_parsed else parse_payment_deliveries(arrivals)
         flat = well_formed(records).select("*", "avaliacao_fraude.*")
-        unseen = flat.drop("arquivo", "avaliacao_fraude").dropDuplicates()
+        unseen = _first_sightings(flat.drop("arquivo", "avaliacao_fraude"))
         return unseen.unionByName(malformed(records), allowMissingColumns=True)

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import configure
+from orderlens.session import configure, not_chosen
 from orderlens.sources.batch_tables import KeyedTable
 
 # With no watermark, state grows with the data, so it belongs on disk rather than on the heap.
@@ -23,9 +23,9 @@ _STATE_DEFAULTS = {
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session's owner has not chosen."""
-    missing = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in missing:
-        spark.conf.set(name, settings[name])
+    missing = not_chosen(spark, settings)
+    for name, value in missing.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:

@@ -16,7 +16,7 @@ def stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the report current while order lines and payments arrive as two streams."""
     tables = Tables(spark, data_dir)
     job = ReportStream(spark, new_folder(spark, "report-stream"))
-    return replay(job, tables.items, tables.payments)
+    return replay(job, tables.items.drop("produto", "id_cliente"), tables.payments)
 
 
 def stream_ingest_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_decline_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each method's legitimate declines in sliding one-hour windows."""
     job = DeclineWindowStream(spark, new_folder(spark, "decline-windows"))
-    return replay(job, Tables(spark, data_dir).payments)
+    return replay(job, Tables(spark, data_dir).payments.drop("id_pedido"))
 
 
 def stream_decline_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +47,10 @@ def stream_payment_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert on orders that have no approved payment within 72 hours."""
     tables = Tables(spark, data_dir)
     job = PaymentTimeoutStream(spark, new_folder(spark, "payment-timeouts"))
-    return replay(job, tables.items, tables.payments)
+    return replay(job, tables.items.drop("produto", "id_cliente"), tables.payments)
 
 
 def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group each customer's order lines into buying sessions as they arrive."""
     job = SessionStream(spark, new_folder(spark, "sessions"))
-    return replay(job, Tables(spark, data_dir).items)
+    return replay(job, Tables(spark, data_dir).items.drop("produto"))

@@ -1,10 +1,12 @@
 """Running a streaming job over stored tables, to build its output from history."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.session import side_by_side
 from orderlens.sources.scratch import temporary_folder
 from orderlens.streaming.job import StreamingJob
 
@@ -19,13 +21,17 @@ def replay(
     checkpoint for each delivery, as a scheduler would start it.
     """
     spark = tables[0].sparkSession
+
+    def deliver(table: DataFrame, batch: int, inbox: str) -> DataFrame:
+        lot = F.pmod(F.xxhash64(*(keep_together or table.columns)), F.lit(batches))
+        table.where(lot == batch).write.parquet(inbox, mode="append")
+        return spark.readStream.schema(table.schema).parquet(inbox)
+
     with temporary_folder(spark, "replay") as folder:
-        inboxes = {f"{folder}/{position}": table for position, table in enumerate(tables)}
         for batch in range(batches):
-            streams = []
-            for inbox, table in inboxes.items():
-                lot = F.pmod(F.xxhash64(*(keep_together or table.columns)), F.lit(batches))
-                table.where(lot == batch).write.parquet(inbox, mode="append")
-                streams.append(spark.readStream.schema(table.schema).parquet(inbox))
-            job.start(*streams).awaitTermination()
+            deliveries = (
+                partial(deliver, table, batch, f"{folder}/{position}")
+                for position, table in enumerate(tables)
+            )
+            job.start(*side_by_side(spark, *deliveries)).awaitTermination()
     return job.result()

@@ -21,6 +21,7 @@ def spark():
                 " -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions"
             ),
             "spark.sql.shuffle.partitions": "8",
+            "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,5 +1,6 @@
 """The rules of the report, one at a time, on hand-written rows."""
 
+from collections import Counter
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -145,3 +146,11 @@ def test_two_versions_of_the_report_are_compared_row_by_row(spark):
     changes = compare_reports(version(None, "removed"), version("7", "added", "recounted"))
     kinds = ["added", "recounted", "removed", "repriced"]
     assert sorted(rows_of(changes, "id_pedido", "change")) == list(zip(kinds, kinds))
+
+
+def test_the_rows_of_an_order_declined_very_often_are_shared_between_tasks(spark, as_if_large):
+    copies = F.explode(F.sequence(F.lit(1), F.lit(400_000)))
+    payments = payments_of(spark, payment()).withColumn("copy", copies).drop("copy")
+    report = sorted_report(items_of(spark, line()), payments)
+    sizes = Counter(report.select(F.spark_partition_id()).toArrow().column(0).to_pylist())
+    assert sizes.total() == 400_000 and max(sizes.values()) < 150_000
