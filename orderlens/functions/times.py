@@ -91,4 +91,5 @@ class Period:
 
 
 REPORTING_YEAR = Period.year(2025)
+PREVIOUS_YEAR = Period.year(2024)
 LAST_QUARTER = Period(date(2025, 10, 1), REPORTING_YEAR.end)

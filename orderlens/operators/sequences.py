@@ -16,7 +16,7 @@ from orderlens.functions.times import DAY, time_slot
 def with_next(
     rows: DataFrame, key: str, time: str, ties: Sequence[str], value: Column, name: str
 ) -> DataFrame:
-    """Add as ``name`` the struct ``value`` of the key's next row, by ``time`` and then ``ties``.
+    """Add as ``name`` the non-null ``value`` of the key's next row, by ``time`` and then ``ties``.
 
     The result equals ``lead(value)`` over the key's whole history; it is null on the last row.
     """

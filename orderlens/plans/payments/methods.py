@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import Outcome, fraud_verdict
-from orderlens.functions.times import month_of, seconds_between
+from orderlens.functions.times import Period, month_of, seconds_between
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import usable_lines
@@ -33,6 +33,44 @@ def outcome_matrix(payments: DataFrame) -> DataFrame:
     )
 
 
+def explain_rate_change(payments: DataFrame, old: Period, new: Period) -> DataFrame:
+    """Why the share of legitimate payments declined differs between two periods.
+
+    Per method and amount band, ``rate_effect`` comes from its being declined more or less often,
+    and ``mix_effect`` from its being used more or less. All effects add up to the whole change.
+    """
+    amount, time = F.col("valor_pagamento"), F.col("processed_at")
+    band = F.when(amount < 100, "<100").when(amount < 1000, "100-999").when(amount >= 1000, "1000+")
+    counts = []
+    for name, period in {"old": old, "new": new}.items():
+        in_period = period.contains(time)
+        counts.append(F.count_if(in_period).alias(f"{name}_payments"))
+        counts.append(F.count_if(in_period & ~F.col("status")).alias(f"{name}_declines"))
+    segments = materialize(
+        normalize_payments(require_keys(payments, "status").where(~fraud_verdict()))
+        .where(old.contains(time) | new.contains(time))
+        .groupBy("forma_pagamento", band.alias("amount_band"))
+        .agg(*counts)
+    )
+
+    def share(name: str) -> Column:
+        total = segments.agg(F.sum(f"{name}_payments")).scalar()
+        return F.col(f"{name}_payments") / F.greatest(total, F.lit(1))
+
+    def rate(*names: str) -> Column:
+        """The rate in the first of the periods in which the segment was used."""
+        return F.coalesce(*(F.try_divide(f"{n}_declines", f"{n}_payments") for n in names))
+
+    old_rate, new_rate = rate("old", "new"), rate("new", "old")
+    old_share, new_share = share("old"), share("new")
+    return segments.withColumns(
+        {
+            "rate_effect": (new_rate - old_rate) * (old_share + new_share) / 2,
+            "mix_effect": (new_share - old_share) * (old_rate + new_rate) / 2,
+        }
+    )
+
+
 def delay_percentiles(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from an order's first line to each payment decision."""
     groups = ["forma_pagamento", "status"]

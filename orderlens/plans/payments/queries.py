@@ -4,7 +4,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.functions.times import REPORTING_YEAR
+from orderlens.functions.times import PREVIOUS_YEAR, REPORTING_YEAR
 from orderlens.plans.payments import methods, recovery, retries, settlement
 from orderlens.sources.tables import Tables
 
@@ -70,6 +70,12 @@ def payment_outcome_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return methods.outcome_matrix(Tables(spark, data_dir).payments)
 
 
+def decline_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which methods and amounts moved the rate of legitimate declines since the year before."""
+    payments = Tables(spark, data_dir).payments
+    return methods.explain_rate_change(payments, PREVIOUS_YEAR, REPORTING_YEAR)
+
+
 def payment_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact percentiles of the time from order to payment decision."""
     tables = Tables(spark, data_dir)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from orderlens.functions.text import digit_shape, normalize_code
-from orderlens.operators.cleaning import stack, with_time
+from orderlens.operators.cleaning import require_keys, stack, with_time
 from orderlens.operators.joins import lookup
+from orderlens.sources.scratch import materialize
 
 
 def _cells(rows: DataFrame) -> DataFrame:
@@ -84,6 +85,23 @@ def spellings(items: DataFrame, payments: DataFrame, states: DataFrame) -> DataF
     )
 
 
+def product_variants(items: DataFrame) -> DataFrame:
+    """Product names that differ from a commoner ``usual_name`` only in case or spacing.
+
+    Products are compared exactly, so each variant takes sales away from its product in rankings.
+    """
+    names = require_keys(items, "produto").groupBy("produto").agg(F.count("*").alias("line_count"))
+    coded = materialize(names).withColumn(
+        "code", normalize_code(F.regexp_replace("produto", r"[ \t\xA0]+", " "))
+    )
+    commonest = F.min(F.struct(-F.col("line_count"), "produto"))["produto"]
+    products = coded.groupBy("code").agg(
+        commonest.alias("usual_name"), F.sum("line_count").alias("product_line_count")
+    )
+    variants = lookup(coded, products, ["code"]).where(F.col("produto") != F.col("usual_name"))
+    return variants.drop("code")
+
+
 def heavy_keys(rows: DataFrame, one_in: int = 100) -> DataFrame:
     """The values of each column that occur on at least one in ``one_in`` rows, with their counts.
 

@@ -37,6 +37,11 @@ def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.spellings(tables.items, tables.payments, tables.states)
 
 
+def product_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spellings of a product that differ from its usual name only in case or spacing."""
+    return profiles.product_variants(Tables(spark, data_dir).items)
+
+
 def approx_heavy_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers, products and orders that hold at least 1% of all order lines."""
     keys = Tables(spark, data_dir).items.select("id_cliente", "produto", "id_pedido")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderlens.functions.times import REPORTING_YEAR
+from orderlens.functions.times import PREVIOUS_YEAR
 from orderlens.plans.risk import scores, signals
 from orderlens.sources.tables import Tables
 
@@ -14,7 +14,7 @@ def fraud_score_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each month's scores have moved from those of the year before the reporting year."""
-    return scores.monthly_drift(Tables(spark, data_dir).payments, REPORTING_YEAR.start.year - 1)
+    return scores.monthly_drift(Tables(spark, data_dir).payments, PREVIOUS_YEAR.start.year)
 
 
 def fraud_score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:

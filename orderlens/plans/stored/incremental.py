@@ -3,12 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import REPORTING_YEAR, Period, parse_timestamp
+from orderlens.functions.times import REPORTING_YEAR, Period
+from orderlens.operators.cleaning import with_time
 from orderlens.operators.orders import TOTAL_KEYS, usable_lines
 from orderlens.operators.payments import filter_outcome, payment_methods
 from orderlens.operators.repeats import repeat_rows
 from orderlens.plans.report.declined import match_payments
 from orderlens.schemas import ORDER_TOTAL
+from orderlens.session import side_by_side
 from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable, KeyedTable
 from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import temporary_folder
@@ -22,10 +24,23 @@ _REPORT_SCHEMA = """
     id_pedido string, uf string, forma_pagamento string, valor_total_pedido decimal(20,2),
     data_pedido timestamp, copies long
 """
+_KEYS = (*TOTAL_KEYS, "forma_pagamento")
 
 _CLOSING_BATCH = 13
 
 
+def _add_up(facts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("subtotal", "copies"))
+    return facts.groupBy(*_KEYS).agg(*sums)
+
+
+def _facts_of(items: DataFrame, payments: DataFrame, period: Period) -> DataFrame:
+    subtotal = F.col("valor_item").cast(ORDER_TOTAL).alias("subtotal")
+    lines = usable_lines(items, period).select(*TOTAL_KEYS, subtotal)
+    declines = payment_methods(filter_outcome(payments)).withColumn("copies", F.lit(1))
+    return _add_up(lines.unionByName(declines, allowMissingColumns=True))
+
+
 class IncrementalReport:
     """A stored report that equals a full run over all the batches merged so far.
 
@@ -35,12 +50,8 @@ class IncrementalReport:
 
     def __init__(self, spark: SparkSession, folder: str, period: Period = REPORTING_YEAR) -> None:
         self._period = period
-        self._facts = BatchTable(
-            spark, f"{folder}/facts", _FACT_SCHEMA, snapshot_every=SNAPSHOT_INTERVAL
-        )
-        self._report = KeyedTable(
-            spark, f"{folder}/report", _REPORT_SCHEMA, [*TOTAL_KEYS, "forma_pagamento"]
-        )
+        self._facts = BatchTable(spark, f"{folder}/facts", _FACT_SCHEMA, _add_up, SNAPSHOT_INTERVAL)
+        self._report = KeyedTable(spark, f"{folder}/report", _REPORT_SCHEMA, _KEYS)
 
     def next_batch(self) -> int:
         """The first batch that is not merged yet, which is where a stopped run resumes."""
@@ -50,19 +61,12 @@ class IncrementalReport:
         """Merge a numbered batch of new lines and payments. A batch given twice counts once."""
         if self._report.has_batch(batch):
             return
-        self._facts.append(batch, self._facts_of(items, payments))
+        self._facts.append(batch, _facts_of(items, payments, self._period))
         facts = self._facts.read(matching=self._facts.read_batch(batch).select("id_pedido"))
-        is_decline = F.col("copies").isNotNull()
-        totals = (
-            facts.where(~is_decline)
-            .groupBy(*TOTAL_KEYS)
-            .agg(F.sum("subtotal").cast(ORDER_TOTAL).alias("valor_total_pedido"))
-        )
-        declines = (
-            facts.where(is_decline)
-            .groupBy("id_pedido", "forma_pagamento")
-            .agg(F.sum("copies").alias("copies"))
-        )
+        is_decline = F.col("data_pedido").isNull()
+        total = F.col("subtotal").cast(ORDER_TOTAL).alias("valor_total_pedido")
+        totals = facts.where(~is_decline).select(*TOTAL_KEYS, total)
+        declines = facts.where(is_decline).select("id_pedido", "forma_pagamento", "copies")
         self._report.upsert(batch, match_payments(totals, declines))
 
     def folded(self) -> DataFrame:
@@ -73,18 +77,6 @@ class IncrementalReport:
         """The report with one row per qualifying payment."""
         return repeat_rows(self.folded(), "copies")
 
-    def _facts_of(self, items: DataFrame, payments: DataFrame) -> DataFrame:
-        lines = usable_lines(items, self._period).select(*TOTAL_KEYS, "valor_item")
-        declines = payment_methods(filter_outcome(payments)).withColumn("copies", F.lit(1))
-        return (
-            lines.unionByName(declines, allowMissingColumns=True)
-            .groupBy(*TOTAL_KEYS, "forma_pagamento")
-            .agg(
-                F.sum(F.col("valor_item").cast(ORDER_TOTAL)).alias("subtotal"),
-                F.sum("copies").alias("copies"),
-            )
-        )
-
 
 def _month_number(time: Column, year: int) -> Column:
     """1 to 12 within the year, 0 before it, and the closing batch after it or for a null time."""
@@ -100,14 +92,18 @@ def merge_month_by_month(
     Earlier years make the first batch; later years and invalid times make the last. Each table is
     split once, so that a batch reads only its own files.
     """
-    with temporary_folder(items.sparkSession, "monthly-batches") as folder:
+    spark = items.sparkSession
+    with temporary_folder(spark, "monthly-batches") as folder:
 
         def split(rows: DataFrame, time: str) -> DataFrame:
-            numbered = rows.withColumn("batch", _month_number(parse_timestamp(F.col(time)), year))
+            timed = with_time(rows, time, "_time")
+            numbered = timed.withColumn("batch", _month_number(F.col("_time"), year)).drop("_time")
             return write_parquet(numbered, f"{folder}/{time}", ["batch"])
 
-        items = split(items.drop("produto", "id_cliente"), "data_criacao")
-        payments = split(filter_outcome(payments).drop("valor_pagamento"), "data_processamento")
+        feeds = side_by_side(
+            spark,
+            lambda: split(items.drop("produto", "id_cliente"), "data_criacao"),
+            lambda: split(filter_outcome(payments).drop("valor_pagamento"), "data_processamento"),
+        )
         for batch in range(report.next_batch(), _CLOSING_BATCH + 1):
-            in_batch = F.col("batch") == batch
-            report.merge(batch, items.where(in_batch), payments.where(in_batch))
+            report.merge(batch, *(feed.where(F.col("batch") == batch) for feed in feeds))

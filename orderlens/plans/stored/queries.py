@@ -12,7 +12,7 @@ from orderlens.plans.stored.documents import build_documents, build_pages, expor
 from orderlens.plans.stored.incremental import IncrementalReport, merge_month_by_month
 from orderlens.plans.stored.legacy import MergedOrderTotals
 from orderlens.plans.stored.monthly import backfill_months, load_months
-from orderlens.plans.stored.status import PaymentStatusTable
+from orderlens.plans.stored.status import PaymentStatusTable, status_history
 from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import new_folder
 from orderlens.sources.tables import Tables
@@ -63,6 +63,12 @@ def payment_status_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def payment_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each order's outcomes with the times between which they held, for as-of questions."""
+    history = status_history(Tables(spark, data_dir).payments)
+    return write_parquet(history, new_folder(spark, "payment-history"))
+
+
 def order_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export each order with its lines and payment records as one JSON document."""
     tables = Tables(spark, data_dir)

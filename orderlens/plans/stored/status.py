@@ -1,10 +1,11 @@
-"""The latest payment outcome of every order."""
+"""The payment outcome of every order, as it is now and as it was at any earlier time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import any_true, fraud_verdict
 from orderlens.operators.payments import usable_payments
+from orderlens.operators.sequences import with_next
 from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable
 
 _SCHEMA = """
@@ -13,8 +14,20 @@ _SCHEMA = """
 """
 
 
-def _latest_per_order(records: DataFrame) -> DataFrame:
-    """Reduce records to one per order. Their order, grouping and repetition do not matter."""
+def _outcomes(payments: DataFrame) -> DataFrame:
+    """Each usable payment as the row that its order would have if there were no other."""
+    return usable_payments(payments).select(
+        "id_pedido",
+        F.col("processed_at").alias("last_time"),
+        "status",
+        fraud_verdict().alias("fraude"),
+        "forma_pagamento",
+        F.col("status").alias("ever_approved"),
+    )
+
+
+def _deciding_outcome() -> Column:
+    """Of a group's outcomes, the one that holds. Their order and repetition do not matter."""
     # The smallest wins: the latest time, true before false before unknown, the first known method.
     precedence = F.struct(
         -F.unix_micros("last_time"),
@@ -23,16 +36,29 @@ def _latest_per_order(records: DataFrame) -> DataFrame:
         F.col("fraude").isNull(),
         ~F.col("fraude"),
         F.col("forma_pagamento").isNull(),
-        F.struct("last_time", "status", "fraude", "forma_pagamento").alias("payment"),
+        F.struct("last_time", "status", "fraude", "forma_pagamento").alias("outcome"),
     )
+    return F.min(precedence)["outcome"].alias("outcome")
+
+
+def _latest_per_order(outcomes: DataFrame) -> DataFrame:
     return (
-        records.groupBy("id_pedido")
-        .agg(
-            F.min(precedence).alias("latest"),
-            any_true(F.col("ever_approved")).alias("ever_approved"),
-        )
-        .select("id_pedido", "latest.payment.*", "ever_approved")
+        outcomes.groupBy("id_pedido")
+        .agg(_deciding_outcome(), any_true(F.col("ever_approved")).alias("ever_approved"))
+        .select("id_pedido", "outcome.*", "ever_approved")
+    )
+
+
+def status_history(payments: DataFrame) -> DataFrame:
+    """Every outcome that an order has had, from ``valid_from`` up to ``valid_to`` or until now."""
+    spells = (
+        _outcomes(payments)
+        .groupBy("id_pedido", F.col("last_time").alias("valid_from"))
+        .agg(_deciding_outcome())
+        .select("id_pedido", "outcome.*", "valid_from")
+        .drop("last_time")
     )
+    return with_next(spells, "id_pedido", "valid_from", [], F.col("valid_from"), "valid_to")
 
 
 class PaymentStatusTable:
@@ -48,15 +74,7 @@ class PaymentStatusTable:
 
     def upsert(self, payments: DataFrame) -> None:
         """Apply a batch of payments. An older record never wins, and a replay changes nothing."""
-        arrived = usable_payments(payments).select(
-            "id_pedido",
-            F.col("processed_at").alias("last_time"),
-            "status",
-            fraud_verdict().alias("fraude"),
-            "forma_pagamento",
-            F.col("status").alias("ever_approved"),
-        )
-        self._table.append(self._table.last_batch() + 1, _latest_per_order(arrived))
+        self._table.append(self._table.last_batch() + 1, _latest_per_order(_outcomes(payments)))
 
     def compact(self) -> None:
         """Store exactly one row per order, as also happens by itself every few dozen upserts."""

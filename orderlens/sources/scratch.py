@@ -24,7 +24,7 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A shared path that no other run uses. It is kept, as lazy results go on reading from it."""
+    """A shared path that no other run uses. What is written there is kept."""
     return f"{shared_root(spark)}/orderlens/{purpose}-{uuid.uuid4().hex}"
 
 
@@ -40,8 +40,15 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once for several readers, cutting their lineage and measuring their size."""
-    return write_parquet(rows, new_folder(rows.sparkSession, "rows"))
+    """Compute rows once for several readers, cutting their lineage and measuring their size.
+
+    Lazy results may go on reading them, so they are removed only when the application ends.
+    """
+    folder = new_folder(rows.sparkSession, "rows")
+    written = write_parquet(rows, folder)
+    system, location = locate(rows.sparkSession, folder)
+    system.deleteOnExit(location)
+    return written
 
 
 @contextmanager

@@ -5,7 +5,7 @@ import pytest
 
 from orderlens.session import build_session
 from tests.awkward_tables import awkward_rows
-from tests.support import write_tables
+from tests.support import AS_IF_LARGE, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -20,6 +20,9 @@ def spark():
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
                 " -XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions"
             ),
+            # Lets all sessions share their generated code.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.sql.shuffle.partitions": "8",
             "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
@@ -50,13 +53,7 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Plan small rows as large ones would be: with many partitions and shuffled joins."""
-    set_conf(
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        }
-    )
+    set_conf(AS_IF_LARGE)
 
 
 @pytest.fixture(scope="session")

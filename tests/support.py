@@ -39,6 +39,12 @@ TABLE_SCHEMAS = {
 
 CSV_HEADER = ";".join(ITEM_SCHEMA.names)
 
+# These plan small rows as large ones would be: in many partitions, with shuffled joins.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 
 def _decimal(text):
     return None if text is None else Decimal(text)
@@ -113,9 +119,13 @@ def _plain(value):
     return value.replace(tzinfo=None) if isinstance(value, datetime) else value
 
 
+def _as_arrow(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def rows_of(result, *columns):
     """A DataFrame or Arrow table as tuples, with UTC times whatever this machine's zone is."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_arrow(result)
     return _plain(table.select(columns or table.column_names).to_pylist())
 
 
@@ -151,7 +161,7 @@ def select(folder, statement):
 def assert_matches_statement(result, folder, statement):
     """The same column names, types and rows as a self-contained statement gives."""
     connection = connect(folder)
-    expected, actual = connection.sql(statement), result.toArrow()
+    expected, actual = connection.sql(statement), _as_arrow(result)
     actual_types = [str(kind) for kind in connection.from_arrow(actual).types]
     assert actual.column_names == expected.columns, (actual.column_names, expected.columns)
     for got, want in zip(actual_types, expected.types):

@@ -1,35 +1,66 @@
 """Every query against the SQL statement of what it must return."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from orderlens.catalog import QUERIES
 from orderlens.specs import specification, specified_queries
-from tests.support import assert_matches_statement
+from tests.support import AS_IF_LARGE, assert_matches_statement, rows_of
 
 SLOW_PATHS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
+QUERIES_AT_ONCE = 6
 
 
-@pytest.mark.parametrize("name", specified_queries())
-def test_on_the_shops_tables(spark, shop_tables, name):
-    assert_matches_statement(QUERIES[name](spark, shop_tables), shop_tables, specification(name))
+def run_query(spark, name, folder, settings):
+    """A query's rows and its executed plan, from a session of its own."""
+    session = spark.newSession()
+    for setting, value in settings.items():
+        session.conf.set(setting, value)
+    result = QUERIES[name](session, folder)
+    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.fixture(scope="module")
+def runs(request, spark):
+    """Start the queries of all selected tests, since one at a time would leave most cores idle."""
+    threads, started = ThreadPoolExecutor(QUERIES_AT_ONCE), {}
+    for test in request.session.items:
+        if test.module is request.module:
+            name, tables = test.callspec.params["name"], test.callspec.params["tables"]
+            settings = AS_IF_LARGE if tables == "awkward_tables" else {}
+            folder = request.getfixturevalue(tables)
+            started[test.nodeid] = threads.submit(run_query, spark, name, folder, settings)
+    yield started
+    threads.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def outcome(request, runs):
+    return runs.pop(request.node.nodeid).result
+
+
+@pytest.fixture
+def folder(request, tables):
+    return request.getfixturevalue(tables)
 
 
 @pytest.mark.parametrize("name", specified_queries())
-def test_on_awkward_rows_in_many_partitions(spark, as_if_large, awkward_tables, name, capsys):
-    result = QUERIES[name](spark, awkward_tables)
-    assert_matches_statement(result, awkward_tables, specification(name))
-    assert result.toArrow().num_rows > 0
-    result.explain()
-    plan = capsys.readouterr().out
+@pytest.mark.parametrize("tables", ["shop_tables", "awkward_tables"])
+def test_rows_equal_the_statements_and_no_slow_path_is_taken(outcome, folder, name):
+    result, plan = outcome()
+    assert_matches_statement(result, folder, specification(name))
+    assert result.num_rows > 0
     assert not [step for step in SLOW_PATHS if step in plan]
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_tables, name):
-    result = QUERIES[name](spark, empty_tables)
+@pytest.mark.parametrize("tables", ["empty_tables"])
+def test_empty_input_is_no_error(outcome, folder, name):
+    result, _ = outcome()
     if name in specified_queries():
-        assert_matches_statement(result, empty_tables, specification(name))
+        assert_matches_statement(result, folder, specification(name))
     elif name == "approx_rolling_customers":
-        assert [row[1:] for row in result.collect()] == [(0, 0, 0)] * 365
+        assert [row[1:] for row in rows_of(result)] == [(0, 0, 0)] * 365
     else:
-        assert result.collect() == []
+        assert result.num_rows == 0
