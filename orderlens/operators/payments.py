@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.outcomes import LEGITIMATE_DECLINE, Outcome, any_true
+from orderlens.functions.outcomes import LEGITIMATE_DECLINE, Outcome, any_true, fraud_verdict
 from orderlens.functions.text import normalize_code
 from orderlens.functions.times import instant, parse_timestamp
 from orderlens.operators.cleaning import require_keys, with_time
 from orderlens.operators.joins import lookup
+from orderlens.operators.repeats import count_copies
 from orderlens.operators.sequences import with_next
 
 
@@ -24,6 +25,13 @@ def payment_methods(payments: DataFrame) -> DataFrame:
     return payments.select("id_pedido", method.alias("forma_pagamento"))
 
 
+def count_outcomes(payments: DataFrame) -> DataFrame:
+    """Per order, normalised method, ``status`` and verdict ``fraude``, the number of ``copies``."""
+    method = normalize_code("forma_pagamento").alias("forma_pagamento")
+    outcomes = payments.select("id_pedido", method, "status", fraud_verdict().alias("fraude"))
+    return count_copies(require_keys(outcomes, "id_pedido"))
+
+
 def normalize_payments(payments: DataFrame) -> DataFrame:
     """Give every payment its time ``processed_at``, null if invalid, and a clean method."""
     timed = with_time(payments, "data_processamento", "processed_at")

@@ -13,6 +13,7 @@ from orderlens.plans.report.declined import report_rows
 from orderlens.plans.report.job import open_feeds, publish_report
 from orderlens.plans.report.settings import ReportSettings
 from orderlens.schemas import ORDER_TOTAL
+from orderlens.session import side_by_side
 from orderlens.sources.feeds import (
     MALFORMED_TEXT,
     OnMalformed,
@@ -22,7 +23,7 @@ from orderlens.sources.feeds import (
 )
 from orderlens.sources.filesystem import require_apart
 from orderlens.sources.parquet import write_parquet
-from orderlens.sources.scratch import staged
+from orderlens.sources.scratch import staged, temporary_folder
 
 CLEAN_COLUMNS = (
     "id_pedido",
@@ -75,14 +76,20 @@ def report_with_quarantine(
     The quarantine gets a folder per feed, with each malformed record's file name and text. Each
     feed is parsed once, and only what the report and the quarantine need is kept of it.
     """
-    with (
-        staged(item_records.drop("produto", "id_cliente")) as items,
-        staged(payment_records.drop("valor_pagamento", "data_processamento")) as payments,
-    ):
-        write_parquet(malformed(items).hint("rebalance"), f"{quarantine_path}/pedidos")
-        write_parquet(malformed(payments).hint("rebalance"), f"{quarantine_path}/pagamentos")
-        report = report_rows(well_formed(items), well_formed(payments), period)
-        return publish_report(report, output_path)
+    spark = item_records.sparkSession
+    items = item_records.drop("produto", "id_cliente")
+    payments = payment_records.drop("valor_pagamento", "data_processamento")
+    with temporary_folder(spark, "parsed-feeds") as folder:
+
+        def sift(feed: str, records: DataFrame) -> DataFrame:
+            parsed = write_parquet(records, f"{folder}/{feed}")
+            write_parquet(malformed(parsed).hint("rebalance"), f"{quarantine_path}/{feed}")
+            return well_formed(parsed)
+
+        feeds = side_by_side(
+            spark, lambda: sift("pedidos", items), lambda: sift("pagamentos", payments)
+        )
+        return publish_report(report_rows(*feeds, period), output_path)
 
 
 def run_forgiving_report_job(
@@ -113,6 +120,9 @@ def store_clean_lines(items: DataFrame, table_path: str, quarantine_path: str) -
         *CLEAN_COLUMNS, month_of("data_pedido").alias("order_month")
     )
     rejected = lines.where(~is_usable).select(*CLEAN_COLUMNS, "reject_reason", "raw")
-    stored = write_parquet(usable, table_path, ["order_month"]).drop("order_month")
-    quarantined = write_parquet(rejected.hint("rebalance"), quarantine_path).drop("raw")
+    stored, quarantined = side_by_side(
+        items.sparkSession,
+        lambda: write_parquet(usable, table_path, ["order_month"]).drop("order_month"),
+        lambda: write_parquet(rejected.hint("rebalance"), quarantine_path).drop("raw"),
+    )
     return stored.unionByName(quarantined, allowMissingColumns=True)

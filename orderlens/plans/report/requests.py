@@ -7,11 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.outcomes import Outcome, fraud_verdict
-from orderlens.functions.text import normalize_code
+from orderlens.functions.outcomes import Outcome
 from orderlens.functions.times import Period, month_of
 from orderlens.operators.orders import order_totals
-from orderlens.operators.repeats import count_copies, repeat_rows
+from orderlens.operators.payments import count_outcomes
+from orderlens.operators.repeats import repeat_rows
 from orderlens.plans.report.declined import match_payments
 from orderlens.schemas import REPORT_COLUMNS
 
@@ -55,15 +55,10 @@ def requested_reports(items: DataFrame, payments: DataFrame, requests: DataFrame
     """
     wanted = _requested_months(requests)
     period, has_wanted_outcome = _overall_scope(wanted)
-    qualifying = payments.where(has_wanted_outcome).select(
-        "id_pedido",
-        normalize_code("forma_pagamento").alias("forma_pagamento"),
-        "status",
-        fraud_verdict().alias("fraude"),
-    )
+    qualifying = count_outcomes(payments.where(has_wanted_outcome))
     placed_at = F.col("data_pedido")
     folded = (
-        match_payments(order_totals(items, period), count_copies(qualifying))
+        match_payments(order_totals(items, period), qualifying)
         .withColumn("order_month", month_of(placed_at))
         .join(wanted, ["order_month", *_OUTCOME])
         .where((placed_at >= F.col("inicio")) & (placed_at < F.col("fim")))

@@ -1,0 +1,50 @@
+"""Totals and payment counts in the same buckets, for teams that run many reports on one load."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderlens.functions.outcomes import LEGITIMATE_DECLINE, Outcome
+from orderlens.functions.times import REPORTING_YEAR, Period
+from orderlens.operators.cleaning import filter_period
+from orderlens.operators.orders import order_totals
+from orderlens.operators.payments import count_outcomes
+from orderlens.plans.report.declined import match_payments
+from orderlens.schemas import REPORT_COLUMNS
+from orderlens.session import configure, side_by_side
+
+
+class BucketedOrders:
+    """The catalog tables ``<name>_totals`` and ``<name>_outcomes``, both bucketed by order id.
+
+    Loading pays for the shuffles once. After that, the report of any period and outcome is two
+    filtered scans and a join within each bucket.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark = configure(spark)
+        self._name = name
+
+    def load(self, items: DataFrame, payments: DataFrame, folder: str, buckets: int) -> None:
+        """Replace both tables, with their files below ``folder``. One task writes each bucket."""
+
+        def save(rows: DataFrame, table: str) -> None:
+            writer = rows.repartition(buckets, "id_pedido").write.bucketBy(buckets, "id_pedido")
+            writer.saveAsTable(
+                f"{self._name}_{table}", "parquet", "overwrite", path=f"{folder}/{table}"
+            )
+
+        side_by_side(
+            self._spark,
+            lambda: save(order_totals(items), "totals"),
+            lambda: save(count_outcomes(payments), "outcomes"),
+        )
+
+    def folded_report(
+        self, period: Period = REPORTING_YEAR, outcome: Outcome = LEGITIMATE_DECLINE
+    ) -> DataFrame:
+        """The report with identical rows folded into one and counted in ``copies``."""
+        totals = filter_period(self._spark.table(f"{self._name}_totals"), "data_pedido", period)
+        qualifying = self._spark.table(f"{self._name}_outcomes").where(
+            (F.col("status") == outcome.approved) & (F.col("fraude") == outcome.fraud)
+        )
+        return match_payments(totals, qualifying).select(*REPORT_COLUMNS, "copies")
