@@ -25,7 +25,10 @@ def _count_cells(examples: DataFrame, label: str) -> DataFrame:
     prior = examples.sparkSession.range(2, numPartitions=1).select(
         F.col("id").cast("double").alias("label")
     )
-    return labelled.unionByName(prior, allowMissingColumns=True).groupBy(*FEATURES, "label").count()
+    cell = [*FEATURES, "label"]
+    counts = labelled.unionByName(prior, allowMissingColumns=True).groupBy(*cell).count()
+    # A fixed order keeps the rounding, and so the fit, independent of how the examples lay.
+    return counts.sortWithinPartitions(*cell)
 
 
 def train(examples: DataFrame, label: str, model_path: str) -> None:

@@ -4,12 +4,13 @@ Most states have too few orders to show a trend or a weekly rhythm of their own.
 taken from the whole country, and each state gets its usual share of the national forecast.
 """
 
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.functions.times import Period
 from orderlens.operators.orders import usable_lines
 from orderlens.sources.scratch import materialize
 
@@ -46,10 +47,10 @@ def forecast_orders(items: DataFrame, states: DataFrame, start: date, days: int
     """Per state and day from ``start``: a forecast from earlier lines, and the actual orders."""
     history_days = 7 * _HISTORY_WEEKS
     day = F.col("day")
+    period = Period(start - timedelta(history_days), start + timedelta(days))
     daily = materialize(
-        usable_lines(items)
+        usable_lines(items, period)
         .withColumn("day", F.datediff("data_pedido", F.lit(start)))
-        .where(day.between(-history_days, days - 1))
         .groupBy("uf", "day")
         .agg(F.count_distinct("id_pedido").alias("actual_orders"))
         .join(states, "uf", "left_semi")

@@ -8,7 +8,7 @@ short vector, and the work grows with the number of purchases, not with pairs of
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import instant
@@ -45,23 +45,23 @@ def _votes(bought: DataFrame, customers: DataFrame, popularity: list[float]) ->
 
 def _best_voted(bought: DataFrame, votes: DataFrame, bestsellers: int, count: int) -> DataFrame:
     """Each customer's ``count`` best-voted bestsellers, among those not bought yet."""
-    product = F.col("product")
-    # A product vetoes itself, which no sum of votes can outweigh.
-    tallies = (
-        F.sum(F.when(product == index + 1, float("-inf")).otherwise(F.col("votes")[index]))
-        for index in range(bestsellers)
-    )
-    ballot = F.transform(
-        "tallies",
-        lambda tally, index: F.struct((-tally).alias("cost"), (index + 1).alias("product")),
-    )
-    best = F.slice(F.sort_array(F.filter(ballot, lambda entry: entry["cost"] < 0)), 1, count)
+
+    def standing(number: int) -> Column:
+        # A product vetoes itself, which no sum of votes can outweigh.
+        is_own = F.col("product") == number
+        tally = F.sum(F.when(is_own, float("-inf")).otherwise(F.col("votes")[number - 1]))
+        return F.struct((-tally).alias("cost"), F.lit(number).alias("product"))
+
+    ballot = F.array(*map(standing, range(1, bestsellers + 1)))
     return (
-        bought.join(votes, "product")
+        # Shuffled before they get their votes, purchases are a small fraction of the size.
+        bought.repartition("id_cliente")
+        .join(votes, "product")
         .groupBy("id_cliente")
-        .agg(F.array(*tallies).alias("tallies"))
-        .select("id_cliente", F.posexplode(best["product"]).alias("index", "product"))
-        .select("id_cliente", (F.col("index") + 1).alias("suggestion_rank"), "product")
+        .agg(F.slice(F.sort_array(ballot), 1, count).alias("best"))
+        .select("id_cliente", F.posexplode("best").alias("index", "entry"))
+        .where(F.col("entry.cost") < 0)
+        .select("id_cliente", (F.col("index") + 1).alias("suggestion_rank"), "entry.product")
     )
 
 

@@ -18,24 +18,31 @@ from orderlens.sources.scratch import materialize
 _ENTRY = ["basket", "item"]
 
 
-def _count_in_tiles(entries: DataFrame, tile_size: int) -> DataFrame:
-    """Count pairs between chunks of about ``tile_size`` items; most baskets are a single chunk."""
+def _within(lists: DataFrame) -> DataFrame:
+    """Each list of ``items`` as a tile against itself, which holds each of its pairs twice."""
+    return lists.select("items", F.col("items").alias("others"), F.lit(True).alias("mirrored"))
+
+
+def _tiles(entries: DataFrame, tile_size: int) -> DataFrame:
+    """Cut baskets into chunks of about ``tile_size`` items, with a tile for each two chunks."""
     chunks = (
         entries.withColumn("chunks", F.ceil(F.col("size") / tile_size))
         .groupBy("basket", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
-        .agg(F.collect_list("item").alias("items"))
+        # Tiles are placed by a hash of their lists, which must not change if a task is rerun.
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     later_chunk = F.explode(F.sequence(F.col("chunk") + 1, F.col("chunks") - 1))
     between = (
         chunks.where(F.col("chunk") < F.col("chunks") - 1)
         .select("basket", later_chunk.alias("chunk"), F.col("items").alias("others"))
         .join(chunks.where(F.col("chunk") > 0), ["basket", "chunk"])
-        .select("items", "others", F.lit(False).alias("mirrored"))
     )
-    within = chunks.select("items", F.col("items").alias("others"), F.lit(True).alias("mirrored"))
+    return _within(chunks).union(spread(between).select("items", "others", F.lit(False)))
+
+
+def _count_pairs(tiles: DataFrame) -> DataFrame:
     return (
-        within.union(spread(between))
-        .withColumn("one", F.explode("items"))
+        tiles.withColumn("one", F.explode("items"))
         .withColumn("other", F.explode("others"))
         .where(~F.col("mirrored") | (F.col("one") < F.col("other")))
         .groupBy(F.least("one", "other").alias("a"), F.greatest("one", "other").alias("b"))
@@ -55,20 +62,48 @@ def _add_set_aside(pairs: DataFrame, set_aside: DataFrame, entries: DataFrame) -
     return pairs.union(extra).groupBy("a", "b").agg(F.sum("pair_count").alias("pair_count"))
 
 
-def frequent_pairs(entries: DataFrame, min_baskets: int, tile_size: int = 1000) -> DataFrame:
-    """The items ``a`` < ``b`` that share at least ``min_baskets`` baskets, with ``pair_count``.
+class Baskets:
+    """Baskets, gathered once from ``entries`` of a ``basket`` and an ``item``, which may repeat.
 
-    ``entries`` holds distinct pairs of a ``basket`` and an integer ``item``.
+    A basket of at most ``tile_size`` entries becomes one list of items. The few larger ones keep a
+    row per item, so that none is ever held by one task. A null item only makes its basket count.
     """
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = materialize(lookup(entries, sizes, ["basket"]))
-    is_large = F.col("size") > tile_size
-    large = sized.where(is_large)
-    if min_baskets == 1 or large.isEmpty():
-        pairs = _count_in_tiles(sized, tile_size)
-    else:
-        largest = top_per_group(large, ["item"], [F.desc("size"), "basket"], min_baskets - 1, "n")
-        set_aside = materialize(largest.select(*_ENTRY))
-        paired = sized.where(~is_large).unionByName(large.join(set_aside, _ENTRY, "left_anti"))
-        pairs = _add_set_aside(materialize(_count_in_tiles(paired, tile_size)), set_aside, large)
-    return pairs.where(F.col("pair_count") >= min_baskets)
+
+    def __init__(self, entries: DataFrame, tile_size: int = 1000) -> None:
+        self._tile_size = tile_size
+        self._large_ids = materialize(
+            entries.groupBy("basket").count().where(F.col("count") > tile_size).drop("count")
+        )
+        self._small = materialize(
+            entries.join(self._large_ids, "basket", "left_anti")
+            .groupBy("basket")
+            .agg(F.collect_set("item").alias("items"))
+            .drop("basket")
+        )
+        large = entries.join(self._large_ids, "basket", "left_semi").dropna().distinct()
+        sized = lookup(large, large.groupBy("basket").agg(F.count("*").alias("size")), ["basket"])
+        self._has_large = not self._large_ids.isEmpty()
+        self._large = materialize(sized) if self._has_large else sized.where(F.lit(False))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        return self._small.unionByName(self._large_ids, allowMissingColumns=True).count()
+
+    def item_counts(self) -> DataFrame:
+        """Each ``item`` with the ``count`` of baskets that hold it."""
+        in_small = self._small.select(F.explode("items").alias("item"))
+        return in_small.union(self._large.select("item")).groupBy("item").count()
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The items ``a`` < ``b`` that share ``pair_count`` baskets, at least ``min_baskets``."""
+        large, tiles = self._large, _within(self._small)
+        if self._has_large and min_baskets > 1:
+            by_size = [F.desc("size"), "basket"]
+            largest = top_per_group(large, ["item"], by_size, min_baskets - 1, "place")
+            set_aside = materialize(largest.select(*_ENTRY))
+            paired = large.join(set_aside, _ENTRY, "left_anti")
+            met = materialize(_count_pairs(tiles.union(_tiles(paired, self._tile_size))))
+            pairs = _add_set_aside(met, set_aside, large)
+        else:
+            pairs = _count_pairs(tiles.union(_tiles(large, self._tile_size)))
+        return pairs.where(F.col("pair_count") >= min_baskets)

@@ -34,7 +34,7 @@ def declined_customer_counts(
     )
     customer = F.col("id_cliente")
     return (
-        with_payment_flags(lines.distinct(), payments, declined=LEGITIMATE_DECLINE.matches())
+        with_payment_flags(lines, payments, declined=LEGITIMATE_DECLINE.matches())
         .groupBy("uf", "order_month")
         .agg(
             _sketch(customer).alias("everyone"),

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.outcomes import LEGITIMATE_DECLINE, fraud_verdict
+from orderlens.functions.outcomes import LEGITIMATE_DECLINE, any_true, fraud_verdict
 from orderlens.functions.times import REPORTING_YEAR, Period
+from orderlens.operators.joins import lookup
 from orderlens.operators.orders import CUSTOMER_ORDER_KEYS, customer_orders, usable_lines
 from orderlens.operators.payments import with_payment_flags
 from orderlens.operators.ranking import top_per_group
@@ -37,11 +38,10 @@ def top_lost_customers(
         .groupBy("uf", *CUSTOMER_ORDER_KEYS)
         .agg(F.sum("valor_item").alias("value"))
     )
-    flagged = with_payment_flags(
-        orders, payments, paid=F.col("status"), declined=LEGITIMATE_DECLINE.matches()
-    )
+    is_lost = any_true(LEGITIMATE_DECLINE.matches()) & ~any_true(F.col("status"))
+    lost = payments.groupBy("id_pedido").agg(is_lost.alias("is_lost")).where("is_lost")
     losses = (
-        flagged.where(F.col("declined") & ~F.col("paid"))
+        lookup(orders, lost, ["id_pedido"], "left_semi")
         .groupBy("uf", "id_cliente")
         .agg(F.count("*").alias("lost_orders"), F.sum("value").alias("lost_value"))
     )

@@ -7,7 +7,7 @@ from orderlens.functions.money import sum_or_zero
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE
 from orderlens.functions.times import REPORTING_YEAR, Period
 from orderlens.operators.cleaning import require_keys
-from orderlens.operators.cooccurrence import frequent_pairs
+from orderlens.operators.cooccurrence import Baskets
 from orderlens.operators.orders import usable_lines
 from orderlens.operators.payments import with_payment_flags
 from orderlens.operators.ranking import rank_descending
@@ -40,24 +40,22 @@ def rank_by_declined_value(
 def ordered_together(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with their lift.
 
-    Products in fewer orders cannot be in such a pair and are set aside first. The others are
-    paired as numbers, because their names can be thousands of characters long.
+    Products on fewer lines cannot be in such a pair and are not paired. The others are paired as
+    numbers, because their names can be thousands of characters long.
     """
     bought = require_keys(items, "id_pedido", "produto").where(F.col("quantidade") > 0)
-    entries = materialize(bought.select(F.col("id_pedido").alias("basket"), "produto").distinct())
+    common = bought.groupBy("produto").count().where(F.col("count") >= min_baskets).drop("count")
     # The numbers ascend with the names, so the order within a pair carries over.
-    products = materialize(
-        entries.groupBy("produto")
-        .count()
-        .where(F.col("count") >= min_baskets)
-        .orderBy("produto")
-        .withColumn("item", F.monotonically_increasing_id())
+    numbers = materialize(
+        common.orderBy("produto").withColumn("item", F.monotonically_increasing_id())
     )
-    pairs = frequent_pairs(entries.join(products, "produto").select("basket", "item"), min_baskets)
+    numbered = bought.join(numbers, "produto", "left")
+    baskets = Baskets(numbered.select(F.col("id_pedido").alias("basket"), "item"))
+    products = numbers.join(baskets.item_counts(), "item")
+    pairs = baskets.frequent_pairs(min_baskets)
     for side in "ab":
-        pairs = pairs.join(products.toDF(f"product_{side}", f"count_{side}", side), side)
-    baskets = entries.agg(F.count_distinct("basket")).scalar()
-    observed = F.col("pair_count").cast("double") * baskets
+        pairs = pairs.join(products.toDF(side, f"product_{side}", f"count_{side}"), side)
+    observed = F.col("pair_count").cast("double") * baskets.count()
     lift = observed / (F.col("count_a").cast("double") * F.col("count_b"))
     return pairs.select(
         "product_a", "product_b", "pair_count", "count_a", "count_b", lift.alias("lift")

@@ -27,6 +27,11 @@ DEFAULT_SETTINGS = {
 }
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of a session's executors run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
     """Those of the settings that the session's owner has not set."""
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

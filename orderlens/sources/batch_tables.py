@@ -2,9 +2,11 @@
 
 Each batch goes into a folder of its own, which counts only once Spark has marked it finished. A
 job can therefore stop at any point and run again, a batch costs its own size rather than the
-table's, and no file that a reader may have open is ever replaced or removed.
+table's, and no file that a reader may have open is ever replaced or removed. A table may have any
+number of readers, but only one writer at a time.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import cached_property
 
@@ -15,6 +17,8 @@ from pyspark.sql.types import StructType
 from orderlens.operators.joins import lookup
 from orderlens.sources.filesystem import finished_subfolders
 
+log = logging.getLogger(__name__)
+
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
 SNAPSHOT_INTERVAL = 32
@@ -110,6 +114,7 @@ class BatchTable:
     def _write(self, rows: DataFrame, name: str) -> None:
         writer = rows.to(self._schema).write.options(**_MARK_FINISHED)
         writer.parquet(f"{self._folder}/{name}", "overwrite")
+        log.info("stored %s of %s", name, self._folder)
 
 
 class KeyedTable(BatchTable):

@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import configure, not_chosen
+from orderlens.session import configure, is_local, not_chosen
 from orderlens.sources.batch_tables import KeyedTable
 
 # With no watermark, state grows with the data, so it belongs on disk rather than on the heap.
@@ -20,6 +20,14 @@ _STATE_DEFAULTS = {
 }
 
 
+def _stream_defaults(spark: SparkSession) -> dict[str, str]:
+    """Each partition keeps a store open and is never merged, so one machine wants one per core."""
+    if not is_local(spark):
+        return _STATE_DEFAULTS
+    cores = spark.sparkContext.defaultParallelism
+    return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Within the block, apply those of the settings that the session's owner has not chosen."""
@@ -57,7 +65,7 @@ class StreamingJob(ABC):
         """Process what has arrived and stop, or keep running with an interval like '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._changes(*streams).writeStream.outputMode("update").trigger(**trigger)
-        with _defaults(self._spark, _STATE_DEFAULTS):
+        with _defaults(self._spark, _stream_defaults(self._spark)):
             return writer.foreachBatch(self._handle).start(checkpointLocation=self._checkpoint)
 
     def _handle(self, changes: DataFrame, batch: int) -> None:

@@ -22,13 +22,13 @@ def stream_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ingest_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load order files as they land, and count what was loaded and quarantined per file."""
     job = ItemIngestStream(spark, new_folder(spark, "item-stream"))
-    return replay(job, Tables(spark, data_dir).item_deliveries, keep_together=["arquivo"])
+    return replay(job, Tables(spark, data_dir).item_deliveries)
 
 
 def stream_ingest_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payment files as they land, keeping each distinct record once."""
     job = PaymentIngestStream(spark, new_folder(spark, "payment-stream"))
-    return replay(job, Tables(spark, data_dir).payment_deliveries, keep_together=["arquivo"])
+    return replay(job, Tables(spark, data_dir).payment_deliveries)
 
 
 def stream_decline_windows(spark: SparkSession, data_dir: str) -> DataFrame:

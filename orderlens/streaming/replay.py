@@ -1,29 +1,37 @@
 """Running a streaming job over stored tables, to build its output from history."""
 
-from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.operators.cleaning import first_present
+from orderlens.operators.orders import TIME_COLUMNS
 from orderlens.session import side_by_side
 from orderlens.sources.scratch import temporary_folder
 from orderlens.streaming.job import StreamingJob
 
+_DATE_LENGTH = len("yyyy-MM-dd")
 
-def replay(
-    job: StreamingJob, *tables: DataFrame, batches: int = 3, keep_together: Sequence[str] = ()
-) -> DataFrame:
+
+def _consignment(table: DataFrame) -> Column:
+    """What a table's rows arrive together with: their file, or else the day that they name."""
+    if "arquivo" in table.columns:
+        return F.col("arquivo")
+    time = first_present(table, [*TIME_COLUMNS, "data_processamento"])
+    return F.substring(F.col(time).cast("string"), 1, _DATE_LENGTH)
+
+
+def replay(job: StreamingJob, *tables: DataFrame, batches: int = 3) -> DataFrame:
     """Deliver whole tables to a new job in several batches, and return what the job stored.
 
-    Rows are dealt out by a hash, so much of the data arrives late and an order's rows arrive
-    apart, unless they agree in the columns ``keep_together``. The job is started from its
-    checkpoint for each delivery, as a scheduler would start it.
+    Files or days are dealt out to the batches by a hash, so most of the data arrives out of order.
+    The job is started from its checkpoint for each delivery, as a scheduler would start it.
     """
     spark = tables[0].sparkSession
 
     def deliver(table: DataFrame, batch: int, inbox: str) -> DataFrame:
-        lot = F.pmod(F.xxhash64(*(keep_together or table.columns)), F.lit(batches))
+        lot = F.pmod(F.xxhash64(_consignment(table)), F.lit(batches))
         table.where(lot == batch).write.parquet(inbox, mode="append")
         return spark.readStream.schema(table.schema).parquet(inbox)
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
-from orderlens.operators.cooccurrence import frequent_pairs
+from orderlens.operators.cooccurrence import Baskets
 from orderlens.operators.joins import lookup
 from orderlens.operators.markov import success_chances
 from orderlens.operators.quantiles import exact_percentiles, value_histogram
@@ -184,16 +184,19 @@ def test_frequent_pairs_equal_counting_every_pair(spark, dice, min_baskets, tile
     baskets = [sorted(dice.sample(range(60), size)) for size in sizes]
     counts = Counter(pair for basket in baskets for pair in combinations(basket, 2))
     entries = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    frame = spark.createDataFrame(entries, "basket long, item long")
+    repeated = spark.createDataFrame(entries + entries[::3], "basket long, item long")
+    gathered = Baskets(repeated, tile_size)
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    assert_same_rows(rows_of(frequent_pairs(frame, min_baskets, tile_size)), expected)
+    assert_same_rows(rows_of(gathered.frequent_pairs(min_baskets)), expected)
+    assert dict(rows_of(gathered.item_counts())) == Counter(item for _, item in entries)
+    assert gathered.count() == len(baskets)
 
 
 def test_the_largest_baskets_count_without_being_paired_up(spark):
     # Pairing up these two baskets would make ten billion pairs.
     giants = spark.range(200_000).select(F.col("id") % 2, F.floor(F.col("id") / 2))
     small = spark.createDataFrame([(7, 5), (7, 99_999), (8, 5)], "basket long, item long")
-    assert rows_of(frequent_pairs(small.union(giants), 3)) == [(5, 99_999, 3)]
+    assert rows_of(Baskets(small.union(giants)).frequent_pairs(3)) == [(5, 99_999, 3)]
 
 
 @pytest.mark.parametrize("direct_limit", [1000, 0])
