@@ -1,6 +1,6 @@
 """Watching declines as payments arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import sum_or_zero
@@ -64,22 +64,31 @@ class DeclineBurstStream(UpsertJob):
 
     def _changes(self, payments: DataFrame) -> DataFrame:
         declines = usable_payments(payments.where(~F.col("status")))
-        slots = (
+        return (
             overlapping_slots(declines, "processed_at", self._span, self._span)
             .groupBy("id_pedido", "slot")
             .agg(F.collect_set(F.unix_seconds("processed_at")).alias("seconds"))
+            .where(F.size("seconds") >= self._min_declines)
         )
+
+    def _store(self, batch: int, changes: DataFrame) -> None:
+        super()._store(batch, self._alerts(changes))
+
+    def _alerts(self, slots: DataFrame) -> DataFrame:
         second = F.col("second")
-        burst = F.filter("seconds", lambda other: other.between(second - self._span, second))
+        newest_first = Window.partitionBy("id_pedido", "slot").orderBy(second.desc())
+        # A frame that only grows takes linear time. The later declines in it are counted off.
+        since_start = newest_first.rangeBetween(Window.unboundedPreceding, self._span)
+        later = F.row_number().over(newest_first) - 1
         return (
-            slots.where(F.size("seconds") >= self._min_declines)
-            .withColumn("second", F.explode("seconds"))
-            .where(second >= F.col("slot") * self._span)
-            .select(
-                "id_pedido",
-                F.timestamp_seconds(second).alias("alert_time"),
-                F.timestamp_seconds(F.array_min(burst)).alias("first_time"),
-                F.size(burst).alias("decline_count"),
+            slots.select("id_pedido", "slot", F.explode("seconds").alias("second"))
+            .withColumns(
+                {
+                    "alert_time": F.timestamp_seconds(second),
+                    "first_time": F.timestamp_seconds(F.min(second).over(since_start)),
+                    "decline_count": F.count("*").over(since_start) - later,
+                }
             )
+            .where(second >= F.col("slot") * self._span)
             .where(F.col("decline_count") >= self._min_declines)
         )
