@@ -109,9 +109,10 @@ def member_drift(deliveries: DataFrame) -> DataFrame:
 
 
 def _digest_sums(digest: Column) -> Column:
-    """Add up hexadecimal digests in four 60-bit words, which no order of the rows can change."""
-    words = (F.conv(F.substring(digest, start, 15), 16, 10) for start in (1, 16, 31, 46))
-    return F.array(*(F.sum(word.cast("long").cast("decimal(28,0)")) for word in words))
+    """Add up hexadecimal digests as four 64-bit words, which no order of the rows can change."""
+    # Hashing a quarter of a digest is many times faster than converting it from base 16.
+    words = (F.xxhash64(F.substring(digest, start, 16)) for start in (1, 17, 33, 49))
+    return F.array(*(F.sum(word.cast("decimal(28,0)")) for word in words))
 
 
 def find_redeliveries(deliveries: DataFrame) -> DataFrame:

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "orderlens-tests",
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task is tried again.
+            "spark.master": "local[*,3]",
             "spark.driver.memory": "4g",
             # Test queries end long before the optimising compiler would pay for itself.
             "spark.driver.extraJavaOptions": (
