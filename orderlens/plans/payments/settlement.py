@@ -78,11 +78,11 @@ def explain_orphans(payments: DataFrame, items: DataFrame, legacy_items: DataFra
         )
         .where((F.col("payment_count") > 0) & ~F.col("has_line"))
     ).select("*", spelling)
-    sought = orphans.select("spelling").distinct()
+    # Where the orphans are few enough to broadcast, Spark moves the join ahead of the aggregate.
     suggestions = (
-        lookup(items.select("id_pedido", spelling), sought, ["spelling"], "left_semi")
-        .groupBy("spelling")
+        items.groupBy(spelling)
         .agg(F.min("id_pedido").alias("suggested_id"))
+        .join(orphans.select("spelling").distinct(), "spelling", "left_semi")
     )
     cause = (
         F.when(F.col("is_legacy"), "legacy")
