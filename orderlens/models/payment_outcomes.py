@@ -15,7 +15,12 @@ from orderlens.models import classifier
 from orderlens.models.features import FEATURES, describe_orders, with_features
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.joins import lookup
-from orderlens.operators.payments import filter_outcome, normalize_payments, usable_payments
+from orderlens.operators.payments import (
+    distinct_approvals,
+    filter_outcome,
+    normalize_payments,
+    usable_payments,
+)
 from orderlens.sources.scratch import materialize
 
 RECOVERY_DAYS = 7
@@ -56,7 +61,7 @@ def recovery_examples(items: DataFrame, payments: DataFrame) -> DataFrame:
         .select("id_pedido", "first.*")
     )
     recoveries = (
-        lookup(usable_payments(payments.where("status")), cases, ["id_pedido"])
+        lookup(distinct_approvals(payments), cases, ["id_pedido"])
         .where(seconds_between("time", "processed_at").between(0, RECOVERY_DAYS * DAY))
         .select("id_pedido", F.lit(True).alias("recovered"))
         .distinct()

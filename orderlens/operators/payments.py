@@ -48,6 +48,12 @@ def processed_before(payments: DataFrame, day: date) -> DataFrame:
     return payments.where(parse_timestamp(F.col("data_processamento")) < instant(day))
 
 
+def distinct_approvals(payments: DataFrame) -> DataFrame:
+    """Each order, valid time and method with which a payment was approved, once."""
+    approvals = usable_payments(payments.where("status"))
+    return approvals.select("id_pedido", "processed_at", "forma_pagamento").distinct()
+
+
 def first_declines(payments: DataFrame) -> DataFrame:
     """Per legitimately declined order, ``declined_at``: the earliest valid time, else null."""
     declines = normalize_payments(filter_outcome(payments))

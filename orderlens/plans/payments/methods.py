@@ -9,7 +9,8 @@ from orderlens.operators.cleaning import require_keys
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import usable_lines
 from orderlens.operators.payments import normalize_payments, usable_payments
-from orderlens.operators.quantiles import exact_percentiles, value_histogram
+from orderlens.operators.quantiles import exact_percentiles
+from orderlens.operators.repeats import count_copies
 from orderlens.sources.scratch import materialize
 
 _OUTCOMES = {
@@ -75,10 +76,12 @@ def delay_percentiles(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Exact percentiles of the seconds from an order's first line to each payment decision."""
     groups = ["forma_pagamento", "status"]
     placed = usable_lines(items).groupBy("id_pedido").agg(F.min("data_pedido").alias("placed_at"))
-    delays = lookup(usable_payments(payments), placed, ["id_pedido"]).withColumn(
-        "delay", seconds_between("placed_at", "processed_at")
+    decisions = count_copies(usable_payments(payments).select("id_pedido", "processed_at", *groups))
+    histogram = materialize(
+        lookup(decisions, placed, ["id_pedido"])
+        .groupBy(*groups, seconds_between("placed_at", "processed_at").alias("delay"))
+        .agg(F.sum("copies").alias("occurrences"))
     )
-    histogram = materialize(value_histogram(delays, groups, "delay"))
     negative = F.when(F.col("delay") < 0, F.col("occurrences")).otherwise(0)
     counts = histogram.groupBy(*groups).agg(
         F.sum("occurrences").alias("payment_count"), F.sum(negative).alias("negative_count")

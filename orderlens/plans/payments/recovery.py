@@ -10,14 +10,19 @@ from orderlens.functions.times import DAY, REPORTING_YEAR, Period, instant, seco
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import usable_lines
-from orderlens.operators.payments import filter_outcome, first_declines, usable_payments
+from orderlens.operators.payments import (
+    distinct_approvals,
+    filter_outcome,
+    first_declines,
+    usable_payments,
+)
 
 
 def _first_approvals(declines: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order that has one, the time and method of its first approval from ``declined_at`` on."""
     method = F.col("forma_pagamento")
     approval = F.struct(F.col("processed_at").alias("recovered_at"), method.isNull(), method)
-    approvals = usable_payments(payments.where("status"))
+    approvals = distinct_approvals(payments)
     return (
         lookup(approvals, declines.select("id_pedido", "declined_at"), ["id_pedido"])
         .where(F.col("processed_at") >= F.col("declined_at"))

@@ -1,6 +1,6 @@
 """Order lines that would distort a total."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount
@@ -48,14 +48,18 @@ def compare_systems(items: DataFrame, legacy_items: DataFrame) -> DataFrame:
 
     def of_orders_in(rows: DataFrame, other: DataFrame) -> DataFrame:
         order_ids = other.select("id_pedido").distinct()
-        return lookup(rows.select(*line), order_ids, ["id_pedido"], "left_semi")
+        return lookup(count_copies(rows.select(*line)), order_ids, ["id_pedido"], "left_semi")
+
+    def count_in(system: str) -> Column:
+        copies = F.when(F.col("system") == system, F.col("copies")).otherwise(0)
+        return F.sum(copies).alias(f"{system}_count")
 
     current = materialize(of_orders_in(items, legacy_items))
     surplus = F.col("current_count") - F.col("legacy_count")
     return (
         stack("system", legacy=of_orders_in(legacy_items, current), current=current)
         .groupBy(*line)
-        .agg(*(F.count_if(F.col("system") == s).alias(f"{s}_count") for s in ("legacy", "current")))
+        .agg(count_in("legacy"), count_in("current"))
         .where(surplus != 0)
         .withColumn("value_difference", line_amount() * surplus)
     )

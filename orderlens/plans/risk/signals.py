@@ -39,13 +39,14 @@ def find_rings(items: DataFrame, payments: DataFrame) -> DataFrame:
     """
     flagged_ids = payments.where(fraud_verdict()).select("id_pedido").distinct()
     scene = ["produto", "uf", "hour"]
-    lines = usable_lines(items, keys=[*CUSTOMER_ORDER_KEYS, "produto", "uf"])
-    present = materialize(
-        lookup(lines, flagged_ids, ["id_pedido"], "left_semi")
+    sightings = (
+        usable_lines(items, keys=[*CUSTOMER_ORDER_KEYS, "produto", "uf"])
         .withColumn("hour", time_slot("data_pedido", HOUR))
-        .select(*scene, "id_cliente")
+        .select(*scene, *CUSTOMER_ORDER_KEYS)
         .distinct()
     )
+    flagged = lookup(sightings, flagged_ids, ["id_pedido"], "left_semi")
+    present = materialize(flagged.drop("id_pedido").distinct())
     anchors = (
         present.groupBy(*scene)
         .agg(F.min("id_cliente").alias("anchor"), F.count("*").alias("customers"))
