@@ -15,6 +15,7 @@ _STEPS = 300
 _STEP_SIZE = 0.15
 _MIN_POSITIVE_BAGS = 2
 _MIN_LIFT = 2.0
+_DROPOUT = 0.4
 
 
 class Bag(NamedTuple):
@@ -69,7 +70,9 @@ def fit_noisy_or(
     """Maximise the weighted likelihood of the boolean ``labels`` by projected Adam steps.
 
     Weights are never negative, so harmless words cannot talk an offence down, and the penalties
-    ``l1`` and ``l2`` favour few features that each explain many bags. Every bag needs an instance.
+    ``l1`` and ``l2`` favour features that explain many bags. Each step hides some instances of the
+    positive bags, or else one offence would explain away all that come with it. Every bag needs an
+    instance.
     """
     if not labels.any():
         return NoisyOr(np.zeros(0, np.int64), np.zeros(0), -np.inf)
@@ -88,14 +91,21 @@ def fit_noisy_or(
         n_rows += len(instances) + 1
     bag_of_row = np.repeat(np.arange(len(bags)), list(map(len, copies)))
     rows, columns, copies = map(np.concatenate, (rows, columns, copies))
+    may_be_hidden = labels[bag_of_row] & (np.bincount(rows, minlength=n_rows) > 0)
+    dice = np.random.default_rng(0)
+
+    def slopes_by_row(hazards: np.ndarray, shown: np.ndarray) -> np.ndarray:
+        totals = np.bincount(bag_of_row, shown * hazards).clip(1e-12, 50)
+        by_bag = importance * np.where(labels, -1 / np.expm1(totals), 1)
+        return by_bag[bag_of_row] * shown * chance(hazards)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         hazards = hazard(bias + np.bincount(rows, weights[columns], n_rows))
-        totals = np.bincount(bag_of_row, copies * hazards).clip(1e-12, 50)
-        by_bag = importance * np.where(labels, -1 / np.expm1(totals), 1)
-        by_row = by_bag[bag_of_row] * copies * chance(hazards)
+        is_hidden = may_be_hidden & (dice.random(n_rows) < _DROPOUT)
+        by_row = slopes_by_row(hazards, copies * ~is_hidden)
         by_weight = np.bincount(columns, by_row[rows], len(weights)) + l1 + l2 * weights
-        return np.append(by_weight, by_row.sum())
+        # The bias sees whole bags, so that it does not rise to make up for what is hidden.
+        return np.append(by_weight, slopes_by_row(hazards, copies).sum())
 
     values = np.append(np.zeros(len(vocabulary)), np.log(labels.sum() / copies.sum()) - 2)
     momentum, energy = np.zeros_like(values), np.zeros_like(values)

@@ -16,8 +16,8 @@ from orderlens.sources.scratch import materialize
 
 _SENTENCE_ENDS = code_points(".!?\n。！？")
 
-# A word is known by its first four letters, its first six and all, so inflected forms share weight.
-_PREFIXES = np.array([4, 6, np.iinfo(np.int32).max])
+# A word is known by its first 4, 5 and 6 letters and by all, so inflected forms share weight.
+_PREFIXES = np.array([4, 5, 6, np.iinfo(np.int32).max])
 _MULTIPLIERS = np.cumprod(np.full(64, 0x9E3779B97F4A7C15, np.uint64))
 
 _SENTENCE = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
@@ -77,7 +77,7 @@ def train_toxicity(
     max_documents: int = 6000,
     max_characters: int = 16_000_000,
     l1: float = 0.3,
-    l2: float = 0.03,
+    l2: float = 0.1,
 ) -> NoisyOr:
     """Learn sentence scores from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
