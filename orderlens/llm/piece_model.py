@@ -1,11 +1,12 @@
 """A SentencePiece model file, rebuilt from the parts of the ``tokenizers`` library."""
 
+import re
 import struct
 from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
 MARKER = "▁"
 
@@ -108,13 +109,16 @@ class PieceModel:
             rules.append(normalizers.Replace(Regex(r"\A | \z"), ""))
         return rules
 
-    def _unigram(self, unknown: int) -> models.Unigram:
-        # Control and byte pieces must never win over spelling out a text that looks like them.
-        never = 100 * min(piece.score for piece in self.pieces) - 1000
-        scores = [(p.text, p.score if p.kind == NORMAL else never) for p in self.pieces]
-        return models.Unigram(scores, unknown, self.byte_fallback)
+    def _unigram(self, unknown: int) -> Tokenizer:
+        scores = [(piece.text, piece.score) for piece in self.pieces]
+        tokenizer = Tokenizer(models.Unigram(scores, unknown, self.byte_fallback))
+        # The library would match the names of control and byte pieces, so those are cut in two.
+        names = "|".join(re.escape(piece.text) for piece in self.pieces if piece.kind != NORMAL)
+        opening = Regex(f"(?={names}).")
+        tokenizer.pre_tokenizer = pre_tokenizers.Split(opening, "merged_with_previous")
+        return tokenizer
 
-    def _bpe(self, unknown: int) -> models.BPE:
+    def _bpe(self, unknown: int) -> Tokenizer:
         """Merges rank by the score of the piece that they make.
 
         Among equal scores SentencePiece merges from the left, so longer left parts come first.
@@ -126,18 +130,19 @@ class PieceModel:
             for cut in range(1, len(text))
             if text[:cut] in scores and text[cut:] in scores
         )
-        return models.BPE(
+        model = models.BPE(
             {piece.text: number for number, piece in enumerate(self.pieces)},
             [merge[2:] for merge in merges],
             unk_token=self.pieces[unknown].text,
             fuse_unk=True,
             byte_fallback=self.byte_fallback,
         )
+        return Tokenizer(model)
 
     def segmenter(self) -> Tokenizer:
         """A tokenizer for text that is already normalised and has its spaces marked."""
         unknown = [piece.kind for piece in self.pieces].index(UNKNOWN)
-        return Tokenizer(self._unigram(unknown) if self.algorithm == UNIGRAM else self._bpe(unknown))
+        return self._unigram(unknown) if self.algorithm == UNIGRAM else self._bpe(unknown)
 
     def tokenizer(self) -> Tokenizer:
         """The whole tokenizer, which can be saved for use outside Spark."""

@@ -61,7 +61,8 @@ class PieceCodec:
 
     A batch is cut wherever no piece can span the cut, which leaves fragments of about a word. Only
     its distinct fragments are encoded, on ``threads`` threads, and every one of them is compared
-    with what SentencePiece itself makes of it.
+    with what SentencePiece itself makes of it. Where two segmentations of a unigram model score
+    exactly the same, SentencePiece's choice in a whole text depends on rounding and may differ.
     """
 
     def __init__(self, serialized: bytes, threads: int = 2) -> None:
