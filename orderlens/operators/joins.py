@@ -5,7 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# A row's place in its Parquet file, by which even identical rows can be spread.
+STORED_POSITION = "_metadata.row_index"
+
 _ANY_NUMBER_OF_PARTITIONS = 2**24
+_SALTS = 4096
 
 
 def lookup(
@@ -30,3 +34,31 @@ def lookup(
     aliases = {key: f"_summary_{key}" for key in keys}
     same_keys = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return rows.join(summary.withColumnsRenamed(aliases), same_keys, how).drop(*aliases.values())
+
+
+def join_salted(
+    rows: DataFrame, summary: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a ``summary`` of few rows per key, spreading each key's rows over tasks.
+
+    Rows are salted by the columns ``spread_by``. A summary row is copied only for the salts that
+    its key has, so a small key costs one copy. ``rows`` is read twice.
+    """
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
+    salts = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
+    copies = summary.join(salts, key).withColumn("_salt", F.explode("_salt"))
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_stored(
+    rows: DataFrame, summary: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_salted``, but a stored summary is broadcast if its files are small enough.
+
+    The bound is the session's ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    size = summary._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    bound = summary.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    if int(str(size)) <= bound:
+        return rows.join(F.broadcast(summary), key, how)
+    return join_salted(rows, summary, key, spread_by, how)

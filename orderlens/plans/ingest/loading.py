@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import REPORTING_YEAR, Period, month_of
+from orderlens.operators.joins import STORED_POSITION, join_stored
 from orderlens.operators.orders import normalize_lines
 from orderlens.plans.report.declined import report_rows
 from orderlens.plans.report.job import open_feeds, publish_report
@@ -59,8 +60,8 @@ def load_whole_files(records: DataFrame, files: DataFrame, folder: str) -> DataF
     with staged(records) as parsed:
         verdicts = write_parquet(_judge_files(parsed, files), f"{folder}/verdicts")
         rejected = verdicts.where(~F.col("accepted")).select("arquivo")
-        accepted = require_well_formed(parsed.join(rejected, "arquivo", "left_anti"))
-        write_parquet(accepted, f"{folder}/accepted")
+        accepted = join_stored(parsed, rejected, "arquivo", [STORED_POSITION], "left_anti")
+        write_parquet(require_well_formed(accepted), f"{folder}/accepted")
     return verdicts
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.text import without_byte_order_mark
 from orderlens.operators.cleaning import computed_once
+from orderlens.operators.joins import join_stored
 from orderlens.plans.quality.files import find_redeliveries
 from orderlens.schemas import ITEM_SCHEMA
 from orderlens.sources.deliveries import (
@@ -63,13 +64,13 @@ def read_repaired(deliveries: DataFrame, layout: CsvFormat = STANDARD_CSV) -> Da
     Only lines that have a comma or come from a reordered file are rewritten. No first line is
     skipped: a header drops out by itself, since its price is no number.
     """
-    redelivered = materialize(find_redeliveries(deliveries).select("arquivo"))
-    reordered = materialize(_reordered_files(deliveries, layout))
-    lines = (
-        non_blank_lines(deliveries)
-        .join(redelivered, "arquivo", "left_anti")
-        .join(reordered, "arquivo", "left")
+    redelivered = find_redeliveries(deliveries).select("arquivo")
+    reordered = _reordered_files(deliveries, layout)
+    notes = redelivered.withColumn("is_copy", F.lit(True)).join(reordered, "arquivo", "full")
+    noted = join_stored(
+        non_blank_lines(deliveries), materialize(notes), "arquivo", ["numero"], "left"
     )
+    lines = noted.where(F.isnull("is_copy"))
     text = F.col("linha")
     suspect = F.when(F.col("header").isNotNull() | text.contains(","), text)
     mended = F.when(F.col("fields").isNotNull(), _standard_text(layout)).otherwise(text)

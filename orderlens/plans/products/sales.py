@@ -8,6 +8,7 @@ from orderlens.functions.outcomes import LEGITIMATE_DECLINE
 from orderlens.functions.times import REPORTING_YEAR, Period
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.cooccurrence import Baskets
+from orderlens.operators.joins import join_stored
 from orderlens.operators.orders import usable_lines
 from orderlens.operators.payments import with_payment_flags
 from orderlens.operators.ranking import rank_descending
@@ -40,17 +41,18 @@ def rank_by_declined_value(
 def ordered_together(items: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders, with their lift.
 
-    Products on fewer lines cannot be in such a pair and are not paired. The others are paired as
+    Products in fewer orders cannot be in such a pair and are not paired. The others are paired as
     numbers, because their names can be thousands of characters long.
     """
-    bought = require_keys(items, "id_pedido", "produto").where(F.col("quantidade") > 0)
+    lines = require_keys(items, "id_pedido", "produto").where(F.col("quantidade") > 0)
+    bought = materialize(lines.select("id_pedido", "produto").distinct())
     common = bought.groupBy("produto").count().where(F.col("count") >= min_baskets).drop("count")
     # The numbers ascend with the names, so the order within a pair carries over.
     numbers = materialize(
         common.orderBy("produto").withColumn("item", F.monotonically_increasing_id())
     )
-    numbered = bought.join(numbers, "produto", "left")
-    baskets = Baskets(numbered.select(F.col("id_pedido").alias("basket"), "item"))
+    numbered = join_stored(bought, numbers, "produto", ["id_pedido"], "left")
+    baskets = Baskets(materialize(numbered.select(F.col("id_pedido").alias("basket"), "item")))
     products = numbers.join(baskets.item_counts(), "item")
     pairs = baskets.frequent_pairs(min_baskets)
     for side in "ab":

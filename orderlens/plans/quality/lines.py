@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount
 from orderlens.operators.cleaning import require_keys, stack
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import join_stored, lookup
 from orderlens.operators.orders import TOTAL_KEYS, usable_lines
 from orderlens.operators.quantiles import exact_percentiles, value_histogram
 from orderlens.operators.repeats import count_copies
@@ -75,10 +75,9 @@ def find_price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5)
     priced = require_keys(items, "produto").where(price > 0)
     prices = materialize(value_histogram(priced, ["produto"], "valor_unitario"))
     medians = exact_percentiles(prices, ["produto"], "valor_unitario", {"median_price": 50})
-    # Written down so that Spark knows its size up front, and spares the lines a shuffle if it can.
     usual = materialize(medians.where(F.col("value_count") >= min_lines))
     return (
-        priced.join(usual, "produto")
+        join_stored(priced, usual, "produto", ["id_pedido"])
         .where((price >= median * factor) | (price * factor <= median))
         .select("id_pedido", "produto", price, median)
     )
