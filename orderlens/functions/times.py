@@ -77,9 +77,17 @@ class Period:
         """One calendar year."""
         return cls(date(year, 1, 1), date(year + 1, 1, 1))
 
+    @classmethod
+    def before(cls, end: date) -> Period:
+        """All times before ``end``."""
+        return cls(date.min, end)
+
     def contains(self, time: Column) -> Column:
         """Whether a time lies in the period; null for a null time."""
-        return (time >= instant(self.start)) & (time < instant(self.end))
+        is_before_end = time < instant(self.end)
+        if self.start == date.min:
+            return is_before_end
+        return (time >= instant(self.start)) & is_before_end
 
     def may_contain(self, text: Column) -> Column:
         """True for every text in ``TIME_FORMATS`` that lies in the period, and for few others.
@@ -87,7 +95,7 @@ class Period:
         Such texts sort by their day, so this test needs no parsing and can be pushed into a scan.
         """
         first_day, last_day = (bound.isoformat()[:10] for bound in (self.start, self.end))
-        return text.between(first_day, f"{last_day}T23:59:59")
+        return text.between("" if self.start == date.min else first_day, f"{last_day}T23:59:59")
 
 
 REPORTING_YEAR = Period.year(2025)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE, Outcome, any_true, fraud_verdict
 from orderlens.functions.text import normalize_code
-from orderlens.functions.times import instant, parse_timestamp
+from orderlens.functions.times import Period, instant, parse_timestamp
 from orderlens.operators.cleaning import require_keys, with_time
 from orderlens.operators.joins import lookup
 from orderlens.operators.repeats import count_copies
@@ -43,9 +43,15 @@ def usable_payments(payments: DataFrame) -> DataFrame:
     return require_keys(normalize_payments(payments), "id_pedido", "processed_at")
 
 
+def maybe_processed_in(period: Period) -> Column:
+    """A test on raw payments that reaches the scan, and passes all that lie in the period."""
+    return period.may_contain(F.col("data_processamento"))
+
+
 def processed_before(payments: DataFrame, day: date) -> DataFrame:
     """The payments, unchanged, that are known to have been processed before a day began."""
-    return payments.where(parse_timestamp(F.col("data_processamento")) < instant(day))
+    candidates = payments.where(maybe_processed_in(Period.before(day)))
+    return candidates.where(parse_timestamp(F.col("data_processamento")) < instant(day))
 
 
 def distinct_approvals(payments: DataFrame) -> DataFrame:

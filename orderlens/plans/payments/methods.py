@@ -8,7 +8,7 @@ from orderlens.functions.times import Period, month_of, seconds_between
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import usable_lines
-from orderlens.operators.payments import normalize_payments, usable_payments
+from orderlens.operators.payments import maybe_processed_in, normalize_payments, usable_payments
 from orderlens.operators.quantiles import exact_percentiles
 from orderlens.operators.repeats import count_copies
 from orderlens.sources.scratch import materialize
@@ -47,8 +47,9 @@ def explain_rate_change(payments: DataFrame, old: Period, new: Period) -> DataFr
         in_period = period.contains(time)
         counts.append(F.count_if(in_period).alias(f"{name}_payments"))
         counts.append(F.count_if(in_period & ~F.col("status")).alias(f"{name}_declines"))
+    candidates = payments.where(maybe_processed_in(old) | maybe_processed_in(new))
     segments = materialize(
-        normalize_payments(require_keys(payments, "status").where(~fraud_verdict()))
+        normalize_payments(require_keys(candidates, "status").where(~fraud_verdict()))
         .where(old.contains(time) | new.contains(time))
         .groupBy("forma_pagamento", band.alias("amount_band"))
         .agg(*counts)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import line_amount, sum_or_zero
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE, any_true
 from orderlens.functions.text import normalize_code
-from orderlens.functions.times import DAY, MINUTE, instant, month_of, seconds_between
+from orderlens.functions.times import DAY, MINUTE, Period, instant, month_of, seconds_between
 from orderlens.operators.cleaning import require_keys, stack
 from orderlens.operators.joins import lookup
 from orderlens.operators.orders import usable_lines
@@ -117,19 +117,18 @@ def find_double_charges(payments: DataFrame, within_seconds: int = 10 * MINUTE)
 
 def age_unpaid_orders(items: DataFrame, payments: DataFrame, closing_day: date) -> DataFrame:
     """The orders that were still unpaid at the end of a day, by state and age in days."""
-    cutoff = instant(closing_day + timedelta(days=1))
+    so_far = Period.before(closing_day + timedelta(days=1))
     age = F.datediff(instant(closing_day), "data_pedido")
     band = F.when(age <= 7, "0-7").when(age <= 30, "8-30").when(age <= 90, "31-90").otherwise("91+")
     orders = (
-        usable_lines(items)
-        .where(F.col("data_pedido") < cutoff)
+        usable_lines(items, so_far)
         .groupBy("id_pedido", "uf", band.alias("age_band"))
         .agg(F.sum("valor_item").alias("value"))
     )
     flagged = with_payment_flags(
         orders,
         normalize_payments(payments),
-        paid=F.col("status") & (F.col("processed_at") < cutoff),
+        paid=F.col("status") & so_far.contains(F.col("processed_at")),
         declined=LEGITIMATE_DECLINE.matches(),
     )
     return (

@@ -7,7 +7,7 @@ from orderlens.functions.money import line_amount
 from orderlens.functions.outcomes import fraud_score, fraud_verdict
 from orderlens.functions.text import normalize_code
 from orderlens.functions.times import REPORTING_YEAR
-from orderlens.operators.cleaning import filter_period, first_present, require_keys, stack
+from orderlens.operators.cleaning import first_present, require_keys, stack
 from orderlens.operators.orders import TIME_COLUMNS, normalize_lines, usable_lines
 from orderlens.operators.payments import filter_outcome, payment_methods
 from orderlens.plans.report.declined import report_rows
@@ -65,8 +65,7 @@ def rows_with_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lines_in_reporting_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines whose time lies in the reporting year."""
-    lines = normalize_lines(Tables(spark, data_dir).items)
-    in_year = filter_period(lines, "data_pedido", REPORTING_YEAR)
+    in_year = usable_lines(Tables(spark, data_dir).items, REPORTING_YEAR, keys=())
     return in_year.select("id_pedido", "produto", "uf", "data_pedido")
 
 
