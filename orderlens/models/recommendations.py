@@ -1,18 +1,18 @@
 """Products to suggest to each customer, from what buyers of the same products also bought.
 
-Each product that a customer bought votes for the others: by their popularity, and for bestsellers
-also by how often its own buyers chose them. Other products have too few buyers for that to be more
-than noise, so they rank by popularity, behind the bestsellers. A product's votes thus fit in one
-short vector, and the work grows with the number of purchases, not with pairs of products.
+Every product is scored for every customer: by its popularity, plus the mean *affinity* that the
+customer's own products have for it. Affinities are shrunk towards zero, which leaves few per
+product. All other products rank by popularity alone, so a customer's best ones can be found exactly
+without listing them all.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.functions.times import instant
-from orderlens.operators.joins import lookup
+from orderlens.functions.times import Period
+from orderlens.operators.joins import join_stored
 from orderlens.operators.orders import usable_lines
 from orderlens.operators.ranking import number_rows, top_per_group
 from orderlens.sources.scratch import materialize
@@ -20,101 +20,85 @@ from orderlens.sources.scratch import materialize
 # Popularity weighs as much as this many of a product's own buyers.
 _PRIOR_BUYERS = 20
 
+# Taken off every affinity as noise. Those of one product sum to less than 1, so few are left.
+_SHRINKAGE = 0.002
 
-def _votes(bought: DataFrame, customers: DataFrame, popularity: list[float]) -> DataFrame:
-    """Per ``product``, the estimated chance that a buyer's other purchase is each bestseller."""
-    with_others = lookup(bought, customers, ["id_cliente"])
-    # A customer has one vote to divide, so an account that buys everything does not dominate.
-    weight = F.when(F.col("other") != F.col("product"), 1 / (F.col("purchases") - 1))
-    co_purchases = (
-        # The entry 0 counts the product's buyers.
-        with_others.withColumn("other", F.explode(F.array_append("bestsellers", 0)))
-        .groupBy("product", "other")
-        .agg(F.sum(F.when(F.col("other") == 0, 1.0).otherwise(weight)).alias("weight"))
-        .groupBy("product")
-        .agg(F.map_from_entries(F.collect_list(F.struct("other", "weight"))).alias("weights"))
-    )
-    weights = F.col("weights")
-    votes = F.transform(
-        F.lit(popularity),
-        lambda share, index: (F.coalesce(weights[index + 1], F.lit(0.0)) + _PRIOR_BUYERS * share)
-        / (weights[0] + _PRIOR_BUYERS),
-    )
-    return co_purchases.select("product", votes.alias("votes"))
+_PURCHASES_PER_HAND = 32
 
 
-def _best_voted(bought: DataFrame, votes: DataFrame, bestsellers: int, count: int) -> DataFrame:
-    """Each customer's ``count`` best-voted bestsellers, among those not bought yet."""
+def _affinities(bought: DataFrame, products: DataFrame) -> DataFrame:
+    """How far the share of ``other`` among what a ``product``'s buyers chose exceeds its usual one.
 
-    def standing(number: int) -> Column:
-        # A product vetoes itself, which no sum of votes can outweigh.
-        is_own = F.col("product") == number
-        tally = F.sum(F.when(is_own, float("-inf")).otherwise(F.col("votes")[number - 1]))
-        return F.struct((-tally).alias("cost"), F.lit(number).alias("product"))
-
-    ballot = F.array(*map(standing, range(1, bestsellers + 1)))
+    A customer's purchases are dealt by hash into hands of bounded size, and each purchase divides
+    one vote over the rest of its hand. An account that buys everything thus costs linear work.
+    """
+    hand = F.pmod(F.xxhash64("id_cliente", "product"), F.ceil(F.col("n") / _PURCHASES_PER_HAND))
+    hands = bought.groupBy("id_cliente", hand).agg(F.collect_list("product").alias("hand"))
+    votes = materialize(
+        hands.select(F.explode("hand").alias("product"), "hand")
+        .withColumn("other", F.explode(F.array_remove("hand", F.col("product"))))
+        .groupBy("product", "other")
+        .agg(F.sum(1 / (F.size("hand") - 1)).alias("votes"))
+    )
+    voters = materialize(votes.groupBy("product").agg(F.sum("votes").alias("voters")))
+    usual = products.select(F.col("product").alias("other"), "popularity")
+    counted = join_stored(votes, voters, "product", ["other"])
+    excess = F.col("votes") - F.col("voters") * F.col("popularity")
+    affinity = excess / (F.col("voters") + _PRIOR_BUYERS) - _SHRINKAGE
     return (
-        # Shuffled before they get their votes, purchases are a small fraction of the size.
-        bought.repartition("id_cliente")
-        .join(votes, "product")
-        .groupBy("id_cliente")
-        .agg(F.slice(F.sort_array(ballot), 1, count).alias("best"))
-        .select("id_cliente", F.posexplode("best").alias("index", "entry"))
-        .where(F.col("entry.cost") < 0)
-        .select("id_cliente", (F.col("index") + 1).alias("suggestion_rank"), "entry.product")
+        join_stored(counted, usual, "other", ["product"])
+        .select("product", "other", affinity.alias("affinity"))
+        .where("affinity > 0")
     )
 
 
-def _most_popular_rest(
-    bought: DataFrame, customers: DataFrame, bestsellers: int, count: int
-) -> DataFrame:
-    """Further suggestions for customers who have bought nearly all the bestsellers.
-
-    Products are numbered by popularity, so the first ones that a customer lacks lie at most
-    ``count`` places behind a product that they have, or behind the last bestseller.
-    """
-    short = customers.select("id_cliente", (bestsellers - F.size("bestsellers")).alias("found"))
-    behind = F.greatest("product", F.lit(bestsellers))
-    lacking = (
-        bought.join(short.where(F.col("found") < count), "id_cliente")
-        .withColumn("product", F.explode(F.sequence(behind + 1, behind + count)))
-        .distinct()
-        .join(bought, ["id_cliente", "product"], "left_anti")
+def _contenders(bought: DataFrame, customers: DataFrame, liked: DataFrame, count: int) -> DataFrame:
+    """The unbought products that can be among a customer's best, with their mean ``affinity``."""
+    pulled = (
+        join_stored(bought, liked, "product", ["id_cliente"])
+        .select("id_cliente", "n", F.inline("liked"))
+        .selectExpr("id_cliente", "other AS product", "affinity / n AS affinity")
     )
+    # Products are numbered by popularity, and at most n of the first are bought already.
+    leading = F.explode(F.sequence(F.lit(1), F.col("n") + count))
+    popular = customers.select("id_cliente", leading, F.lit(0.0))
+    vetoed = bought.select("id_cliente", "product", F.lit(float("-inf")))
     return (
-        top_per_group(lacking, ["id_cliente"], ["product"], count, "place")
-        .select("id_cliente", (F.col("found") + F.col("place")).alias("suggestion_rank"), "product")
-        .where(F.col("suggestion_rank") <= count)
+        pulled.union(popular)
+        .union(vetoed)
+        .groupBy("id_cliente", "product")
+        .agg(F.sum("affinity").alias("affinity"))
+        .where("affinity >= 0")
     )
 
 
-def recommend(items: DataFrame, before: date, count: int = 10, bestsellers: int = 64) -> DataFrame:
+def recommend(items: DataFrame, before: date, count: int = 10) -> DataFrame:
     """``count`` products new to each customer, learned from the purchases before a day.
 
     A customer gets fewer only if no other product had been bought by then.
     """
-    purchases = materialize(
-        usable_lines(items.where(F.col("quantidade") > 0), keys=["id_cliente", "produto"])
-        .where(F.col("data_pedido") < instant(before))
-        .select("id_cliente", "produto")
-        .distinct()
-    )
-    buyers = purchases.groupBy("produto").count()
-    products = materialize(number_rows(buyers, [F.desc("count"), "produto"], "product"))
-    bought = materialize(purchases.join(products, "produto").select("id_cliente", "product"))
-
-    is_bestseller = F.col("product") <= bestsellers
-    all_purchases = bought.count()
-    leaders = sorted(products.where(is_bestseller).select("product", "count").collect())
-    popularity = [sold / all_purchases for _, sold in leaders] or [0.0]
-    customers = materialize(
-        bought.groupBy("id_cliente").agg(
-            F.count("*").alias("purchases"),
-            F.collect_list(F.when(is_bestseller, F.col("product"))).alias("bestsellers"),
+    keys = ["id_cliente", "produto"]
+    lines = usable_lines(items.where(F.col("quantidade") > 0), Period.before(before), keys)
+    purchases = materialize(lines.select(keys).distinct())
+    popularity = (F.count("*") / max(purchases.count(), 1)).alias("popularity")
+    products = materialize(
+        number_rows(
+            purchases.groupBy("produto").agg(popularity),
+            [F.desc("popularity"), "produto"],
+            "product",
         )
     )
-    votes = materialize(_votes(bought, customers, popularity))
-    suggestions = _best_voted(bought, votes, len(popularity), count).unionByName(
-        _most_popular_rest(bought, customers, len(popularity), count)
+    customers = materialize(purchases.groupBy("id_cliente").agg(F.count("*").alias("n")))
+    numbered = join_stored(purchases, products, "produto", ["id_cliente"])
+    bought = materialize(
+        join_stored(numbered.select("id_cliente", "product"), customers, "id_cliente", ["product"])
     )
-    return suggestions.join(products, "product").select("id_cliente", "suggestion_rank", "produto")
+
+    partners = F.collect_list(F.struct("other", "affinity")).alias("liked")
+    liked = materialize(_affinities(bought, products).groupBy("product").agg(partners))
+    contenders = _contenders(bought, customers, liked, count)
+    scored = join_stored(contenders, products.drop("produto"), "product", ["id_cliente"])
+    by_score = [(F.col("popularity") + F.col("affinity")).desc(), "product"]
+    best = top_per_group(scored, ["id_cliente"], by_score, count, "suggestion_rank")
+    named = join_stored(best.drop("popularity"), products, "product", ["id_cliente"])
+    return named.select("id_cliente", "suggestion_rank", "produto")
