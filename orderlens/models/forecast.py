@@ -1,70 +1,109 @@
-"""Daily orders per state for the coming weeks.
+"""Daily orders per state for the coming weeks, fitted in Spark to the whole history.
 
-Most states have too few orders to show a trend or a weekly rhythm of their own. Both are therefore
-taken from the whole country, and each state gets its usual share of the national forecast.
+Most states have too few orders to show a pattern of their own. The trend, the time of year and the
+weekly rhythm are therefore taken from the whole country, and each state gets its usual share.
 """
 
 from datetime import date, timedelta
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.times import Period
 from orderlens.operators.orders import usable_lines
 from orderlens.sources.scratch import materialize
 
-_HISTORY_WEEKS = 52
-_MIN_TREND_WEEKS = 8
+_WEEKS_PER_YEAR = 52
+_REFITS = 4
 
-# A week this far above the trend was a sales event, and says nothing about ordinary weeks.
-_PEAK_FACTOR = 1.4
+# Added to the variance of the weeks' numbers, so that a short history gives a cautious slope.
+_SLOPE_DAMPING = 8.0
 
+# How much an ordinary week differs from the trend, beyond chance.
+_ORDINARY_SWING = 0.1
 
-def _weekly_trend(weeks: np.ndarray, totals: np.ndarray) -> np.poly1d:
-    if len(weeks) < _MIN_TREND_WEEKS:
-        return np.poly1d([totals.mean()])
-    return np.poly1d(np.polyfit(weeks, totals, 1))
+# The time of year counts half once the trend has expected this many orders in its earlier weeks.
+_SEASON_PRIOR_ORDERS = 1000
 
 
-def _extrapolate(history: np.ndarray, days: int) -> list[float]:
-    """Continue whole weeks of daily counts by a linear trend and fixed weekday shares."""
-    if not history.any():
-        return [0.0] * days
-    by_week = history.reshape(-1, 7)
-    totals = by_week.sum(axis=1)
-    weeks = np.arange(np.flatnonzero(totals)[0], len(totals))
-    usual = np.maximum(_weekly_trend(weeks, totals[weeks])(weeks), 1)
-    # The square root allows for chance, which is large where orders are few.
-    ordinary = weeks[totals[weeks] <= _PEAK_FACTOR * usual + 2 * np.sqrt(usual)]
-    weekdays = by_week[ordinary].sum(axis=0) + 1
-    ahead = np.arange(days)
-    levels = _weekly_trend(ordinary, totals[ordinary])(len(totals) + ahead // 7).clip(min=0)
-    return (levels * weekdays[ahead % 7] / weekdays.sum()).tolist()
+def _total(value: Column, *keys: Column) -> Column:
+    """The sum over all weeks, of which the calendar allows only so many, in a fixed order."""
+    weeks = Window.partitionBy(*keys).orderBy("week")
+    every_week = weeks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return F.sum(value).over(every_week)
 
 
-def forecast_orders(items: DataFrame, states: DataFrame, start: date, days: int = 28) -> DataFrame:
-    """Per state and day from ``start``: a forecast from earlier lines, and the actual orders."""
-    history_days = 7 * _HISTORY_WEEKS
+def _refit(weeks: DataFrame) -> DataFrame:
+    """Fit a line by weighted least squares, then give less ``weight`` to the weeks far from it."""
+    week, orders, weight, trend = map(F.col, ("week", "orders", "weight", "trend"))
+    moments = {"x": week, "y": orders, "xx": week * week, "xy": week * orders}
+    means = {name: F.try_divide(_total(weight * m), _total(weight)) for name, m in moments.items()}
+    line = F.expr(f"y + (week - x) * (xy - x * y) / (xx - x * x + {_SLOPE_DAMPING})")
+    tolerance = 2 * F.sqrt(trend + 1) + _ORDINARY_SWING * trend
+    return (
+        weeks.withColumns(means)
+        .withColumn("trend", F.greatest(line, F.lit(0.0)))
+        .withColumn("weight", F.col("recency") / (1 + ((orders - trend) / tolerance) ** 4))
+    )
+
+
+def _national_forecast(past: DataFrame, days: int, half_life_weeks: float) -> DataFrame:
+    """The ``national`` orders on each ``day`` from 0. A week without orders counts as unknown."""
+    week, orders, weight = map(F.col, ("week", "orders", "weight"))
+    on_weekday = (F.expr(f"sum(if(pmod(day, 7) = {d}, actual_orders, 0))") for d in range(7))
+    history = past.groupBy(F.floor(F.col("day") / 7).alias("week")).agg(
+        F.sum("actual_orders").alias("orders"), F.array(*on_weekday).alias("by_weekday")
+    )
+    ahead = past.sparkSession.range(-(-days // 7), numPartitions=1).toDF("week")
+    recency = F.when(week < 0, 2.0 ** (week / half_life_weeks))
+    weeks = history.unionByName(ahead, allowMissingColumns=True)
+    weeks = weeks.withColumns({"recency": recency, "weight": recency})
+    for _ in range(_REFITS):
+        weeks = _refit(weeks)
+
+    time_of_year = F.pmod(week, F.lit(_WEEKS_PER_YEAR))
+    seen, expected = (
+        F.coalesce(_total(F.col("recency") * value, time_of_year), F.lit(0)) + _SEASON_PRIOR_ORDERS
+        for value in (orders, F.col("trend"))
+    )
+    rhythm = (
+        (_total(weight * F.col("by_weekday")[d]) + 1) / (_total(weight * orders) + 7)
+        for d in range(7)
+    )
+    level = F.col("trend") * seen / expected
+    return (
+        weeks.select("week", level.alias("level"), F.array(*rhythm).alias("rhythm"))
+        .where(week >= 0)
+        .select("*", F.posexplode("rhythm").alias("weekday", "part"))
+        .selectExpr("int(7 * week + weekday) AS day", "level * part AS national")
+    )
+
+
+def forecast_orders(
+    items: DataFrame, states: DataFrame, start: date, days: int = 28, half_life_weeks: float = 52
+) -> DataFrame:
+    """Per state and day from ``start``: a forecast from all earlier lines, and the actual orders.
+
+    A week's influence halves every ``half_life_weeks``, so lines misdated by decades do no harm.
+    Sales peaks hardly move the trend, and return at their own time of year instead.
+    """
     day = F.col("day")
-    period = Period(start - timedelta(history_days), start + timedelta(days))
     daily = materialize(
-        usable_lines(items, period)
+        usable_lines(items, Period.before(start + timedelta(days)))
         .withColumn("day", F.datediff("data_pedido", F.lit(start)))
         .groupBy("uf", "day")
         .agg(F.count_distinct("id_pedido").alias("actual_orders"))
         .join(states, "uf", "left_semi")
     )
     past = daily.where(day < 0)
-    national = np.zeros(history_days)
-    for days_back, orders in past.groupBy("day").sum("actual_orders").collect():
-        national[days_back] = orders
-    share = F.sum("actual_orders") / max(float(national.sum()), 1.0)
+    share = F.col("orders") / past.agg(F.sum("actual_orders")).scalar()
+    by_state = past.groupBy("uf").agg(F.sum("actual_orders").alias("orders"))
     return (
-        states.join(past.groupBy("uf").agg(share.alias("share")), "uf", "left")
-        .select("*", F.posexplode(F.lit(_extrapolate(national, days))).alias("day", "national"))
+        states.join(by_state.select("uf", share.alias("share")), "uf", "left")
+        .withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .join(_national_forecast(past, days, half_life_weeks), "day")
         .join(daily, ["uf", "day"], "left")
-        .fillna(0, ["share", "actual_orders"])
+        .fillna(0, ["share", "national", "actual_orders"])
         .select(
             "uf",
             F.date_add(F.lit(start), day).alias("order_date"),
