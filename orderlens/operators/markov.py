@@ -1,60 +1,55 @@
-"""The chance of ending in success, from each state of an absorbing Markov chain."""
+"""The chance of ending in success, from each state of an absorbing Markov chain.
 
-import itertools
+The table of transitions is squared again and again, so that each pass doubles the number of moves
+that it accounts for. It holds one row per pair of states that lead to each other, however many
+visits lie behind them.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.sources.parquet import write_parquet
-from orderlens.sources.scratch import materialize, temporary_folder
-
-_TOLERANCE = 1e-13
-
-
-def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
-    rows = states.collect()
-    position = {row.state: index for index, row in enumerate(rows)}
-    equations = np.diag([float(row.visits) for row in rows])
-    for move in moves.collect():
-        equations[position[move.state], position[move.target]] -= move.moves
-    chances = np.linalg.solve(equations, [float(row.successes) for row in rows]).clip(0, 1)
-    solution = [(row.state, row.visits, float(chance)) for row, chance in zip(rows, chances)]
-    schema = states.select("state", "visits", F.lit(0.0).alias("chance")).schema
-    return states.sparkSession.createDataFrame(solution, schema)
-
-
-def _solve_by_iteration(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Follow the chain step by step until the share still under way is negligible."""
-    # Staying in a state changes nothing about where one goes from there.
-    stays = moves.where(F.col("state") == F.col("target")).select("state", "moves")
-    departures = F.col("visits") - F.coalesce("moves", F.lit(0))
-    origins = materialize(states.join(stays, "state", "left").withColumn("departures", departures))
-    onward = moves.where(F.col("state") != F.col("target"))
-    guess = states.withColumns({"chance": F.lit(0.0), "under_way": F.lit(1.0)})
-    with temporary_folder(states.sparkSession, "markov-steps") as folder:
-        for step in itertools.count():
-            targets = guess.select(F.col("state").alias("target"), "chance", "under_way")
-            weighted = [F.sum(F.col("moves") * F.col(c)).alias(c) for c in ("chance", "under_way")]
-            flows = onward.join(targets, "target").groupBy("state").agg(*weighted)
-            stepped = origins.join(flows, "state", "left").fillna(0.0, ["chance", "under_way"])
-            improved = stepped.select(
-                "state",
-                "visits",
-                ((F.col("successes") + F.col("chance")) / F.col("departures")).alias("chance"),
-                (F.col("under_way") / F.col("departures")).alias("under_way"),
-            )
-            guess = write_parquet(improved, f"{folder}/{step}")
-            if guess.where(F.col("under_way") > _TOLERANCE).isEmpty():
-                return materialize(guess.drop("under_way"))
-
-
-def success_chances(states: DataFrame, moves: DataFrame, direct_limit: int = 1000) -> DataFrame:
+from orderlens.sources.scratch import materialize
+
+_NEGLIGIBLE = 1e-17
+
+# Enough for more moves than a 64-bit count of visits can describe.
+_MAX_SQUARINGS = 64
+
+
+def _folded(transitions: DataFrame) -> DataFrame:
+    """Add up equal transitions and drop stays, which do not change where a state leads."""
+    leaving = transitions.where(~F.equal_null("state", "target") & (F.col("share") > 0))
+    summed = leaving.groupBy("state", "target", "success").agg(F.sum("share").alias("share"))
+    share = F.col("share") / F.sum("share").over(Window.partitionBy("state"))
+    return summed.withColumn("share", share).where(F.col("share") > _NEGLIGIBLE)
+
+
+def _squared(transitions: DataFrame) -> DataFrame:
+    onward = transitions.toDF("target", "next", "next_success", "next_share")
+    two_moves = transitions.join(onward, "target").select(
+        "state", "next", "next_success", F.col("share") * F.col("next_share")
+    )
+    return transitions.where(F.isnull("target")).union(two_moves)
+
+
+def success_chances(states: DataFrame, moves: DataFrame) -> DataFrame:
     """Each ``state`` with its ``visits`` and the ``chance`` that a visit to it ends in success.
 
     ``states`` counts the ``visits`` to each non-null ``state`` and the ``successes`` that followed
     at once. ``moves`` counts the ``moves`` from a ``state`` to a ``target``. Other visits failed.
-    Up to ``direct_limit`` states are solved as one small linear system, and more by joins.
     """
-    is_small = states.count() <= direct_limit
-    return _solve_directly(states, moves) if is_small else _solve_by_iteration(states, moves)
+    moved = moves.groupBy("state").agg(F.sum("moves").alias("moved"))
+    ends = states.join(moved, "state", "left").selectExpr(
+        "state",
+        "stack(2, true, successes, false, visits - successes - nvl(moved, 0)) AS (success, share)",
+    )
+    onward = moves.select("state", "target", F.col("moves").alias("share"))
+    transitions = onward.unionByName(ends, allowMissingColumns=True)
+    for _ in range(_MAX_SQUARINGS):
+        transitions = materialize(_folded(transitions))
+        if transitions.where(F.isnotnull("target")).isEmpty():
+            chances = transitions.where("success").select("state", F.col("share").alias("chance"))
+            known = states.select("state", "visits").join(chances, "state", "left")
+            return known.fillna(0.0, ["chance"])
+        transitions = _squared(transitions)
+    raise ValueError("the chain has states from which it never ends")
