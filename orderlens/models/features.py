@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.orders import normalize_lines
 
-# Amounts count on a log scale around a typical one. Beyond these bounds they are mostly typos.
-_SMALLEST_AMOUNT, _TYPICAL_AMOUNT, _LARGEST_AMOUNT = 10, 300, 10_000
+# Amounts count on a log scale around a typical one. This far from it they are mostly typos, so the
+# stretches beyond get slopes of their own.
+_TYPICAL_AMOUNT, _USUAL_LOG_RANGE = 300, 3.5
 _LOG_STEP = 0.25
 _NIGHT_ENDS_AT = 6
 
@@ -19,7 +20,10 @@ FEATURES = (
     "amount",
     "large_amount",
     "huge_amount",
+    "excess_amount",
+    "tiny_amount",
     "top_price",
+    "excess_price",
     "lines",
     "at_night",
     "date_only",
@@ -49,23 +53,30 @@ def hour_of_day(time: Column) -> Column:
 
 def _log_amount(amount: Column) -> Column:
     """In steps of ``_LOG_STEP``; 0 for an amount that is typical, missing or not positive."""
-    bounded = F.least(F.greatest(amount, F.lit(_SMALLEST_AMOUNT)), F.lit(_LARGEST_AMOUNT))
-    steps = F.rint((F.log(bounded) - math.log(_TYPICAL_AMOUNT)) / _LOG_STEP)
+    steps = F.rint((F.log(amount) - math.log(_TYPICAL_AMOUNT)) / _LOG_STEP)
     return F.when(amount > 0, steps * _LOG_STEP).otherwise(0.0)
 
 
+def _beyond(value: Column, knot: float = _USUAL_LOG_RANGE) -> Column:
+    return F.greatest(value - knot, F.lit(0.0))
+
+
 def with_features(orders: DataFrame, amount: Column, time: Column) -> DataFrame:
     """Add ``FEATURES`` to described orders that have a ``forma_pagamento``; any may be null."""
-    size, hour = _log_amount(amount), hour_of_day(time)
+    size, price, hour = _log_amount(amount), _log_amount(F.col("top_unit_price")), hour_of_day(time)
+    usual_size = size - _beyond(size) + _beyond(-size)
     return orders.withColumns(
         {
             "method": F.col("forma_pagamento"),
             "state": F.col("uf"),
-            "amount": size,
-            "large_amount": F.greatest(size - 1, F.lit(0.0)),
-            "huge_amount": F.greatest(size - 2, F.lit(0.0)),
-            "top_price": _log_amount(F.col("top_unit_price")),
-            "lines": F.log(F.least(F.coalesce("line_count", F.lit(1)), F.lit(20))),
+            "amount": usual_size,
+            "large_amount": _beyond(usual_size, 1),
+            "huge_amount": _beyond(usual_size, 2),
+            "excess_amount": _beyond(size),
+            "tiny_amount": _beyond(-size),
+            "top_price": price - _beyond(price),
+            "excess_price": _beyond(price),
+            "lines": F.log(F.coalesce("line_count", F.lit(1))),
             "at_night": (hour < _NIGHT_ENDS_AT).cast("double"),
             "date_only": hour.isNull().cast("double"),
         }

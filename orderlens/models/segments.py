@@ -42,8 +42,8 @@ def _cluster(points: DataFrame, count: int) -> KMeansModel:
             k=count, weightCol="count", seed=attempt, initSteps=2 + attempt, maxIter=50, tol=0.005
         ).fit(points)
         if sum(size > 0 for size in model.summary.clusterSizes) == count:
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left one of {count} segments empty in {_ATTEMPTS} attempts")
 
 
 def segment_customers(
