@@ -11,7 +11,7 @@ from orderlens.operators.repeats import repeat_rows
 from orderlens.plans.report.declined import match_payments
 from orderlens.schemas import ORDER_TOTAL
 from orderlens.session import side_by_side
-from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable, KeyedTable
+from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable, KeyedTable, Layout
 from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import temporary_folder
 
@@ -34,40 +34,61 @@ def _add_up(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*_KEYS).agg(*sums)
 
 
-def _facts_of(items: DataFrame, payments: DataFrame, period: Period) -> DataFrame:
-    subtotal = F.col("valor_item").cast(ORDER_TOTAL).alias("subtotal")
-    lines = usable_lines(items, period).select(*TOTAL_KEYS, subtotal)
-    declines = payment_methods(filter_outcome(payments)).withColumn("copies", F.lit(1))
-    return _add_up(lines.unionByName(declines, allowMissingColumns=True))
-
-
 class IncrementalReport:
     """A stored report that equals a full run over all the batches merged so far.
 
     Lines and payments are kept as small pre-aggregated facts, matched or not, since the other half
     may come in any later batch. A merge recomputes and writes only the orders that its batch names.
+
+    Facts lie in ``buckets`` of the order id, so a merge shuffles its batch but never the history.
+    Within a file, declines are sorted apart from totals, and each scan skips the other kind.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: Period = REPORTING_YEAR) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        period: Period = REPORTING_YEAR,
+        buckets: int | None = None,
+    ) -> None:
         self._period = period
-        self._facts = BatchTable(spark, f"{folder}/facts", _FACT_SCHEMA, _add_up, SNAPSHOT_INTERVAL)
+        layout = Layout(["data_pedido"], "id_pedido", buckets)
+        self._facts = BatchTable(
+            spark, f"{folder}/facts", _FACT_SCHEMA, _add_up, SNAPSHOT_INTERVAL, layout
+        )
         self._report = KeyedTable(spark, f"{folder}/report", _REPORT_SCHEMA, _KEYS)
 
     def next_batch(self) -> int:
         """The first batch that is not merged yet, which is where a stopped run resumes."""
         return self._report.last_batch() + 1
 
+    def facts_of(self, items: DataFrame, payments: DataFrame) -> DataFrame:
+        """What the report needs of each line and payment, which may be streams, in one frame."""
+        subtotal = F.col("valor_item").cast(ORDER_TOTAL).alias("subtotal")
+        lines = usable_lines(items, self._period).select(*TOTAL_KEYS, subtotal)
+        declines = payment_methods(filter_outcome(payments)).withColumn("copies", F.lit(1))
+        return lines.unionByName(declines, allowMissingColumns=True)
+
     def merge(self, batch: int, items: DataFrame, payments: DataFrame) -> None:
         """Merge a numbered batch of new lines and payments. A batch given twice counts once."""
+        self.merge_facts(batch, self.facts_of(items, payments))
+
+    def merge_facts(self, batch: int, facts: DataFrame) -> None:
+        """Like ``merge``, for the result of ``facts_of``, which is read once."""
         if self._report.has_batch(batch):
             return
-        self._facts.append(batch, _facts_of(items, payments, self._period))
-        facts = self._facts.read(matching=self._facts.read_batch(batch).select("id_pedido"))
-        is_decline = F.col("data_pedido").isNull()
+        self._facts.append(batch, _add_up(facts))
+        history, is_decline = self._facts.scan(), F.col("data_pedido").isNull()
+
+        def of_orders(kind: Column, orders: DataFrame) -> DataFrame:
+            named = orders.select("id_pedido")
+            return _add_up(history.where(kind).join(named, "id_pedido", "left_semi"))
+
+        declines = of_orders(is_decline, self._facts.read_batch(batch))
         total = F.col("subtotal").cast(ORDER_TOTAL).alias("valor_total_pedido")
-        totals = facts.where(~is_decline).select(*TOTAL_KEYS, total)
-        declines = facts.where(is_decline).select("id_pedido", "forma_pagamento", "copies")
-        self._report.upsert(batch, match_payments(totals, declines))
+        totals = of_orders(~is_decline, declines).select(*TOTAL_KEYS, total)
+        methods = declines.select("id_pedido", "forma_pagamento", "copies")
+        self._report.upsert(batch, match_payments(totals, methods))
 
     def folded(self) -> DataFrame:
         """The report with identical rows folded into one and counted in ``copies``."""

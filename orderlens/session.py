@@ -1,7 +1,8 @@
 """The Spark session: the settings that the jobs depend on, and running jobs side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +38,19 @@ def not_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, st
     return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
+@contextmanager
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session's owner has not chosen."""
+    missing = not_chosen(spark, settings)
+    for name, value in missing.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in missing:
+            spark.conf.unset(name)
+
+
 def configure(spark: SparkSession) -> SparkSession:
     """Give a session the ``REQUIRED_SETTINGS``, and the ``DEFAULT_SETTINGS`` that it lacks."""
     for name, value in (not_chosen(spark, DEFAULT_SETTINGS) | REQUIRED_SETTINGS).items():

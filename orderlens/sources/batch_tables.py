@@ -1,29 +1,48 @@
 """Parquet tables that are kept current batch by batch.
 
 Each batch goes into a folder of its own, which counts only once Spark has marked it finished. A
-job can therefore stop at any point and run again, a batch costs its own size rather than the
-table's, and no file that a reader may have open is ever replaced or removed. A table may have any
-number of readers, but only one writer at a time.
+job can therefore stop at any point and run again, a batch writes only its own rows unless a
+snapshot is due, and no file that a reader may have open is ever replaced or removed. A table may
+have any number of readers, but only one writer at a time.
 """
 
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderlens.operators.joins import lookup
+from orderlens.session import defaults
+from orderlens.sources.buckets import BucketedFolders
 from orderlens.sources.filesystem import finished_subfolders
 
 log = logging.getLogger(__name__)
 
 _MARK_FINISHED = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+# Spark's default for times, INT96, has no statistics by which a scan could skip rows.
+_COMPARABLE_TIMES = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 SNAPSHOT_INTERVAL = 32
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a table's files are arranged, so that a batch can find its part of the history.
+
+    Rows are sorted by ``order``, which lets scans skip by bounds on those columns. With a
+    ``bucket_key``, joins and merges on that key never shuffle the stored rows.
+    """
+
+    order: Sequence[str] = ()
+    bucket_key: str | None = None
+    buckets: int | None = None
+
+
 class BatchTable:
     """A table that grows by numbered batches, each stored exactly once.
 
@@ -39,12 +58,17 @@ class BatchTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         snapshot_every: int | None = None,
+        layout: Layout = Layout(),
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._columns = schema
         self._merge = merge
         self._snapshot_every = snapshot_every
+        self._order = layout.order
+        self._buckets = None
+        if layout.bucket_key:
+            self._buckets = BucketedFolders(spark, folder, layout.bucket_key, layout.buckets)
 
     def last_batch(self) -> int:
         """The number of the newest stored batch, -1 for a new table."""
@@ -73,17 +97,22 @@ class BatchTable:
         if not all(map(_is_snapshot, live)):
             self._write(self._merge(self._scan(live)), f"snapshot-{max(map(_number, live))}")
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """The table as it is now, or only the rows that equal a row of ``matching`` in its columns.
 
-        Later batches do not change the returned DataFrame.
+        ``where`` goes into the scan, before the merge. If it admits a row, it must also admit those
+        that supersede it. Later batches do not change the returned DataFrame.
         """
         live = self._live_folders()
-        rows = self._scan(live)
+        rows = self._scan(live) if where is None else self._scan(live).where(where)
         if matching is not None:
             rows = lookup(rows, matching.distinct(), matching.columns, "left_semi")
         return rows if all(map(_is_snapshot, live)) else self._merge(rows)
 
+    def scan(self) -> DataFrame:
+        """All stored rows that a reader needs, not yet merged."""
+        return self._scan(self._live_folders())
+
     def read_batch(self, batch: int) -> DataFrame:
         """The rows that one stored batch brought."""
         return self._scan([f"batch-{batch}"])
@@ -106,14 +135,21 @@ class BatchTable:
         return [name for name in finished if name == f"snapshot-{base}" or _number(name) > base]
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
+        if self._buckets and names:
+            return self._buckets.read(names, self._columns)
         paths = [f"{self._folder}/{name}" for name in names]
         rows = self._spark.read.schema(self._schema).parquet(*paths)
         # Told that there are no rows, the optimizer drops whatever they would be joined with.
         return rows if names else rows.where(F.lit(False))
 
     def _write(self, rows: DataFrame, name: str) -> None:
-        writer = rows.to(self._schema).write.options(**_MARK_FINISHED)
-        writer.parquet(f"{self._folder}/{name}", "overwrite")
+        rows = rows.to(self._schema)
+        with defaults(rows.sparkSession, _COMPARABLE_TIMES if self._order else {}):
+            if self._buckets:
+                self._buckets.write(rows, name, self._order, _MARK_FINISHED)
+            else:
+                rows = rows.sortWithinPartitions(*self._order) if self._order else rows
+                rows.write.options(**_MARK_FINISHED).parquet(f"{self._folder}/{name}", "overwrite")
         log.info("stored %s of %s", name, self._folder)
 
 
@@ -130,25 +166,27 @@ class KeyedTable(BatchTable):
         schema: str,
         keys: Sequence[str],
         snapshot_every: int = SNAPSHOT_INTERVAL,
+        layout: Layout = Layout(),
     ) -> None:
         versioned = f"{schema}, _batch long, _deleted boolean"
-        super().__init__(spark, folder, versioned, self._newest, snapshot_every)
+        super().__init__(spark, folder, versioned, self._newest, snapshot_every, layout)
         self._keys = list(keys)
 
     def upsert(self, batch: int, rows: DataFrame, deletes: DataFrame | None = None) -> None:
         """Insert or replace ``rows`` and remove the keys in ``deletes``.
 
-        Each holds a key at most once. A key that is in both gets its new row.
+        Each holds a key at most once. A key that is in both gets its new row. Other columns of
+        ``deletes`` are stored with the removal, so that ``read(where=...)`` can find it by them.
         """
         changes = rows.withColumn("_deleted", F.lit(False))
         if deletes is not None:
-            removals = deletes.select(*self._keys, F.lit(True).alias("_deleted"))
+            removals = deletes.withColumn("_deleted", F.lit(True))
             changes = changes.unionByName(removals, allowMissingColumns=True)
         self.append(batch, changes.withColumn("_batch", F.lit(batch)))
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current row of every key, or of the keys selected by ``matching``."""
-        return super().read(matching).drop("_batch", "_deleted")
+    def read(self, matching: DataFrame | None = None, where: Column | None = None) -> DataFrame:
+        """The current row of every key, or of the keys selected by ``matching`` and ``where``."""
+        return super().read(matching, where).drop("_batch", "_deleted")
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         # A key has at most two rows per live folder, so no partition of this window is large.

@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.functions.money import line_amount
+from orderlens.functions.times import parse_timestamp
+from orderlens.operators.periods import touches_days_of
 from orderlens.schemas import ITEM_SCHEMA
-from orderlens.sources.batch_tables import BatchTable
+from orderlens.sources.batch_tables import BatchTable, Layout
 from orderlens.sources.deliveries import parse_item_deliveries, parse_payment_deliveries
 from orderlens.sources.feeds import MALFORMED_TEXT, STANDARD_CSV, CsvFormat, malformed, well_formed
 from orderlens.streaming.job import StreamingJob, cached
@@ -21,32 +23,22 @@ _FLAT_PAYMENT_SCHEMA = """
 """
 
 
-def _first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the micro-batch that first brings it.
-
-    A stream's ``dropDuplicates`` would send every copy of a row to one task, while an aggregation
-    folds them where they are read. The current time is that of the batch, also when it is rerun.
-    """
-    return (
-        rows.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-
-
 class _IngestStream(StreamingJob):
     """Appends well-formed records to ``table`` and the others to ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: str, layout: Layout = Layout()
+    ) -> None:
         super().__init__(spark, folder)
-        self.table = BatchTable(spark, f"{folder}/table", schema)
+        self.table = BatchTable(spark, f"{folder}/table", schema, layout=layout)
         self.quarantine = BatchTable(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
 
+    def _rows_to_add(self, records: DataFrame) -> DataFrame:
+        return records
+
     def _store(self, batch: int, changes: DataFrame) -> None:
         with cached(changes) as records:
-            self.table.append(batch, well_formed(records))
+            self.table.append(batch, self._rows_to_add(well_formed(records)))
             self.quarantine.append(batch, malformed(records))
 
     def _is_stored(self, batch: int) -> bool:
@@ -73,25 +65,39 @@ class ItemIngestStream(_IngestStream):
         return arrivals
 
     def _store(self, batch: int, changes: DataFrame) -> None:
+        if MALFORMED_TEXT in changes.columns:
+            super()._store(batch, changes)
+            return
         # Finding a file's header takes all of its lines, so deliveries are parsed batch by batch.
-        is_parsed = MALFORMED_TEXT in changes.columns
-        records = changes if is_parsed else parse_item_deliveries(changes, self._layout)
-        super()._store(batch, records)
+        with cached(changes) as lines:
+            super()._store(batch, parse_item_deliveries(lines, self._layout))
 
 
 class PaymentIngestStream(_IngestStream):
-    """Loads each distinct payment record once, however late and in whatever file a copy comes."""
+    """Loads each distinct payment record once, however late and in whatever file a copy comes.
+
+    A batch is folded and then compared with the stored records of its own days. They lie in
+    ``buckets`` of a 256-bit digest, which is all that is read of them, and are never shuffled.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder, _FLAT_PAYMENT_SCHEMA)
+    def __init__(self, spark: SparkSession, folder: str, buckets: int | None = None) -> None:
+        schema = f"{_FLAT_PAYMENT_SCHEMA}, _time timestamp, _digest binary"
+        super().__init__(spark, folder, schema, Layout(["_time"], "_digest", buckets))
 
     def result(self) -> DataFrame:
         """The distinct payment records."""
-        return self.table.read()
+        return self.table.read().drop("_time", "_digest")
 
     def _changes(self, arrivals: DataFrame) -> DataFrame:
         is_parsed = MALFORMED_TEXT in arrivals.columns
-        records = arrivals if is_parsed else parse_payment_deliveries(arrivals)
-        flat = well_formed(records).select("*", "avaliacao_fraude.*")
-        unseen = _first_sightings(flat.drop("arquivo", "avaliacao_fraude"))
-        return unseen.unionByName(malformed(records), allowMissingColumns=True)
+        return arrivals if is_parsed else parse_payment_deliveries(arrivals)
+
+    def _rows_to_add(self, records: DataFrame) -> DataFrame:
+        flat = records.select("*", "avaliacao_fraude.*").drop("arquivo", "avaliacao_fraude")
+        # Records without a valid time are filed under the start of 1970.
+        epoch = F.timestamp_seconds(F.lit(0))
+        time = F.coalesce(parse_timestamp(F.col("data_processamento")), epoch)
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*flat.columns)), 256))
+        stored = self.table.read(where=touches_days_of(flat.select(time, time), "_time", "_time"))
+        arrived = flat.distinct().withColumns({"_time": time, "_digest": digest})
+        return arrived.join(stored, "_digest", "left_anti")

@@ -1,14 +1,15 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orderlens.session import configure, is_local, not_chosen
-from orderlens.sources.batch_tables import KeyedTable
+from orderlens.session import configure, defaults, is_local
+from orderlens.sources.batch_tables import KeyedTable, Layout
+from orderlens.sources.scratch import temporary_folder
 
 # With no watermark, state grows with the data, so it belongs on disk rather than on the heap.
 _STATE_DEFAULTS = {
@@ -28,19 +29,6 @@ def _stream_defaults(spark: SparkSession) -> dict[str, str]:
     return {**_STATE_DEFAULTS, "spark.sql.shuffle.partitions": str(cores)}
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session's owner has not chosen."""
-    missing = not_chosen(spark, settings)
-    for name, value in missing.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in missing:
-            spark.conf.unset(name)
-
-
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Compute a micro-batch once, however often the block uses it."""
@@ -65,7 +53,7 @@ class StreamingJob(ABC):
         """Process what has arrived and stop, or keep running with an interval like '1 minute'."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self._changes(*streams).writeStream.outputMode("update").trigger(**trigger)
-        with _defaults(self._spark, _stream_defaults(self._spark)):
+        with defaults(self._spark, _stream_defaults(self._spark)):
             return writer.foreachBatch(self._handle).start(checkpointLocation=self._checkpoint)
 
     def _handle(self, changes: DataFrame, batch: int) -> None:
@@ -75,6 +63,16 @@ class StreamingJob(ABC):
         else:
             self._store(batch, changes)
 
+    @contextmanager
+    def _staged(self, changes: DataFrame) -> Iterator[DataFrame]:
+        """A micro-batch, written down and opened in the job's own session.
+
+        The session of a stateful stream has adaptive execution turned off.
+        """
+        with temporary_folder(self._spark, "micro-batch") as folder:
+            changes.write.parquet(folder)
+            yield self._spark.read.schema(changes.schema).parquet(folder)
+
     @abstractmethod
     def result(self) -> DataFrame:
         """What the job has stored so far."""
@@ -95,9 +93,16 @@ class StreamingJob(ABC):
 class UpsertJob(StreamingJob):
     """A job whose output is one table with a row per key, in which each batch updates some rows."""
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        keys: Sequence[str],
+        layout: Layout = Layout(),
+    ) -> None:
         super().__init__(spark, folder)
-        self._table = KeyedTable(spark, f"{folder}/table", schema, keys)
+        self._table = KeyedTable(spark, f"{folder}/table", schema, keys, layout=layout)
 
     def result(self) -> DataFrame:
         """The current row of every key."""

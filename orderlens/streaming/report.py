@@ -1,10 +1,8 @@
 """The report, kept current from two streams."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderlens.functions.times import REPORTING_YEAR, Period
-from orderlens.operators.cleaning import stack
 from orderlens.plans.report.job import open_feeds, publish_report
 from orderlens.plans.report.settings import ReportSettings
 from orderlens.plans.stored.incremental import IncrementalReport
@@ -28,15 +26,10 @@ class ReportStream(StreamingJob):
         return self._report.rows()
 
     def _changes(self, items: DataFrame, payments: DataFrame) -> DataFrame:
-        return stack(
-            "feed",
-            items=items.drop("produto", "id_cliente"),
-            payments=payments.drop("valor_pagamento", "data_processamento"),
-        )
+        return self._report.facts_of(items, payments)
 
     def _store(self, batch: int, changes: DataFrame) -> None:
-        is_item = F.col("feed") == "items"
-        self._report.merge(batch, changes.where(is_item), changes.where(~is_item))
+        self._report.merge_facts(batch, changes)
 
     def _is_stored(self, batch: int) -> bool:
         return batch < self._report.next_batch()

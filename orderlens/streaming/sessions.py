@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.times import MINUTE, seconds_between, time_slot
 from orderlens.operators.orders import CUSTOMER_ORDER_KEYS, usable_lines
-from orderlens.sources.scratch import staged
+from orderlens.operators.periods import touches_days_of
+from orderlens.sources.batch_tables import Layout
 from orderlens.streaming.job import UpsertJob, cached
 
 _SESSION_SCHEMA = """
@@ -18,12 +19,13 @@ class SessionStream(UpsertJob):
     """Groups each customer's lines into sessions that end after ``gap_seconds`` of silence.
 
     Spark's session windows either drop late lines or write out all sessions with every batch.
-    Here a batch is merged with the stored sessions of its customers instead, and only the sessions
-    that it starts, extends or joins are written.
+    Here a batch is merged with the stored sessions of its customers instead. Only those within the
+    gap of its days are read, and only those that it starts, extends or joins are written.
     """
 
     def __init__(self, spark: SparkSession, folder: str, gap_seconds: int = 30 * MINUTE) -> None:
-        super().__init__(spark, folder, _SESSION_SCHEMA, ["id_cliente", "session_start"])
+        keys = ["id_cliente", "session_start"]
+        super().__init__(spark, folder, _SESSION_SCHEMA, keys, Layout(order=["session_start"]))
         self._gap = gap_seconds
 
     def _changes(self, items: DataFrame) -> DataFrame:
@@ -31,8 +33,12 @@ class SessionStream(UpsertJob):
         return lines.select("id_cliente", "data_pedido", "valor_item")
 
     def _store(self, batch: int, changes: DataFrame) -> None:
-        with staged(self._pieces(changes)) as arrived:
-            stored = self._table.read(matching=arrived.select("id_cliente"))
+        with self._staged(self._pieces(changes)) as arrived:
+            gap = F.make_dt_interval(secs=F.lit(self._gap))
+            reach = arrived.select(F.col("session_start") - gap, F.col("session_end") + gap)
+            # Sessions only grow, so whatever supersedes one within reach is within reach too.
+            within_reach = touches_days_of(reach, "session_start", "session_end")
+            stored = self._table.read(arrived.select("id_cliente"), within_reach)
             pieces = arrived.unionByName(stored.withColumn("is_new", F.lit(False)))
             with cached(self._changed_sessions(pieces)) as changed:
                 sessions = changed.groupBy("id_cliente", "session").agg(

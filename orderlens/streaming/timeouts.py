@@ -7,29 +7,43 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE
 from orderlens.functions.times import instant
+from orderlens.operators.joins import join_stored
 from orderlens.operators.orders import usable_lines
 from orderlens.operators.payments import usable_payments
-from orderlens.sources.batch_tables import KeyedTable
-from orderlens.sources.scratch import staged
+from orderlens.operators.periods import touches_days_of
+from orderlens.sources.batch_tables import SNAPSHOT_INTERVAL, BatchTable, Layout
 from orderlens.streaming.job import UpsertJob
 
 _ALERT_SCHEMA = "id_pedido string, order_time timestamp, decline_count long"
 _DECLINE_SCHEMA = "id_pedido string, declined_at timestamp, records long"
 
 
+def _latest_counts(declines: DataFrame) -> DataFrame:
+    """A decline's count of records only grows, so its latest is its greatest."""
+    return declines.groupBy("id_pedido", "declined_at").agg(F.max("records").alias("records"))
+
+
 class PaymentTimeoutStream(UpsertJob):
     """Keeps the orders that have no approved payment within ``hours`` of their first line.
 
     Spark's state holds each order's earliest line and approval. An order is stored for as long as
     those two do not meet the deadline, so a late payment withdraws its alert, and a late earlier
     line, which moves the deadline forward, can raise one.
+
+    The state also counts an order's declines. Stored declines are read only for orders that were
+    declined both before and after their deadline, and only for the days up to it.
     """
 
     def __init__(self, spark: SparkSession, folder: str, hours: int = 72) -> None:
         super().__init__(spark, folder, _ALERT_SCHEMA, ["id_pedido"])
         self._deadline = F.timestamp_add("HOUR", F.lit(hours), "order_time")
-        self._declines = KeyedTable(
-            spark, f"{folder}/declines", _DECLINE_SCHEMA, ["id_pedido", "declined_at"]
+        self._declines = BatchTable(
+            spark,
+            f"{folder}/declines",
+            _DECLINE_SCHEMA,
+            _latest_counts,
+            SNAPSHOT_INTERVAL,
+            Layout(order=["declined_at"]),
         )
 
     def alerts(self, now: datetime) -> DataFrame:
@@ -40,13 +54,13 @@ class PaymentTimeoutStream(UpsertJob):
         """One row per order, with a null ``declined_at``, and one per time it was declined."""
         lines = usable_lines(items).select("id_pedido", F.col("data_pedido").alias("order_time"))
         time, no_time = F.col("processed_at"), F.lit(None).cast("timestamp")
-        # A decline also touches its order's own row, so that the order comes up for a recount.
         rows_touched = F.when(F.col("status"), F.array(no_time)).when(
             LEGITIMATE_DECLINE.matches(), F.array(no_time, time)
         )
         decisions = usable_payments(payments).select(
             "id_pedido",
             F.when(F.col("status"), time).alias("approved_at"),
+            F.when(~F.col("status"), time).alias("decline"),
             F.explode(rows_touched).alias("declined_at"),
         )
         return (
@@ -55,23 +69,31 @@ class PaymentTimeoutStream(UpsertJob):
             .agg(
                 F.min("order_time").alias("order_time"),
                 F.min("approved_at").alias("approved_at"),
-                F.count("*").alias("records"),
+                F.min("decline").alias("first_decline"),
+                F.max("decline").alias("last_decline"),
+                F.count("decline").alias("records"),
             )
         )
 
     def _store(self, batch: int, changes: DataFrame) -> None:
-        with staged(changes) as touched:
-            self._declines.upsert(batch, touched.where(F.col("declined_at").isNotNull()))
+        with self._staged(changes) as touched:
+            self._declines.append(batch, touched.where(F.col("declined_at").isNotNull()))
             orders = touched.where(F.col("order_time").isNotNull())
             paid_in_time = (F.col("approved_at") <= self._deadline).eqNullSafe(True)
-            unpaid = orders.where(~paid_in_time).select("id_pedido", "order_time")
-            self._table.upsert(batch, self._count_declines(unpaid), orders.where(paid_in_time))
+            alerts = self._count_declines(orders.where(~paid_in_time))
+            self._table.upsert(batch, alerts, orders.where(paid_in_time).select("id_pedido"))
 
     def _count_declines(self, unpaid: DataFrame) -> DataFrame:
-        declines = self._declines.read(matching=unpaid.select("id_pedido"))
-        in_time = unpaid.join(declines, "id_pedido").where(F.col("declined_at") <= self._deadline)
-        return (
-            unpaid.unionByName(in_time, allowMissingColumns=True)
-            .groupBy("id_pedido", "order_time")
-            .agg(F.coalesce(F.sum("records"), F.lit(0)).alias("decline_count"))
+        all_in_time = F.col("last_decline") <= self._deadline
+        some_in_time = unpaid.where((F.col("first_decline") <= self._deadline) & ~all_in_time)
+        spans = some_in_time.select("first_decline", self._deadline)
+        declines = self._declines.scan().where(touches_days_of(spans, "declined_at", "declined_at"))
+        deadlines = some_in_time.select("id_pedido", self._deadline.alias("deadline"))
+        matched = join_stored(declines, deadlines, "id_pedido", ["declined_at"])
+        recounted = (
+            _latest_counts(matched.where("declined_at <= deadline"))
+            .groupBy("id_pedido")
+            .agg(F.sum("records").alias("in_time"))
         )
+        count = F.coalesce(F.when(all_in_time, F.col("records")), "in_time", F.lit(0))
+        return unpaid.join(recounted, "id_pedido", "left").withColumn("decline_count", count)
