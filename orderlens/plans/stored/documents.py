@@ -23,27 +23,34 @@ def _elements(items: DataFrame, payments: DataFrame) -> DataFrame:
     return require_keys(lines.unionByName(records, allowMissingColumns=True), "id_pedido")
 
 
-def _sorted_lists(*more_fields: str) -> list[Column]:
-    """Gather a group's elements into the ascending lists ``order_lines`` and ``payments``."""
+def _sorted_lists() -> list[Column]:
+    """Gather counted elements into the ascending lists ``order_lines`` and ``payments``."""
     is_line = F.col("is_line")
-    line = F.when(is_line, F.struct(*_LINE_FIELDS, *more_fields))
-    payment = F.when(~is_line, F.struct(*_PAYMENT_FIELDS, *more_fields))
+    line = F.when(is_line, F.struct(*_LINE_FIELDS, "copies"))
+    payment = F.when(~is_line, F.struct(*_PAYMENT_FIELDS, "copies"))
     return [
         F.sort_array(F.collect_list(line)).alias("order_lines"),
         F.sort_array(F.collect_list(payment)).alias("payments"),
     ]
 
 
+def _repeated(element: Column) -> Column:
+    return F.array_repeat(element.dropFields("copies"), element["copies"].cast("int"))
+
+
 def build_documents(items: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per order with its value, all its lines and all its payment records.
 
-    A document is a single row, so it must fit in one task. Use ``build_pages`` where it may not.
+    Equal elements are shuffled and sorted as one, and repeated only in the finished row. That row
+    must still fit in one task. Use ``build_pages`` where it may not.
     """
+    lists = {name: F.flatten(F.transform(name, _repeated)) for name in ("order_lines", "payments")}
     return (
-        _elements(items, payments)
+        count_copies(_elements(items, payments))
         .groupBy("id_pedido")
-        .agg(F.sum(line_amount()).alias("order_value"), *_sorted_lists())
+        .agg(F.sum(line_amount() * F.col("copies")).alias("order_value"), *_sorted_lists())
         .where(F.size("order_lines") > 0)
+        .withColumns(lists)
     )
 
 
@@ -68,7 +75,7 @@ def build_pages(items: DataFrame, payments: DataFrame, page_size: int = 100) ->
     return (
         lookup(counted, orders, ["id_pedido"])
         .groupBy("id_pedido", page, "page_count", "order_value")
-        .agg(*_sorted_lists("copies"))
+        .agg(*_sorted_lists())
     )
 
 
