@@ -11,7 +11,7 @@ from orderlens.plans.report.settings import ReportSettings
 from orderlens.session import configure
 from orderlens.sources.feeds import OnMalformed, read_items_csv, read_payments_json
 from orderlens.sources.filesystem import require_apart
-from orderlens.sources.parquet import write_parquet
+from orderlens.sources.parquet import publish_parquet
 from orderlens.sources.scratch import staged
 
 log = logging.getLogger(__name__)
@@ -34,14 +34,14 @@ def open_feeds(
 
 
 def _write_sorted(report: DataFrame, path: str, *folder_keys: str) -> DataFrame:
-    return write_parquet(sort_evenly(report, [*folder_keys, *REPORT_ORDER]), path, folder_keys)
+    return publish_parquet(sort_evenly(report, [*folder_keys, *REPORT_ORDER]), path, folder_keys)
 
 
 def publish_report(report: DataFrame, path: str, *folder_keys: str) -> DataFrame:
     """Replace a folder with the sorted report, in subfolders by ``folder_keys``, and read it back.
 
-    The rows are computed into scratch space first. Bad input therefore fails before the earlier
-    report is touched, and the sort samples a small table instead of running the join twice.
+    The earlier report stays until the new one is complete. The rows are computed into scratch space
+    first, so that the sort samples a small table instead of running the join twice.
     """
     with staged(report) as rows:
         return _write_sorted(rows, path, *folder_keys)
@@ -60,8 +60,8 @@ def run_report_job(
 ) -> DataFrame:
     """Read both feeds once, publish the report, preview it, and return it as written.
 
-    A missing path or a malformed record raises and leaves the earlier report as it was. After any
-    failure, running the job again is all the repair that is needed.
+    A missing path, a malformed record or a failed write raises and leaves the earlier report as it
+    was. After any failure, running the job again is all the repair that is needed.
     """
     items, payments = open_feeds(spark, settings)
     with staged(report_rows(items, payments, settings.period)) as report:

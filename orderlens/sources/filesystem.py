@@ -13,6 +13,13 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(settings), location
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder to a path that does not exist yet."""
+    system, location = locate(spark, source)
+    if not system.rename(location, locate(spark, target)[1]):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders that Spark has finished writing."""
     system, pattern = locate(spark, f"{folder}/*/_SUCCESS")

@@ -1,9 +1,17 @@
 """Snappy Parquet output."""
 
+import time
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from orderlens.sources.filesystem import locate, move
+
+
+def _read_back(rows: DataFrame, path: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
 
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace a whole folder with the rows, and return them as read back from it.
@@ -13,4 +21,29 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
     rows.write.option("partitionOverwriteMode", "static").parquet(
         path, mode="overwrite", partitionBy=list(partition_by), compression="snappy"
     )
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _read_back(rows, path)
+
+
+def publish_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like ``write_parquet``, but the earlier contents stay in place until the new are complete.
+
+    The rows are written into ``_<name>-versions`` beside the folder, and the two are then swapped
+    by renaming. Replaced contents are kept there, for a retention policy to expire.
+    """
+    spark = rows.sparkSession
+    system, target = locate(spark, path)
+    target = system.makeQualified(target)
+    versions = f"{target.getParent().toString().rstrip('/')}/_{target.getName()}-versions"
+    stamp = f"{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+    draft, replaced = f"{versions}/draft-{stamp}", f"{versions}/replaced-{stamp}"
+    try:
+        rows.write.parquet(draft, partitionBy=list(partition_by), compression="snappy")
+        if system.exists(target):
+            move(spark, path, replaced)
+        move(spark, draft, path)
+    except BaseException:
+        if system.exists(locate(spark, replaced)[1]) and not system.exists(target):
+            move(spark, replaced, path)
+        system.delete(locate(spark, draft)[1], True)
+        raise
+    return _read_back(rows, path)
