@@ -1,5 +1,7 @@
 """Checking the report: what it leaves out, how it changed, and a sample of what it holds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from orderlens.functions.outcomes import LEGITIMATE_DECLINE, any_true
 from orderlens.functions.times import REPORTING_YEAR, Period, parse_loose_timestamp, parse_timestamp
 from orderlens.operators.cleaning import computed_once, stack
 from orderlens.operators.joins import lookup
-from orderlens.operators.orders import TOTAL_KEYS, normalize_lines
+from orderlens.operators.orders import TOTAL_KEYS, normalize_lines, order_totals
+from orderlens.operators.payments import filter_outcome, normalize_payments
 from orderlens.operators.ranking import top_per_group
-from orderlens.plans.report.declined import folded_report, report_rows
+from orderlens.plans.report.declined import folded_report, match_payments, report_rows
 from orderlens.schemas import REPORT_COLUMNS
 from orderlens.sources.scratch import materialize
 
@@ -64,6 +67,16 @@ def missed_by_time_format(
     return report_rows(rescued.drop("data_criacao"), payments, period)
 
 
+def _differences(versions: DataFrame) -> DataFrame:
+    change = (
+        F.when(F.col("old_copies") == 0, "added")
+        .when(F.col("new_copies") == 0, "removed")
+        .when(~F.equal_null("old_total", "new_total"), "repriced")
+        .when(F.col("old_copies") != F.col("new_copies"), "recounted")
+    )
+    return versions.withColumn("change", change).where(F.col("change").isNotNull())
+
+
 def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
     """The rows in which two versions of the report differ, for those who loaded the old one.
 
@@ -76,18 +89,29 @@ def compare_reports(old: DataFrame, new: DataFrame) -> DataFrame:
         is_version = F.col("version") == version
         measures.append(F.count_if(is_version).alias(f"{version}_copies"))
         measures.append(F.max(F.when(is_version, total)).alias(f"{version}_total"))
-    change = (
-        F.when(F.col("old_copies") == 0, "added")
-        .when(F.col("new_copies") == 0, "removed")
-        .when(~F.equal_null("old_total", "new_total"), "repriced")
-        .when(F.col("old_copies") != F.col("new_copies"), "recounted")
+    both = stack("version", old=old, new=new)
+    return _differences(both.groupBy(*TOTAL_KEYS, "forma_pagamento").agg(*measures))
+
+
+def changes_since(
+    items: DataFrame, payments: DataFrame, day: date, period: Period = REPORTING_YEAR
+) -> DataFrame:
+    """``compare_reports`` for the payments known before a day and for all, reading each once."""
+    declines = normalize_payments(filter_outcome(payments))
+    counts = declines.groupBy("id_pedido", "forma_pagamento").agg(
+        F.count_if(Period.before(day).contains(F.col("processed_at"))).alias("old_copies"),
+        F.count("*").alias("new_copies"),
     )
-    return (
-        stack("version", old=old, new=new)
-        .groupBy(*TOTAL_KEYS, "forma_pagamento")
-        .agg(*measures)
-        .withColumn("change", change)
-        .where(F.col("change").isNotNull())
+    total = F.col("valor_total_pedido")
+    return _differences(
+        match_payments(order_totals(items, period), counts.where("old_copies < new_copies")).select(
+            *TOTAL_KEYS,
+            "forma_pagamento",
+            "old_copies",
+            F.when(F.col("old_copies") > 0, total).alias("old_total"),
+            "new_copies",
+            total.alias("new_total"),
+        )
     )
 
 

@@ -8,6 +8,7 @@ either feed is a few rows in the join. Only afterwards are the counts expanded,
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from orderlens.functions.outcomes import LEGITIMATE_DECLINE, Outcome
 from orderlens.functions.times import REPORTING_YEAR, Period
@@ -75,3 +76,10 @@ def number_report(report: DataFrame) -> DataFrame:
 def preview(report: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
     """The report's first rows with their ``row_position``, found without sorting the rest."""
     return top_rows(report, REPORT_ORDER, count, "row_position")
+
+
+def preview_folded(folded: DataFrame, count: int = PREVIEW_ROWS) -> DataFrame:
+    """The same ``preview`` from a ``folded_report``, of which only the first rows are expanded."""
+    needed = F.array_repeat(F.lit(0), F.least("copies", F.lit(count)).cast("int"))
+    first = folded.orderBy(*REPORT_ORDER).limit(count).withColumn("copies", F.explode(needed))
+    return preview(first.drop("copies"), count)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.times import LAST_QUARTER
-from orderlens.operators.payments import processed_before
 from orderlens.plans.report import audit, declined, spread, summaries
 from orderlens.plans.report.job import publish_report, run_report_job
 from orderlens.plans.report.requests import requested_reports
@@ -43,7 +42,7 @@ def sort_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first hundred rows of the report."""
     tables = Tables(spark, data_dir)
-    return declined.preview(declined.report_rows(tables.items, tables.payments))
+    return declined.preview_folded(declined.folded_report(tables.items, tables.payments))
 
 
 def report_by_request(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,11 +85,7 @@ def report_missed_by_time_format(spark: SparkSession, data_dir: str) -> DataFram
 def report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row by row, how the report differs from the one that could be run on 1 October."""
     tables = Tables(spark, data_dir)
-    known_then = processed_before(tables.payments, LAST_QUARTER.start)
-    return audit.compare_reports(
-        declined.report_rows(tables.items, known_then),
-        declined.report_rows(tables.items, tables.payments),
-    )
+    return audit.changes_since(tables.items, tables.payments, LAST_QUARTER.start)
 
 
 def report_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
