@@ -15,7 +15,7 @@ from itertools import combinations_with_replacement, product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.llm.groups import join_salted
+from orderlens.operators.joins import join_salted
 from orderlens.sources.scratch import materialize
 
 # A model of ten statistics takes about 1 kB.
@@ -163,7 +163,8 @@ class RobustCovariance:
         means = (F.expr(f"sum(share * {m}) / sum(share * n) AS {m}") for m in moments)
         fitted = bands.withColumn("share", share).groupBy(*model).agg(F.sum("n").alias("n"), *means)
 
-        scatter = (f"m{min(i, j)}_{max(i, j)} - m{i} * m{j}" for i, j in product(self._axes, repeat=2))
+        cells = product(self._axes, repeat=2)
+        scatter = (f"m{min(i, j)}_{max(i, j)} - m{i} * m{j}" for i, j in cells)
         return self._with_precision(
             fitted.selectExpr(
                 *model,
@@ -188,7 +189,8 @@ class RobustCovariance:
                 break
             models = models.drop("earlier", "n")
 
-        tightest = F.min_by(F.struct("n", "centre", "scatter"), F.struct("log_determinant", "start"))
+        spread = F.struct("log_determinant", "start")
+        tightest = F.min_by(F.struct("n", "centre", "scatter"), spread)
         best = models.groupBy("group").agg(tightest.alias("best")).select("group", "best.*")
         # The core of a normal distribution is narrower than the whole, by this factor.
         edge = chi_square_quantile(self.support, len(self.floors))

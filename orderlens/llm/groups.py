@@ -1,4 +1,4 @@
-"""Joins and running sums over groups of which one may hold a large share of all rows."""
+"""Keys and running sums for groups of which one may hold a large share of all rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -7,22 +7,6 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.ranking import top_per_group
 
-_SALTS = 4096
-
-
-def join_salted(
-    rows: DataFrame, summary: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a ``summary`` of one row per key, spreading each key's rows over tasks.
-
-    Rows are salted by the columns ``spread_by``. A summary row is copied only for the salts that
-    its key has, so a small key costs one copy and nothing is broadcast.
-    """
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    salts = salted.groupBy(key).agg(F.collect_set("_salt").alias("_salt"))
-    copies = summary.join(salts, key).withColumn("_salt", F.explode("_salt"))
-    return salted.join(copies, [key, "_salt"], how).drop("_salt")
-
 
 def sums_before(
     rows: DataFrame, key: str, slot: str, order: Sequence[str], amounts: Mapping[str, Column]

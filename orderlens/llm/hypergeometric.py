@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.columns import let
 
-# Outcomes further than this many standard deviations from the mean are rarer than a double resolves.
+# Outcomes over this many standard deviations from the mean are rarer than a double can resolve.
 _REACH = 10
 _LEVELS_PER_SHUFFLE = 4
 
@@ -35,7 +35,8 @@ def hypergeometric(population: Column, marked: Column, draws: Column, seed: Colu
 
         def consider(state: Column, k: Column) -> Column:
             choice = F.when(_uniform(urn["seed"], k) < state["share"], k).otherwise(state["choice"])
-            odds = state["share"] * (good - k) / (k + 1) * (taken - k) / (total - good - taken + k + 1)
+            next_over_this = (good - k) / (k + 1) * (taken - k) / (total - good - taken + k + 1)
+            odds = state["share"] * next_over_this
             return F.struct((1 - 1 / (1 + odds)).alias("share"), choice.alias("choice"))
 
         start = F.struct(F.lit(1.0), lowest).cast("struct<share:double,choice:bigint>")
@@ -57,7 +58,8 @@ def _left_counts(seed: int) -> Column:
             )
 
         own_seed = F.xxhash64(F.lit(seed), "shard", "n_shards", quota["stream"])
-        return let(hypergeometric(state["remaining"], quota["count"], state["room"], own_seed), advance)
+        drawn = hypergeometric(state["remaining"], quota["count"], state["room"], own_seed)
+        return let(drawn, advance)
 
     room = F.expr("(CAST(n_blocks AS decimal(19, 0)) * (n_shards div 2)) div n_shards")
     start = F.struct("n_blocks", room, F.array())

@@ -15,8 +15,8 @@ _TABLE_SIZE = 0x40000
 def folding_table() -> np.ndarray:
     """For each code point its lower case if it is a letter or combining mark, else ``BLANK``."""
     characters = map(chr, range(_TABLE_SIZE))
-    folded = (ord(c.lower()[0]) if unicodedata.category(c)[0] in "LM" else BLANK for c in characters)
-    return np.fromiter(folded, np.uint32, _TABLE_SIZE)
+    folded = (c.lower()[0] if unicodedata.category(c)[0] in "LM" else " " for c in characters)
+    return code_points("".join(folded))
 
 
 def code_points(text: str) -> np.ndarray:

@@ -89,9 +89,8 @@ _NOTICES = (
     ),
 )
 
-TEMPLATES = (
-    *BASE_TEMPLATES,
-    *_NAMES,
-    *(Template(label, f"{{SPDX-License-Identifier: {name}}}") for label, name in _IDENTIFIERS.items()),
-    *_NOTICES,
+_TAGS = tuple(
+    Template(label, f"{{SPDX-License-Identifier: {name}}}") for label, name in _IDENTIFIERS.items()
 )
+
+TEMPLATES = (*BASE_TEMPLATES, *_NAMES, *_TAGS, *_NOTICES)

@@ -116,7 +116,7 @@ def _verified(words: Column, candidates: Column, entries: Column, slack: int) ->
     shifts = F.lit(list(range(-slack, slack + 1)))
 
     def stands_at(phrase: Column, start: Column) -> Column:
-        same = F.transform(phrase["words"], lambda word, i: word.eqNullSafe(F.get(words, start + i)))
+        same = F.transform(phrase["words"], lambda w, i: w.eqNullSafe(F.get(words, start + i)))
         return F.array_min(same)
 
     def has_key_phrases(candidate: Column) -> Column:
@@ -156,7 +156,7 @@ def scan_licenses(
 ) -> DataFrame:
     """Add each whole text's ``n_words`` and the licence ``notices`` in it, in order.
 
-    A notice has the word at which its first key phrase starts (``start``, from 0), the number of its
+    A notice has the ``start`` of its first key phrase, in words from 0, the number of its
     ``template``, its ``label`` and a ``score`` of at least ``min_score``: the IDF-weighted share of
     the template's words that are there. Those words and the other key phrases may stand up to
     ``slack`` words from their places. Punctuation and the case of A to Z do not matter.

@@ -138,7 +138,9 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer("iban", "iban", _accounts, passes_mod_97, 0.8, "iban account bank konto compte"),
     Recognizer("card_in_run", "card", _cards_among_numbers, _is_card, 0.55, _CARD_WORDS),
-    Recognizer("short_card", "card", matches_of(r"\b[0-9]{13}\b"), _is_issued_card, 0.3, _CARD_WORDS),
+    Recognizer(
+        "short_card", "card", matches_of(r"\b[0-9]{13}\b"), _is_issued_card, 0.3, _CARD_WORDS
+    ),
     Recognizer(
         "national_phone",
         "phone",

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.columns import per_text
 from orderlens.llm.gray_index import hamming_links
-from orderlens.llm.groups import document_key, join_salted, one_row_per_key
+from orderlens.llm.groups import document_key, one_row_per_key
 from orderlens.llm.shingles import shingle_hashes
 from orderlens.operators.components import connected_components
+from orderlens.operators.joins import join_salted
 from orderlens.sources.scratch import materialize
 
 
