@@ -17,15 +17,28 @@ from orderlens.llm.pii import BASE_RECOGNIZERS, find_personal_data
 from orderlens.llm.quality import judge_quality
 from orderlens.llm.simhash import near_duplicate_groups
 from orderlens.llm.toxicity import score_toxicity, train_toxicity
-from orderlens.session import configure
+from orderlens.session import configure, not_chosen
 
 TRAINING_MIX = Mix(weights=(3, 1, 2), volume=1.5, max_epochs=2)
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Spark sizes its batches for short rows. With whole documents they take hundreds of megabytes.
+TEXT_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+}
+
+
+def configure_for_text(spark: SparkSession) -> SparkSession:
+    """Give a session the library's settings, and the ``TEXT_SETTINGS`` that it lacks."""
+    for name, value in not_chosen(spark, TEXT_SETTINGS).items():
+        spark.conf.set(name, value)
+    return configure(spark)
+
 
 def read_table(spark: SparkSession, folder: str, name: str = "documents") -> DataFrame:
-    """One table of the corpus. Opening it applies the library's settings to the session."""
-    return configure(spark).read.parquet(f"{folder}/{name}.parquet")
+    """One table of the corpus. Opening it calls ``configure_for_text``."""
+    return configure_for_text(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def training_codec(tokenizer_folder: str | None = None) -> PieceCodec:
