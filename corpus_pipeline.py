@@ -16,9 +16,9 @@ from orderlens.llm.language import identify_languages, learn_profiles
 from orderlens.llm.mixing import mix_sources
 from orderlens.llm.pieces import encode_documents
 from orderlens.llm.pii import mask_personal_data
-from orderlens.llm.queries import TRAINING_MIX, read_table, training_codec
+from orderlens.llm.queries import TRAINING_MIX, configure_for_text, read_table, training_codec
 from orderlens.llm.simhash import drop_near_duplicates
-from orderlens.session import build_session, configure
+from orderlens.session import build_session
 from orderlens.sources.scratch import materialize
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -28,7 +28,7 @@ MIN_LANGUAGE_SCORE = 0.25
 
 
 def _documents(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    configure(spark)
+    configure_for_text(spark)
     return docs.select(*DOCUMENT_COLUMNS)
 
 
