@@ -43,7 +43,8 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 def training_codec(tokenizer_folder: str | None = None) -> PieceCodec:
     """The codec of ``PIECE_MODEL``, from a local folder that defaults to ``$TOKENIZER_DIR``."""
-    return PieceCodec(Path(tokenizer_folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL).read_bytes())
+    folder = Path(tokenizer_folder or os.environ["TOKENIZER_DIR"])
+    return PieceCodec((folder / PIECE_MODEL).read_bytes())
 
 
 def maximal_chats(spark: SparkSession, folder: str) -> DataFrame:
