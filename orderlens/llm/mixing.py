@@ -148,7 +148,8 @@ def plan_mix(docs: DataFrame, mix: Mix) -> MixPlan:
     )
 
     order = F.xxhash64(F.lit(mix.seed), "shard", "epoch", "key").alias("order")
-    placements = _blocked_streams(documents, mix).join(blocks, ["stream", "block"])
+    # Spark would size the blocks by the tree's one root row, and broadcast them at any scale.
+    placements = _blocked_streams(documents, mix).join(blocks.hint("merge"), ["stream", "block"])
     return MixPlan(
         documents.drop("stream"), placements.select("key", "epoch", "shard", order), n_shards
     )
