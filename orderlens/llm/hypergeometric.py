@@ -94,7 +94,8 @@ def split_quotas(quotas: DataFrame, n_shards: int, seed: int) -> DataFrame:
     and the shards' totals differ by at most one.
     """
     quota = F.struct("stream", F.lit(0).cast("long").alias("first"), "count")
-    nodes = quotas.agg(F.sort_array(F.collect_list(quota)).alias("quotas")).withColumns(
+    root = quotas.where("count > 0").agg(F.sort_array(F.collect_list(quota)).alias("quotas"))
+    nodes = root.withColumns(
         {"shard": F.lit(0).cast("long"), "n_shards": F.lit(n_shards).cast("long")}
     )
     n_blocks = F.expr("aggregate(quotas, 0L, (total, quota) -> total + quota.count)")
