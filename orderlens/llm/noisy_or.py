@@ -15,7 +15,10 @@ _STEPS = 300
 _STEP_SIZE = 0.15
 _MIN_POSITIVE_BAGS = 2
 _MIN_LIFT = 2.0
-_DROPOUT = 0.4
+_DROPOUT = 0.5
+
+# Hidden instances still count for up to this much, so that harmless ones are not blamed for them.
+_HIDDEN_HAZARD = 0.3
 
 
 class Bag(NamedTuple):
@@ -74,7 +77,7 @@ def fit_noisy_or(
     positive bags, or else one offence would explain away all that come with it. Every bag needs an
     instance.
     """
-    if not labels.any():
+    if labels.all() or not labels.any():
         return NoisyOr(np.zeros(0, np.int64), np.zeros(0), -np.inf)
     vocabulary = _telling_features(bags, labels)
     places = np.full(2**FEATURE_BITS, -1, np.int32)
@@ -94,18 +97,19 @@ def fit_noisy_or(
     may_be_hidden = labels[bag_of_row] & (np.bincount(rows, minlength=n_rows) > 0)
     dice = np.random.default_rng(0)
 
-    def slopes_by_row(hazards: np.ndarray, shown: np.ndarray) -> np.ndarray:
-        totals = np.bincount(bag_of_row, shown * hazards).clip(1e-12, 50)
+    def slopes_by_row(hazards: np.ndarray, dropout: float) -> np.ndarray:
+        is_hidden = may_be_hidden & (dice.random(n_rows) < dropout)
+        shown = copies * ~is_hidden
+        excuse = np.minimum(np.bincount(bag_of_row, is_hidden * hazards), _HIDDEN_HAZARD)
+        totals = (np.bincount(bag_of_row, shown * hazards) + excuse).clip(1e-12, 50)
         by_bag = importance * np.where(labels, -1 / np.expm1(totals), 1)
         return by_bag[bag_of_row] * shown * chance(hazards)
 
     def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
         hazards = hazard(bias + np.bincount(rows, weights[columns], n_rows))
-        is_hidden = may_be_hidden & (dice.random(n_rows) < _DROPOUT)
-        by_row = slopes_by_row(hazards, copies * ~is_hidden)
-        by_weight = np.bincount(columns, by_row[rows], len(weights)) + l1 + l2 * weights
+        by_weight = np.bincount(columns, slopes_by_row(hazards, _DROPOUT)[rows], len(weights))
         # The bias sees whole bags, so that it does not rise to make up for what is hidden.
-        return np.append(by_weight, slopes_by_row(hazards, copies).sum())
+        return np.append(by_weight + l1 + l2 * weights, slopes_by_row(hazards, 0).sum())
 
     values = np.append(np.zeros(len(vocabulary)), np.log(labels.sum() / copies.sum()) - 2)
     momentum, energy = np.zeros_like(values), np.zeros_like(values)

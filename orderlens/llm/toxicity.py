@@ -76,8 +76,8 @@ def train_toxicity(
     labels: DataFrame,
     max_documents: int = 6000,
     max_characters: int = 16_000_000,
-    l1: float = 0.3,
-    l2: float = 0.1,
+    l1: float = 0.14,
+    l2: float = 0.01,
 ) -> NoisyOr:
     """Learn sentence scores from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
@@ -85,7 +85,7 @@ def train_toxicity(
     ``max_characters`` from each class. The classes are weighted back to their true proportion.
 
     Null labels, null ids and texts without words teach nothing. An id labelled both ways is toxic,
-    and copies of a text count once. Without a toxic example, the model scores everything 0.
+    and copies of a text count once. Unless both classes occur, the model scores everything 0.
     """
     known = labels.select("doc_id", F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
@@ -112,8 +112,10 @@ def train_toxicity(
 def score_toxicity(docs: DataFrame, model: NoisyOr, sentence_threshold: float = 0.5) -> DataFrame:
     """Add each whole text's toxicity ``score`` and its ``offending`` sentences.
 
-    The score is the chance that at least one sentence is toxic. Sentences whose own chance reaches
-    ``sentence_threshold`` are listed with it and their place (code points, end excluded).
+    The score is the chance that at least one sentence is toxic. The small chance that the model
+    gives to any sentence is left out, so no text becomes toxic by its length alone. Sentences whose
+    own chance reaches ``sentence_threshold`` are listed with it and their place (code points, end
+    excluded).
 
     Null texts and those without words score 0. Each row is judged on its own, so repeated rows stay
     and an empty table stays empty. Columns that bear the new names are replaced.
@@ -122,7 +124,8 @@ def score_toxicity(docs: DataFrame, model: NoisyOr, sentence_threshold: float =
 
     def verdict(text: str | None, weights: np.ndarray) -> tuple[float, list[tuple]]:
         bag, starts, ends = _sentences(text, table)
-        hazards = hazard(model.bias + np.bincount(bag.owners, weights[bag.features]))
+        log_odds = model.bias + np.bincount(bag.owners, weights[bag.features])
+        hazards = hazard(log_odds) - hazard(model.bias)
         scores = chance(hazards)
         offends = scores >= sentence_threshold
         return chance(hazards.sum()), list(zip(starts[offends], ends[offends], scores[offends]))
