@@ -4,6 +4,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,12 @@ from orderlens.sources.filesystem import locate
 from orderlens.sources.parquet import write_parquet
 
 
+@cache
+def _folder_for_local_sessions() -> tempfile.TemporaryDirectory:
+    """Made at first use, and removed when this process ends."""
+    return tempfile.TemporaryDirectory(prefix="orderlens-", ignore_cleanup_errors=True)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names; only local sessions may leave it unset."""
     context = spark.sparkContext
@@ -20,8 +28,7 @@ def shared_root(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
-    return context.getCheckpointDir()
+    return f"file:{Path(_folder_for_local_sessions().name).as_posix()}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
