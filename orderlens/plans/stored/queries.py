@@ -8,17 +8,22 @@ from pyspark.sql import functions as F
 from orderlens.functions.times import LAST_QUARTER, REPORTING_YEAR, Period
 from orderlens.operators import orders
 from orderlens.operators.payments import processed_before
+from orderlens.plans.stored.compaction import compact
 from orderlens.plans.stored.documents import build_documents, build_pages, export_documents
 from orderlens.plans.stored.incremental import IncrementalReport, merge_month_by_month
 from orderlens.plans.stored.legacy import MergedOrderTotals
 from orderlens.plans.stored.monthly import backfill_months, load_months
+from orderlens.plans.stored.retention import erase_inactive, stored_month
 from orderlens.plans.stored.status import PaymentStatusTable, status_history
+from orderlens.plans.stored.warehouse import SalesWarehouse
+from orderlens.sources.month_tables import MonthTable
 from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import new_folder
 from orderlens.sources.tables import Tables
 
 _REOPENED_MONTHS = Period(date(2025, 9, 1), REPORTING_YEAR.end)
 _UPSERT_BATCHES = 3
+_SMALL_LOADS = 8
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,3 +86,33 @@ def order_document_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = Tables(spark, data_dir)
     pages = build_pages(tables.items, tables.payments)
     return export_documents(pages, new_folder(spark, "order-pages"))
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the lines before, in and after the reporting year into facts with lasting keys."""
+    items = Tables(spark, data_dir).items
+    warehouse = SalesWarehouse(spark, new_folder(spark, "sales-warehouse"))
+    later = items.where(F.col("data_criacao") >= REPORTING_YEAR.end.isoformat())
+    warehouse.load(1, orders.usable_lines(items, Period.before(REPORTING_YEAR.start)))
+    warehouse.load(2, orders.usable_lines(items, REPORTING_YEAR))
+    warehouse.load(3, orders.usable_lines(later))
+    return warehouse.sales()
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store copies of the tables, and erase customers last seen before the reporting year."""
+    tables, copies = Tables(spark, data_dir), []
+    for rows in (tables.items, tables.legacy_items, tables.payments):
+        copies.append(MonthTable(spark, new_folder(spark, "retained"), rows.schema))
+        copies[-1].append(rows, stored_month(rows))
+    return erase_inactive(*copies, REPORTING_YEAR.start)
+
+
+def compact_order_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the order lines in many small loads, and merge each month's files into a few."""
+    items = Tables(spark, data_dir).items
+    table = MonthTable(spark, new_folder(spark, "order-store"), items.schema)
+    load = F.pmod(F.xxhash64("id_pedido", "produto"), F.lit(_SMALL_LOADS))
+    for number in range(_SMALL_LOADS):
+        table.append(items.where(load == number), stored_month(items))
+    return compact(table)
