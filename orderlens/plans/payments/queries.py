@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.times import PREVIOUS_YEAR, REPORTING_YEAR
 from orderlens.plans.payments import methods, recovery, retries, settlement
+from orderlens.plans.payments.allocation import allocate_payments
+from orderlens.plans.payments.strays import match_strays
 from orderlens.sources.tables import Tables
 
 
@@ -90,3 +92,15 @@ def daily_decline_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 def method_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive days of decline spikes as single incidents, with the declines they added."""
     return methods.outages(daily_decline_spikes(spark, data_dir))
+
+
+def payment_allocation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each order's approved cash, spread over its products to the cent."""
+    tables = Tables(spark, data_dir)
+    return allocate_payments(tables.items, tables.payments)
+
+
+def stray_payment_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each payment with a missing or unknown id, the likeliest order by amount and time."""
+    tables = Tables(spark, data_dir)
+    return match_strays(tables.items, tables.legacy_items, tables.payments)
