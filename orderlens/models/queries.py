@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderlens.functions.times import REPORTING_YEAR
 from orderlens.models import payment_outcomes
 from orderlens.models.anomalies import rank_unusual_orders
+from orderlens.models.decline_odds import decline_odds_ratios
 from orderlens.models.forecast import forecast_orders
 from orderlens.models.payment_outcomes import RECOVERY_DAYS, backtest
 from orderlens.models.recommendations import recommend
@@ -64,3 +65,9 @@ def unusual_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleared orders, ranked by how unusual their basket, amount, hour and retries are."""
     tables = Tables(spark, data_dir)
     return rank_unusual_orders(tables.items, tables.payments)
+
+
+def decline_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each method, state and hour, and a doubled amount, change the odds of a decline."""
+    tables = Tables(spark, data_dir)
+    return decline_odds_ratios(tables.items, tables.payments)
