@@ -5,9 +5,15 @@ import pytest
 
 from orderlens.session import build_session
 from tests.awkward_tables import awkward_rows
+from tests.event_log import logging_settings
 from tests.support import AS_IF_LARGE, write_tables
 
 
+def pytest_sessionstart():
+    if not os.environ.get("TEST_DATA_DIR"):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -28,6 +34,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.stage.maxConsecutiveAttempts": "20",
             "spark.ui.showConsoleProgress": "false",
+            **logging_settings(tmp_path_factory.mktemp("events")),
         },
     )
     session.sparkContext.setLogLevel("OFF")

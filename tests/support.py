@@ -167,3 +167,16 @@ def assert_matches_statement(result, folder, statement):
     for got, want in zip(actual_types, expected.types):
         assert got.removesuffix(" WITH TIME ZONE") == str(want), f"{got}, expected {want}"
     assert_same_rows(rows_of(actual), _plain(expected.fetchall()))
+
+
+def run_stream(spark, folder, job_class, *frames):
+    """Add rows to the inboxes, and let a new instance of a job catch up from its checkpoint."""
+    streams = []
+    for position, rows in enumerate(frames):
+        inbox = str(folder / f"inbox-{position}")
+        rows.write.parquet(inbox, mode="append")
+        streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
+    job = job_class(spark, str(folder / "job"))
+    query = job.start(*streams)
+    query.awaitTermination()
+    return job, query

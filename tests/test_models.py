@@ -1,7 +1,7 @@
 """Models on held-out data, and that nothing they may not know reaches a prediction."""
 
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -103,6 +103,12 @@ def test_order_features_take_only_the_first_method_from_payments(spark):
     assert one == other
 
 
+def test_features_tell_very_large_orders_apart(spark):
+    lines = [line("a", "10000")] * 20 + [line("b", "1000000")] * 20 + [line("c", "10000")] * 40
+    examples = fraud_examples(items_of(spark, *lines), payments_of(spark, *map(payment, "abc")))
+    assert len(set(rows_of(examples, *FEATURES))) == 3
+
+
 def test_recovery_needs_an_approval_within_a_week_but_no_order_lines(spark):
     approvals = {"on time": "2025-03-11", "late": "2025-03-11T00:00:01", "early": "2025-03-03"}
     payments = [payment(order, status=True, time=time) for order, time in approvals.items()]
@@ -167,6 +173,45 @@ def test_the_forecast_ignores_the_days_that_it_predicts(spark):
     assert {value for *_, value in forecast(future)} == {0}
 
 
+def test_the_forecast_learns_from_earlier_years_but_not_from_misdated_lines(spark):
+    states = frame(spark, "ufs", [("SP", "Sudeste")])
+    days = [date(2024, 1, 4) + timedelta(number) for number in range(728)]
+    steady = [line(f"{day}/{number}", time=str(day)) for day in days for number in range(10)]
+    sale = [line(f"{day}+{number}", time=str(day)) for day in days[:7] for number in range(200)]
+
+    def first_week(lines):
+        rows = forecast_orders(items_of(spark, *lines), states, date(2026, 1, 1), days=7)
+        return sum(value for (value,) in rows_of(rows, "forecast_orders"))
+
+    assert first_week([*steady, line(time="1970-01-01")]) == pytest.approx(70, rel=1e-3)
+    assert first_week(steady + sale) > 80
+
+
+def test_odds_ratios_equal_a_direct_solution(spark, tables):
+    statement = """
+        SELECT forma_pagamento, uf, hour(data_pedido)::TEXT, valor_pagamento::DOUBLE, NOT status
+        FROM payments JOIN (
+            SELECT DISTINCT ON (id_pedido) * FROM usable_lines ORDER BY data_pedido, uf NULLS LAST
+        ) USING (id_pedido)
+        WHERE NOT fraude AND status IS NOT NULL AND valor_pagamento > 0
+    """
+    *categories, amounts, declined = zip(*select(tables, statement))
+    columns = {("amount", None): np.log2(amounts)}
+    for factor, values in zip(("forma_pagamento", "uf", "hour"), categories):
+        columns |= {(factor, value): np.array(values, object) == value for value in set(values)}
+    design = np.column_stack([*columns.values(), np.ones(len(amounts))])
+    penalty, weights = np.diag([1.0] * len(columns) + [0]), np.zeros(len(columns) + 1)
+    for _ in range(15):
+        chances = 1 / (1 + np.exp(-design @ weights))
+        curvature = (design.T * chances * (1 - chances)) @ design + penalty
+        weights -= np.linalg.solve(curvature, design.T @ (chances - declined) + penalty @ weights)
+
+    rows = rows_of(QUERIES["decline_odds"](spark, tables))
+    expected = dict(zip(columns, np.exp(weights)))
+    assert {row[:2]: row[3] for row in rows} == pytest.approx(expected, rel=1e-5)
+    assert all(row[2] == columns[row[:2]].sum() for row in rows if row[0] != "amount")
+
+
 def purchases(tables, comparison):
     bought = defaultdict(set)
     statement = f"""
@@ -192,12 +237,20 @@ def checked_suggestions(result, earlier):
     return ranked
 
 
-@pytest.mark.parametrize("bestsellers", [3, 64])
-def test_suggestions_run_short_only_if_no_product_is_left(spark, awkward_tables, bestsellers):
-    result = recommend(Tables(spark, awkward_tables).items, HOLDOUT_START, bestsellers=bestsellers)
+def test_suggestions_run_short_only_if_no_product_is_left(spark, awkward_tables):
+    result = recommend(Tables(spark, awkward_tables).items, HOLDOUT_START)
     checked_suggestions(result, purchases(awkward_tables, "<"))
 
 
+def test_the_least_popular_product_is_suggested_to_those_it_suits(spark):
+    lines = [line(product=f"popular {n % 200}", customer=100 + n) for n in range(2000)]
+    lines += [line(product=name, customer=n) for n in range(4) for name in ("tent", "pegs")]
+    lines += [line(product="tent", customer=50)]
+    result = recommend(items_of(spark, *lines), HOLDOUT_START).where("suggestion_rank = 1")
+    first = dict(rows_of(result, "id_cliente", "produto"))
+    assert first[50] == "pegs" and first[101] == "popular 0"
+
+
 def test_suggestions_beat_the_bestseller_list(spark, large_shop_tables):
     earlier, later = purchases(large_shop_tables, "<"), purchases(large_shop_tables, ">=")
     result = QUERIES["product_recommendations"](spark, large_shop_tables)

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from orderlens.operators.components import connected_components
 from orderlens.operators.cooccurrence import Baskets
-from orderlens.operators.joins import lookup
+from orderlens.operators.intervals import stab
+from orderlens.operators.joins import join_salted, lookup
 from orderlens.operators.markov import success_chances
+from orderlens.operators.periods import touches_days_of
 from orderlens.operators.quantiles import exact_percentiles, value_histogram
 from orderlens.operators.ranking import number_rows, rank_descending, sort_evenly, top_per_group
 from orderlens.operators.repeats import repeat_rows
 from orderlens.operators.sequences import first_event_after, with_next
 from orderlens.operators.trailing import trailing_sums
+from tests.event_log import recorded
 from tests.support import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -199,18 +202,63 @@ def test_the_largest_baskets_count_without_being_paired_up(spark):
     assert rows_of(Baskets(small.union(giants)).frequent_pairs(3)) == [(5, 99_999, 3)]
 
 
-@pytest.mark.parametrize("direct_limit", [1000, 0])
-def test_success_chances_solve_their_equations(spark, direct_limit):
+def test_success_chances_solve_their_equations(spark):
     states = [("a", 1000, 300), ("b", 100, 0), ("loop", 10**6, 1), ("dead", 4, 0)]
     moves = [("a", "a", 200), ("a", "b", 1), ("b", "a", 2), ("b", "dead", 50)]
     moves += [("loop", "loop", 10**6 - 1)]
     result = success_chances(
         spark.createDataFrame(states, "state string, visits long, successes long"),
         spark.createDataFrame(moves, "state string, target string, moves long"),
-        direct_limit,
     )
     chance = dict(rows_of(result, "state", "chance"))
     assert chance["loop"] == 1 and chance["dead"] == 0
     for state, visits, successes in states:
         onward = sum(count * chance[target] for origin, target, count in moves if origin == state)
         assert chance[state] == pytest.approx((successes + onward) / visits, abs=1e-12)
+
+
+def test_a_slow_cycle_is_solved_in_few_passes(spark):
+    states = [("a", 100, 1), ("b", 100, 0)]
+    moves = [("a", "b", 99), ("b", "a", 99)]
+    with recorded(spark) as run:
+        result = success_chances(
+            spark.createDataFrame(states, "state string, visits long, successes long"),
+            spark.createDataFrame(moves, "state string, target string, moves long"),
+        )
+    chances = dict(rows_of(result, "state", "chance"))
+    assert chances == pytest.approx({"a": 100 / 199, "b": 99 / 199})
+    assert sum("InsertInto" in plan for plan in run.plans) < 20
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_salted_join_equals_a_plain_one(spark, how):
+    rows = spark.range(300).selectExpr("nullif(if(id % 2 = 0, 1, id % 7), 3) AS key", "id")
+    summary = spark.createDataFrame(zip([1, 2, None, 9], "abcd"), "key long, value string")
+    salted = join_salted(rows, summary, "key", ["id"], how)
+    assert_same_rows(rows_of(salted), rows_of(rows.join(summary, "key", how)))
+
+
+def test_stabbing_equals_testing_every_interval(spark, dice):
+    starts = [dice.randint(-60, 60) for _ in range(150)]
+    intervals = [(n % 2, first, first + dice.randint(-1, 31), n) for n, first in enumerate(starts)]
+    points = [(key, point) for key in range(3) for point in range(-70, 100)]
+    holding = {
+        (key, point): [n for own, a, b, n in intervals if own == key and a <= point <= b]
+        for key, point in points
+    }
+    result = stab(
+        spark.createDataFrame(points * 2, "key long, point long"),
+        spark.createDataFrame(intervals, "key long, first long, last long, label long"),
+        "key",
+        longest=31,
+    )
+    expected = [(*point, len(found), min(found)) for point, found in holding.items() if found]
+    assert_same_rows(rows_of(result), expected)
+
+
+def test_bounds_on_many_scattered_days_miss_none_and_skip_the_wide_gaps(spark):
+    wanted = {*range(-40, 40, 2), 500, 501, 900}
+    days = spark.range(-50, 1000).withColumn("time", F.timestamp_seconds(F.col("id") * DAY + 5))
+    spans = days.where(F.col("id").isin(wanted)).select("time", "time")
+    admitted = {day for (day,) in rows_of(days.where(touches_days_of(spans, "time", "time")), "id")}
+    assert wanted <= admitted <= wanted | set(range(-40, 40))

@@ -8,14 +8,17 @@ import pyarrow.parquet as pq
 import pytest
 import yaml
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from orderlens.catalog import QUERIES
 from orderlens.cli import main
 from orderlens.functions.times import Period
+from orderlens.plans.report import job
 from orderlens.plans.report.job import publish_report, run_report_job
 from orderlens.plans.report.requests import requested_reports
 from orderlens.plans.report.settings import ReportSettings, SettingsError
 from orderlens.schemas import REPORT_COLUMNS
+from orderlens.sources import parquet
 from orderlens.sources.feeds import OnMalformed, export_feeds
 from orderlens.sources.tables import Tables
 from tests.support import CSV_HEADER, data_files, rows_of, write_gzip
@@ -115,6 +118,28 @@ def test_a_failed_run_leaves_the_earlier_report_and_needs_no_clean_up(spark, set
     assert rows_of(run_report_job(spark, settings)) == THIS_YEAR
 
 
+@pytest.mark.parametrize("step", ["write", "swap"])
+def test_a_failed_final_write_leaves_the_earlier_report(spark, settings, monkeypatch, step):
+    run_report_job(spark, replace(settings, period=Period.year(2024)))
+    move = parquet.move
+
+    def unwritable(rows, order):
+        return rows.withColumn("uf", F.raise_error("disk full").cast("string"))
+
+    def move_all_but_the_draft(session, source, target):
+        if "draft" in source:
+            raise OSError("disk full")
+        move(session, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        if step == "write":
+            patch.setattr(job, "sort_evenly", unwritable)
+        patch.setattr(parquet, "move", move_all_but_the_draft)
+        run_report_job(spark, settings)
+    assert published(settings.output_path) == LAST_YEAR
+    assert rows_of(run_report_job(spark, settings)) == published(settings.output_path) == THIS_YEAR
+
+
 @pytest.mark.parametrize("spoiled", ["items_path", "payments_path"])
 def test_a_malformed_feed_fails_even_if_the_other_is_empty(spark, settings, tmp_path, spoiled):
     good = {"items_path": "a;x;1;1;2025-03-04;SP;1", "payments_path": '{"id_pedido": "a"}'}[spoiled]

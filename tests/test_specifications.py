@@ -6,19 +6,20 @@ import pytest
 
 from orderlens.catalog import QUERIES
 from orderlens.specs import specification, specified_queries
+from tests.event_log import recorded
 from tests.support import AS_IF_LARGE, assert_matches_statement, rows_of
 
-SLOW_PATHS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas", "InArrow")
 QUERIES_AT_ONCE = 6
 
 
 def run_query(spark, name, folder, settings):
-    """A query's rows and its executed plan, from a session of its own."""
+    """A query's rows and the slow paths in any of its plans, from a session of its own."""
     session = spark.newSession()
     for setting, value in settings.items():
         session.conf.set(setting, value)
-    result = QUERIES[name](session, folder)
-    return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+    with recorded(session) as run:
+        rows = QUERIES[name](session, folder).toArrow()
+    return rows, run.slow_paths
 
 
 @pytest.fixture(scope="module")
@@ -48,10 +49,17 @@ def folder(request, tables):
 @pytest.mark.parametrize("name", specified_queries())
 @pytest.mark.parametrize("tables", ["shop_tables", "awkward_tables"])
 def test_rows_equal_the_statements_and_no_slow_path_is_taken(outcome, folder, name):
-    result, plan = outcome()
+    result, slow_paths = outcome()
     assert_matches_statement(result, folder, specification(name))
     assert result.num_rows > 0
-    assert not [step for step in SLOW_PATHS if step in plan]
+    assert not slow_paths
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(specified_queries())))
+@pytest.mark.parametrize("tables", ["awkward_tables"])
+def test_queries_without_a_statement_take_no_slow_path(outcome, folder, name):
+    result, slow_paths = outcome()
+    assert result.num_rows > 0 and not slow_paths
 
 
 @pytest.mark.parametrize("name", QUERIES)

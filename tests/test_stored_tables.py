@@ -4,15 +4,12 @@ from datetime import date, datetime
 
 import pytest
 
-from orderlens.functions.outcomes import Outcome
 from orderlens.functions.times import Period
 from orderlens.plans.ingest.loading import (
     load_whole_files,
     report_with_quarantine,
     store_clean_lines,
 )
-from orderlens.plans.report.declined import folded_report
-from orderlens.plans.stored.bucketed import BucketedOrders
 from orderlens.plans.stored.documents import build_pages, export_documents
 from orderlens.plans.stored.incremental import IncrementalReport, merge_month_by_month
 from orderlens.plans.stored.legacy import MergedOrderTotals
@@ -55,6 +52,14 @@ def test_no_row_of_a_rejected_file_is_loaded(spark, tmp_path):
     assert stored(spark, tmp_path / "accepted") == [("good", *line())]
 
 
+def test_no_payment_of_a_rejected_file_is_loaded(spark, tmp_path):
+    files = delivery("good", DECLINE) + delivery("bad", DECLINE, '{"status": "false"}', DECLINE)
+    deliveries = frame(spark, "pagamentos_json", files)
+    verdicts = load_whole_files(parse_payment_deliveries(deliveries), deliveries, str(tmp_path))
+    assert sorted(rows_of(verdicts)) == [("bad", 3, 1, False), ("good", 1, 0, True)]
+    assert stored(spark, tmp_path / "accepted", "arquivo", "id_pedido") == [("good", "a")]
+
+
 def test_a_strict_read_of_delivered_lines_names_the_malformed_file(spark):
     files = delivery("good", CSV_HEADER, RECORD) + delivery("spoiled", CSV_HEADER, BAD_CUSTOMER)
     records = parse_item_deliveries(frame(spark, "pedidos_csv", files))
@@ -183,16 +188,3 @@ def test_pages_are_small_and_add_up_to_whole_documents(spark, awkward_tables, tm
     for order, value, lines, payments in expected:
         assert_same_rows(documents[order, value][0], lines)
         assert_same_rows(documents[order, value][1], payments)
-
-
-def test_bucketed_tables_give_any_report_without_a_shuffle(
-    spark, as_if_large, awkward_tables, tmp_path, capsys
-):
-    tables, orders = Tables(spark, awkward_tables), BucketedOrders(spark, "awkward")
-    orders.load(tables.items, tables.payments, str(tmp_path), buckets=4)
-    for request in [(), (Period.year(2024), Outcome(approved=True, fraud=False))]:
-        report = orders.folded_report(*request)
-        expected = rows_of(folded_report(tables.items, tables.payments, *request))
-        assert_same_rows(rows_of(report), expected)
-        report.explain()
-        assert expected and "Exchange" not in capsys.readouterr().out

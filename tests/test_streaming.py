@@ -23,6 +23,7 @@ from tests.support import (
     payment,
     payments_of,
     rows_of,
+    run_stream,
     write_gzip,
 )
 
@@ -39,19 +40,7 @@ JOBS = {
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Add rows to the inboxes, and let a new instance of a job catch up from its checkpoint."""
-
-    def run(job_class, *frames):
-        streams = []
-        for position, rows in enumerate(frames):
-            inbox = str(tmp_path / f"inbox-{position}")
-            rows.write.parquet(inbox, mode="append")
-            streams.append(spark.readStream.schema(rows.schema).parquet(inbox))
-        job = job_class(spark, str(tmp_path / "job"))
-        job.start(*streams).awaitTermination()
-        return job
-
-    return run
+    return lambda job_class, *frames: run_stream(spark, tmp_path, job_class, *frames)[0]
 
 
 def at(clock, day=4):
