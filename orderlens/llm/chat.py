@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from orderlens.llm.columns import whole_text
 from orderlens.llm.groups import sums_before
+from orderlens.operators.joins import join_salted, join_stored
+from orderlens.operators.ranking import number_rows
 from orderlens.sources.scratch import materialize
 
+_MESSAGE = ["conv_id", "turn", "digest"]
 _HASH_HALVES = ("low", "high")
 _SPANS = "array<struct<role:string,start:int,end:int>>"
 
@@ -26,29 +29,35 @@ class ChatTemplate:
     after_text: str = "<|im_end|>\n"
 
 
-def _messages(turns: DataFrame, turns_per_part: int) -> DataFrame:
-    number = F.coalesce(F.col("turn").cast("long"), F.lit(-1))
+def _messages(turns: DataFrame) -> DataFrame:
     role = F.coalesce("role", F.lit("unknown"))
     content = F.concat_ws(":", F.length(role), role, whole_text())
     return turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
-        F.call_function("div", number, F.lit(turns_per_part)).alias("part"),
-        number.alias("turn"),
+        F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
         F.unhex(F.sha2(content, 256)).alias("digest"),
         role.alias("role"),
         whole_text().alias("text"),
     )
 
 
-def _prefix_hashes(messages: DataFrame) -> DataFrame:
+def _positions(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each distinct message, without its text, with its ``position`` and ``part``, both from 0."""
+    numbered = number_rows(messages.select(_MESSAGE).distinct(), _MESSAGE, "number")
+    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+    return (
+        join_salted(numbered, firsts, "conv_id", ["number"])
+        .selectExpr(*_MESSAGE, "number - first AS position")
+        .withColumn("part", F.expr(f"position div {turns_per_part}"))
+    )
+
+
+def _prefix_hashes(placed: DataFrame) -> DataFrame:
     """The 128-bit rolling hash of a conversation ``before`` and ``after`` each of its messages.
 
     Each message adds a hash of its position and content. Unlike a chain of hashes, such a sum can
     be carried from one part of a long conversation to the next.
     """
-    order = ["turn", "digest"]
-    distinct = messages.select("conv_id", "part", *order).distinct()
-    placed = materialize(sums_before(distinct, "conv_id", "part", order, {"position": F.lit(1)}))
     terms = {
         half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20,0)")
         for half in _HASH_HALVES
@@ -58,7 +67,7 @@ def _prefix_hashes(messages: DataFrame) -> DataFrame:
         sums = {half: F.col(half) + own_share * term for half, term in terms.items()}
         return F.struct(*(total.cast("decimal(38,0)").alias(half) for half, total in sums.items()))
 
-    return sums_before(placed, "conv_id", "part", order, terms).select(
+    return sums_before(placed, "conv_id", "part", ["position"], terms).select(
         "conv_id",
         "part",
         "position",
@@ -80,6 +89,19 @@ def _maximal_parts(hashes: DataFrame) -> DataFrame:
     return maximal.join(hashes.select("conv_id", "part").distinct(), "conv_id")
 
 
+def _gathered_parts(messages: DataFrame, placed: DataFrame) -> DataFrame:
+    """Each part's ``messages`` in order. Only those of long conversations look up their part."""
+    long_ids = materialize(placed.where("part = 1").select("conv_id").distinct())
+    short, long = (
+        join_stored(messages, long_ids, "conv_id", ["turn", "digest"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    divided = long.distinct().join(placed.drop("position"), _MESSAGE)
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    parted = short.withColumn("part", F.lit(0)).unionByName(divided)
+    return parted.groupBy("conv_id", "part").agg(in_order.alias("messages"))
+
+
 def _rendered(messages: Column, template: ChatTemplate) -> Column:
     def marked_up(message: Column) -> Column:
         return F.concat(
@@ -115,18 +137,19 @@ def format_chats(
     least ``conv_id`` stays, and ``n_copies`` counts them. ``text`` is the rendering, and ``spans``
     gives each message's role and place in it (code points, end excluded), for loss masks.
 
-    A conversation has one row for each ``part`` of ``turns_per_part`` turn numbers, so no task
-    holds a very long one whole; ``n_turns`` counts all its parts. Texts are shuffled once.
+    A conversation has one row for each ``part`` of ``turns_per_part`` messages, so no task holds a
+    very long one whole; ``n_turns`` counts all its parts. Texts are shuffled once, or twice in a
+    conversation of several parts.
 
-    Repeated rows count once. Different messages with the same number all stay, in one part and in
-    the order of their hashes. A null number counts as -1, a null role as ``unknown`` and a null
+    Repeated rows count once. Different messages with the same number all stay, in the order of
+    their hashes. Messages without a number come last, a null role counts as ``unknown`` and a null
     text as empty. Rows without a ``conv_id`` belong to no conversation and are left out. Other
     columns are ignored, and an empty table gives no rows.
     """
-    messages = _messages(turns, turns_per_part)
-    kept = _maximal_parts(materialize(_prefix_hashes(messages)))
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = messages.groupBy("conv_id", "part").agg(in_order.alias("messages"))
+    messages = _messages(turns)
+    placed = materialize(_positions(messages, turns_per_part))
+    kept = _maximal_parts(materialize(_prefix_hashes(placed)))
+    parts = _gathered_parts(messages, placed)
     return parts.join(kept, ["conv_id", "part"]).select(
         "conv_id",
         "part",

@@ -59,6 +59,14 @@ def test_nulls_ties_and_repeated_rows(spark):
     assert Counter(chats.pop(4)) == {("user", "y"): 1, ("user", "z"): 1}
     assert chats == {
         2: [("user", "a"), ("unknown", "")],
-        3: [("system", ""), ("user", LONG_TEXT)],
+        3: [("user", LONG_TEXT), ("system", "")],
         6: [("us", "era")],
     }
+
+
+def test_parts_are_bounded_and_full_whatever_the_turn_numbers(spark):
+    unnumbered = [(1, None, "user", str(number)) for number in range(250)]
+    timed = logged(2, [("user", "hi")] * 3, first=1_700_000_000, step=86_400)
+    result = format_chats(table(spark, unnumbered + timed, "conversations"), turns_per_part=100)
+    sizes = rows_of(result.selectExpr("conv_id", "part", "size(spans)"))
+    assert sorted(sizes) == [(1, 0, 100), (1, 1, 100), (1, 2, 50), (2, 0, 3)]
