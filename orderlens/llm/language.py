@@ -23,20 +23,36 @@ UNDETERMINED = "und"
 MAX_PROFILE_ROWS = 200_000
 
 _BITS_PER_LETTER = 21
+_CHARACTERS_AT_ONCE = 2**18
 _COUNTS_BEFORE_MERGING = 2**20
 
+GramCounts = tuple[np.ndarray, np.ndarray]
 
-def _count_grams(text: str, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+
+def _merge(parts: list[GramCounts]) -> GramCounts:
+    if len(parts) == 1:
+        return parts[0]
+    grams, counts = map(np.concatenate, zip(*parts))
+    distinct, places = np.unique(grams, return_inverse=True)
+    return distinct, np.bincount(places, counts).astype(np.int64)
+
+
+def _count_grams(text: str, table: np.ndarray) -> GramCounts:
     """The distinct runs of one to three letters in the blank-padded words, and their counts.
 
-    Three code points fit into one integer, so n-grams are exact rather than hashed.
+    Three code points fit into one integer, so n-grams are exact rather than hashed. A long text is
+    counted in stretches, which bounds the memory.
     """
-    singles = fold(code_points(f" {text} "), table).astype(np.int64)
-    is_letter = singles != BLANK
-    pairs = singles[:-1] << _BITS_PER_LETTER | singles[1:]
-    triples = pairs[:-1] << _BITS_PER_LETTER | singles[2:]
-    grams = (singles[is_letter], pairs[is_letter[:-1] | is_letter[1:]], triples[is_letter[1:-1]])
-    return np.unique(np.concatenate(grams), return_counts=True)
+    padded, parts = f" {text}  ", []
+    for start in range(0, len(text) + 1, _CHARACTERS_AT_ONCE):
+        stretch = fold(code_points(padded[start : start + _CHARACTERS_AT_ONCE + 2]), table)
+        singles = stretch[:-2].astype(np.int64)
+        pairs = singles << _BITS_PER_LETTER | stretch[1:-1]
+        triples = pairs << _BITS_PER_LETTER | stretch[2:]
+        first, second = singles != BLANK, stretch[1:-1] != BLANK
+        grams = np.concatenate((singles[first], pairs[first | second], triples[second]))
+        parts.append(np.unique(grams, return_counts=True))
+    return _merge(parts)
 
 
 def _partial_counts(
@@ -48,11 +64,8 @@ def _partial_counts(
     def merged() -> Iterator[pa.RecordBatch]:
         while pending:
             lang, documents = pending.popitem()
-            grams, counts = map(np.concatenate, zip(*documents))
-            distinct, places = np.unique(grams, return_inverse=True)
-            totals = np.bincount(places, counts).astype(np.int64)
-            langs = pa.repeat(lang, len(distinct))
-            yield pa.record_batch({"lang": langs, "gram": distinct, "n": totals})
+            grams, counts = _merge(documents)
+            yield pa.record_batch({"lang": pa.repeat(lang, len(grams)), "gram": grams, "n": counts})
 
     for batch in batches:
         for lang, text in zip(*batch.columns):

@@ -3,6 +3,9 @@
 Only documents are labelled, but the model scores sentences, so it can point at those that offend.
 """
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -14,7 +17,8 @@ from orderlens.llm.letters import BLANK, code_points, fold, folding_table
 from orderlens.llm.noisy_or import FEATURE_BITS, Bag, NoisyOr, chance, fit_noisy_or, hazard
 from orderlens.sources.scratch import materialize
 
-_SENTENCE_ENDS = code_points(".!?\n。！？")
+_SENTENCE_ENDS = ".!?\n。！？"
+_CHARACTERS_AT_ONCE = 2**18
 
 # A word is known by its first 4, 5 and 6 letters and by all, so inflected forms share weight.
 _PREFIXES = np.array([4, 5, 6, np.iinfo(np.int32).max])
@@ -40,13 +44,18 @@ def _sentences(text: str | None, table: np.ndarray) -> tuple[Bag, np.ndarray, np
 
     starts = places[firsts]
     marks = np.flatnonzero((letters == BLANK) & (points != BLANK))
-    stops = marks[(points[marks, None] == _SENTENCE_ENDS).any(axis=1)]
+    stops = marks[(points[marks, None] == code_points(_SENTENCE_ENDS)).any(axis=1)]
     openers = np.flatnonzero(np.diff(np.searchsorted(stops, starts), prepend=-1))
     n_words = np.diff(openers, append=len(starts))
     bag = Bag(features.ravel().astype(np.int32), (n_words * len(_PREFIXES)).astype(np.int32))
     return bag, starts[openers], (starts + lengths)[openers + n_words - 1]
 
 
+def _stretches(text: str | None) -> Iterator[re.Match]:
+    """A text in long runs of whole sentences, which bound the memory that scoring it takes."""
+    return re.finditer(f"(?s).{{1,{_CHARACTERS_AT_ONCE}}}[^{_SENTENCE_ENDS}]*", text or "")
+
+
 def _training_sample(
     docs: DataFrame, labelled: DataFrame, max_documents: int, max_characters: int
 ) -> DataFrame:
@@ -123,12 +132,16 @@ def score_toxicity(docs: DataFrame, model: NoisyOr, sentence_threshold: float =
     table = folding_table()
 
     def verdict(text: str | None, weights: np.ndarray) -> tuple[float, list[tuple]]:
-        bag, starts, ends = _sentences(text, table)
-        log_odds = model.bias + np.bincount(bag.owners, weights[bag.features])
-        hazards = hazard(log_odds) - hazard(model.bias)
-        scores = chance(hazards)
-        offends = scores >= sentence_threshold
-        return chance(hazards.sum()), list(zip(starts[offends], ends[offends], scores[offends]))
+        total, offending = 0.0, []
+        for stretch in _stretches(text):
+            bag, *bounds = _sentences(stretch[0], table)
+            log_odds = model.bias + np.bincount(bag.owners, weights[bag.features])
+            hazards = hazard(log_odds) - hazard(model.bias)
+            offends = chance(hazards) >= sentence_threshold
+            places = (stretch.start() + bound[offends] for bound in bounds)
+            offending += zip(*places, chance(hazards[offends]))
+            total += hazards.sum()
+        return chance(total), offending
 
     @F.arrow_udf(from_arrow_type(_VERDICT))
     def verdicts(texts: pa.Array) -> pa.Array:

@@ -35,6 +35,7 @@ def profile(texts, size):
 
 def test_scores_equal_the_out_of_place_measure(spark, monkeypatch):
     monkeypatch.setattr(language, "_COUNTS_BEFORE_MERGING", 700)
+    monkeypatch.setattr(language, "_CHARACTERS_AT_ONCE", 97)
     texts = [prose(-n, n, lang).upper() for n in (1, 5, 400) for lang in SYLLABLES]
     profiles = learn_profiles(table(spark, TRAINING), profile_size=120)
     result = by_id(identify_languages(docs_of(spark, texts), profiles, 50), "lang_pred", "score")
