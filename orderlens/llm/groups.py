@@ -42,6 +42,8 @@ def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
 
     Repeats are dropped before the shuffle. Which row stays does not depend on the partitioning.
     """
-    packed = docs.select(key.alias("key"), F.struct("*").alias("row"))
+    # Stored keys have nullable fields. A join that had to cast to that would shuffle once more.
+    as_stored = key.cast(docs.select(key).dtypes[0][1])
+    packed = docs.select(as_stored.alias("key"), F.struct("*").alias("row"))
     other_columns = F.to_json(F.col("row").dropFields("text"))
     return top_per_group(packed, ["key"], [other_columns], 1, "place").drop("place")

@@ -3,8 +3,10 @@
 import pytest
 
 from orderlens.llm import queries
+from orderlens.llm.mixing import Mix, mix_sources
+from orderlens.llm.simhash import drop_near_duplicates
 from tests.event_log import recorded
-from tests.llm.corpus import doc, prose, write_corpus
+from tests.llm.corpus import doc, docs_of, prose, write_corpus
 
 WITHOUT_PYTHON = [
     queries.maximal_chats,
@@ -33,3 +35,14 @@ def test_no_python_and_no_cross_join_runs_on_the_executors(spark, as_if_large, t
     with recorded(spark) as run:
         assert query(spark, folder).toArrow().num_rows == 1
     assert run.plans and not run.slow_paths
+
+
+def test_whole_rows_are_shuffled_once_to_drop_copies_and_twice_to_mix(spark, as_if_large, capsys):
+    def shuffles_of_rows(result):
+        result.explain("formatted")
+        steps = capsys.readouterr().out.split("\n\n")
+        return sum(") Exchange\n" in step and "row#" in step for step in steps)
+
+    docs = docs_of(spark, [prose(1)])
+    assert shuffles_of_rows(drop_near_duplicates(docs)) == 1
+    assert shuffles_of_rows(mix_sources(docs, Mix([1], min_shards=2))) == 2
