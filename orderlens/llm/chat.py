@@ -4,19 +4,20 @@ A service that logs every request stores a conversation again after each turn, u
 Training on all of these would repeat the early turns many times, so only the longest one is kept.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.columns import whole_text
-from orderlens.llm.groups import sums_before
 from orderlens.operators.joins import join_salted, join_stored
 from orderlens.operators.ranking import number_rows
 from orderlens.sources.scratch import materialize
 
 _MESSAGE = ["conv_id", "turn", "digest"]
-_HASH_HALVES = ("low", "high")
+_HASH_HALVES = ["low", "high"]
+_HASH = "struct<low:bigint,high:bigint>"
 _SPANS = "array<struct<role:string,start:int,end:int>>"
 
 
@@ -29,76 +30,110 @@ class ChatTemplate:
     after_text: str = "<|im_end|>\n"
 
 
+def _hash(half: Callable[[str], Column]) -> Column:
+    """A hash of 128 bits, from a function that gives each half by its name."""
+    return F.struct(*map(half, _HASH_HALVES)).cast(_HASH)
+
+
+def _digest(*values: Column) -> Column:
+    return _hash(lambda half: F.xxhash64(F.lit(half), *values))
+
+
+def _xor(first: Column, second: Column) -> Column:
+    return _hash(lambda half: first[half].bitwiseXOR(second[half]))
+
+
+def _empty_hash() -> Column:
+    return _hash(lambda _: F.lit(0))
+
+
 def _messages(turns: DataFrame) -> DataFrame:
-    role = F.coalesce("role", F.lit("unknown"))
-    content = F.concat_ws(":", F.length(role), role, whole_text())
-    return turns.where(F.col("conv_id").isNotNull()).select(
+    filled = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
         F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn"),
-        F.unhex(F.sha2(content, 256)).alias("digest"),
-        role.alias("role"),
+        F.coalesce("role", F.lit("unknown")).alias("role"),
         whole_text().alias("text"),
     )
+    return filled.withColumn("digest", _digest(F.col("role"), F.col("text")))
 
 
-def _positions(messages: DataFrame, turns_per_part: int) -> DataFrame:
-    """Each distinct message, without its text, with its ``position`` and ``part``, both from 0."""
-    numbered = number_rows(messages.select(_MESSAGE).distinct(), _MESSAGE, "number")
+def _in_parts(messages: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each message's ``part``, from 0. Only long conversations are sorted to find it."""
+    sizes = messages.groupBy("conv_id").count()
+    long_ids = materialize(sizes.where(F.col("count") > turns_per_part).select("conv_id"))
+    short, long = (
+        join_stored(messages, long_ids, "conv_id", ["turn", "digest"], how)
+        for how in ("left_anti", "left_semi")
+    )
+    numbered = number_rows(long.select(_MESSAGE).distinct(), _MESSAGE, "number")
     firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
-    return (
-        join_salted(numbered, firsts, "conv_id", ["number"])
-        .selectExpr(*_MESSAGE, "number - first AS position")
-        .withColumn("part", F.expr(f"position div {turns_per_part}"))
+    places = join_salted(numbered, firsts, "conv_id", ["number"]).selectExpr(
+        *_MESSAGE, f"(number - first) div {turns_per_part} AS part"
     )
+    divided = long.dropDuplicates(_MESSAGE).join(materialize(places), _MESSAGE)
+    return short.withColumn("part", F.lit(0)).unionByName(divided)
 
 
-def _prefix_hashes(placed: DataFrame) -> DataFrame:
-    """The 128-bit rolling hash of a conversation ``before`` and ``after`` each of its messages.
+def _prefix_hashes(parted: DataFrame, turns_per_part: int) -> DataFrame:
+    """Each part's rolling hashes ``before`` each of its messages, and ``after`` the last one.
 
-    Each message adds a hash of its position and content. Unlike a chain of hashes, such a sum can
-    be carried from one part of a long conversation to the next.
+    Each message is XORed in as a hash of its content and its position in the conversation. Unlike
+    a chain of hashes, this lets every part start from zero and take up the earlier ones afterwards.
     """
-    terms = {
-        half: F.xxhash64(F.lit(half), "position", "digest").cast("decimal(20,0)")
-        for half in _HASH_HALVES
-    }
 
-    def rolling_hash(own_share: int) -> Column:
-        sums = {half: F.col(half) + own_share * term for half, term in terms.items()}
-        return F.struct(*(total.cast("decimal(38,0)").alias(half) for half, total in sums.items()))
+    def term(message: Column, place: Column) -> Column:
+        return _digest(F.col("part") * turns_per_part + place, message["digest"])
 
-    return sums_before(placed, "conv_id", "part", ["position"], terms).select(
-        "conv_id",
-        "part",
-        "position",
-        rolling_hash(0).alias("before"),
-        rolling_hash(1).alias("after"),
+    def roll(hashes: Column, following: Column) -> Column:
+        return F.array_append(hashes, _xor(F.element_at(hashes, -1), following))
+
+    terms = F.transform(F.sort_array(F.collect_set(F.struct("turn", "digest"))), term)
+    hashes = F.aggregate(terms, F.array(_empty_hash()), roll).alias("hashes")
+    return (
+        parted.groupBy("conv_id", "part")
+        .agg(hashes)
+        .withColumn("before", F.slice("hashes", 1, F.size("hashes") - 1))
+        .select("conv_id", "part", "before", F.element_at("hashes", -1).alias("after"))
     )
 
 
-def _maximal_parts(hashes: DataFrame) -> DataFrame:
+def _continued(hashes: DataFrame, turns_per_part: int) -> DataFrame:
+    """The hash of every beginning of a conversation that another message follows."""
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    carry = _hash(lambda half: F.bit_xor(f"after.{half}").over(in_order)).alias("carry")
+    full = hashes.where(F.size("before") == turns_per_part)
+    carries = full.select("conv_id", "part", carry).withColumn("part", F.col("part") + 1)
+    first = hashes.where("part = 0").withColumn("carry", _empty_hash())
+    later = hashes.where("part > 0").join(carries, ["conv_id", "part"])
+    prefixes = F.transform("before", lambda own: _xor(own, F.col("carry")))
+    return first.unionByName(later).select(F.inline(prefixes)).distinct()
+
+
+def _maximal_parts(hashes: DataFrame, turns_per_part: int) -> DataFrame:
     """The parts of those conversations that no other one continues."""
     conversations = hashes.groupBy("conv_id").agg(
-        F.max_by("after", "position").alias("hash"), F.count("*").alias("n_turns")
+        *(F.bit_xor(f"after.{half}").alias(half) for half in _HASH_HALVES),
+        F.sum(F.size("before")).alias("n_turns"),
     )
-    distinct = conversations.groupBy("hash", "n_turns").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies")
+    distinct = conversations.groupBy(_HASH_HALVES).agg(
+        F.min("conv_id").alias("conv_id"),
+        F.max("n_turns").alias("n_turns"),
+        F.count("*").alias("n_copies"),
     )
-    continued = hashes.where("position > 0").select(F.col("before").alias("hash")).distinct()
-    maximal = distinct.join(continued, "hash", "left_anti").drop("hash")
-    return maximal.join(hashes.select("conv_id", "part").distinct(), "conv_id")
+    maximal = distinct.join(_continued(hashes, turns_per_part), _HASH_HALVES, "left_anti")
+    part = F.explode(F.expr(f"sequence(0L, (n_turns - 1) div {turns_per_part})"))
+    return maximal.drop(*_HASH_HALVES).withColumn("part", part)
 
 
-def _gathered_parts(messages: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each part's ``messages`` in order. Only those of long conversations look up their part."""
-    long_ids = materialize(placed.where("part = 1").select("conv_id").distinct())
-    short, long = (
-        join_stored(messages, long_ids, "conv_id", ["turn", "digest"], how)
-        for how in ("left_anti", "left_semi")
-    )
-    divided = long.distinct().join(placed.drop("position"), _MESSAGE)
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parted = short.withColumn("part", F.lit(0)).unionByName(divided)
+def _gathered_parts(parted: DataFrame) -> DataFrame:
+    """Each part's ``messages`` in order. Digests are computed anew rather than shuffled."""
+
+    def sortable(message: Column) -> Column:
+        turn, role, text = (message[name] for name in ("turn", "role", "text"))
+        return F.struct(turn, _digest(role, text), role.alias("role"), text.alias("text"))
+
+    distinct = F.collect_set(F.struct("turn", "role", "text"))
+    in_order = F.sort_array(F.transform(distinct, sortable))
     return parted.groupBy("conv_id", "part").agg(in_order.alias("messages"))
 
 
@@ -146,10 +181,11 @@ def format_chats(
     text as empty. Rows without a ``conv_id`` belong to no conversation and are left out. Other
     columns are ignored, and an empty table gives no rows.
     """
-    messages = _messages(turns)
-    placed = materialize(_positions(messages, turns_per_part))
-    kept = _maximal_parts(materialize(_prefix_hashes(placed)))
-    parts = _gathered_parts(messages, placed)
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be at least 1")
+    parted = _in_parts(_messages(turns), turns_per_part)
+    kept = _maximal_parts(materialize(_prefix_hashes(parted, turns_per_part)), turns_per_part)
+    parts = _gathered_parts(parted)
     return parts.join(kept, ["conv_id", "part"]).select(
         "conv_id",
         "part",

@@ -24,7 +24,7 @@ def read_back(result):
     return chats
 
 
-@pytest.mark.parametrize("turns_per_part", [1024, 2])
+@pytest.mark.parametrize("turns_per_part", [1024, 2, 1])
 def test_exactly_the_maximal_conversations_stay_however_they_are_numbered(spark, turns_per_part):
     dice = random.Random(3)
     choices = [("user", "hi"), ("assistant", "hi"), ("user", "olá 🙂")]
@@ -70,3 +70,12 @@ def test_parts_are_bounded_and_full_whatever_the_turn_numbers(spark):
     result = format_chats(table(spark, unnumbered + timed, "conversations"), turns_per_part=100)
     sizes = rows_of(result.selectExpr("conv_id", "part", "size(spans)"))
     assert sorted(sizes) == [(1, 0, 100), (1, 1, 100), (1, 2, 50), (2, 0, 3)]
+
+
+def test_repeated_rows_that_overflow_a_part_still_match_the_plain_conversation(spark):
+    opening = [("user", "a"), ("assistant", "b")]
+    turns = logged(1, opening) * 50 + logged(2, opening) + logged(3, opening[:1]) * 50
+    turns += logged(4, opening[::-1])
+    result = format_chats(table(spark, turns, "conversations"), turns_per_part=4)
+    kept = sorted(rows_of(result, "conv_id", "part", "n_turns", "n_copies"))
+    assert kept == [(1, 0, 2, 2), (4, 0, 2, 1)]
