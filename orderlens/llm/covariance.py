@@ -23,6 +23,7 @@ MAX_BROADCAST_GROUPS = 5000
 
 _BANDS_PER_DOUBLING = 16
 _CLOSEST_BAND = 2.0**-20
+_BINS_PER_FLOOR = 256
 
 
 def chi_square_cdf(value: float, degrees: int) -> float:
@@ -122,10 +123,28 @@ class RobustCovariance:
         inverted = models.withColumn("inverse", invert(covariance, len(self.floors)))
         return inverted.select(*models.columns, "inverse.*")
 
+    def _quartiles(self, points: DataFrame) -> DataFrame:
+        """Each group's ``q``: the three quartiles of each coordinate, from a histogram.
+
+        Bins widen with their distance from zero, so their number is bounded. Unlike a sketch, the
+        counts do not depend on the order of the rows, and many tasks share a large group's.
+        """
+        floor = F.lit([float(floor) for floor in self.floors])[F.col("axis")]
+        number = F.rint(F.asinh(F.col("value") / floor) * _BINS_PER_FLOOR)
+        middle = F.sinh(F.col("bin") / _BINS_PER_FLOOR) * floor
+        return (
+            points.select("group", F.posexplode("vector").alias("axis", "value"))
+            .groupBy("group", "axis", number.alias("bin"))
+            .count()
+            .groupBy("group", "axis")
+            .agg(F.percentile(middle, [0.25, 0.5, 0.75], F.col("count")).alias("q"))
+            .groupBy("group")
+            .agg(F.sort_array(F.collect_list(F.struct("axis", "q")))["q"].alias("q"))
+        )
+
     def _starts(self, points: DataFrame) -> DataFrame:
         """Two shapes around the medians: that of the floors, and that of the quartile ranges."""
-        quartiles = [F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75]) for i in self._axes]
-        summary = points.groupBy("group").agg(F.array(*quartiles).alias("q"))
+        summary = self._quartiles(points)
         q = F.col("q")
         scatter = [
             F.col("start") * (q[i][2] - q[i][0]) ** 2 if i == j else F.lit(0.0)
