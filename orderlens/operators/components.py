@@ -10,7 +10,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderlens.operators.joins import lookup
+from orderlens.operators.joins import join_salted, lookup
 from orderlens.sources.parquet import write_parquet
 from orderlens.sources.scratch import materialize, temporary_folder
 
@@ -20,9 +20,12 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach each node's larger neighbours to its least neighbour."""
+    """Attach each node's larger neighbours to its least neighbour.
+
+    As a component contracts, nearly all its edges come to share one ``low``, so the join is salted.
+    """
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    moved = lookup(edges, least, ["low"], "left")
+    moved = join_salted(edges, least, "low", ["high"], "left")
     return moved.select("high", F.coalesce("least", "low").alias("low"))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.catalog import QUERIES
+from orderlens.operators.components import connected_components
 from orderlens.operators.payments import processed_before
 from orderlens.plans.stored.documents import build_documents
 from orderlens.plans.stored.incremental import IncrementalReport
@@ -74,6 +75,16 @@ def test_repeated_lines_add_nothing_to_the_shuffle_of_documents(spark):
     assert shuffled(20_000) <= 1.1 * shuffled(1)
 
 
+def test_the_edges_of_one_large_component_are_contracted_by_many_tasks(spark):
+    # Node 1 is linked to all others, and has to hand them over to node 0.
+    star = spark.range(8000).selectExpr("id AS a", "1L AS b")
+    with recorded(spark) as run:
+        components = connected_components(star, "a", "b")
+    assert rows_of(components.groupBy("component").count()) == [(0, 8000)]
+    tasks = [task for stage in run.stages.values() for task in stage]
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4000
+
+
 def test_a_merge_shuffles_no_more_when_the_history_is_ten_times_larger(spark, tmp_path):
     def shuffled(n_orders):
         report = IncrementalReport(spark, str(tmp_path / f"of {n_orders} orders"))
