@@ -144,6 +144,14 @@ def test_few_distinct_customers_each_get_a_segment_ordered_by_spending(spark, di
     assert [segment for _, segment in segments] == [*range(distinct_points), *[0] * 50]
 
 
+def test_a_segment_that_stays_empty_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr("orderlens.models.segments._ATTEMPTS", 2)
+    monkeypatch.setattr("pyspark.ml.clustering.KMeansSummary.clusterSizes", [2, 0])
+    items = items_of(spark, line(price="1", customer=1), line(price="50", customer=2))
+    with pytest.raises(RuntimeError, match="empty in 2 attempts"):
+        segment_customers(items)
+
+
 def test_the_forecast_beats_repeating_the_last_four_weeks(spark, large_shop_tables):
     counts = """
         SELECT uf, data_pedido::DATE, count(DISTINCT id_pedido) FROM usable_lines GROUP BY ALL
