@@ -6,15 +6,20 @@ on the way down, and the pair is dropped with all its descendants once they exce
 See Tang et al., "Efficient Processing of Hamming-Distance-Based Similarity-Search Queries Over
 MapReduce" (EDBT 2015).
 
-Fingerprints within k bits agree on one of k + 1 blocks of bits. Each is therefore entered k + 1
-times, rotated so that another block leads, and only nodes that share a leading block (a *bucket*)
-are compared. The sorted entries are cut into pages of fixed size whatever their buckets, so a
-crowded bucket spans many tasks. Spark descends from the root to pairs of pages, and NumPy descends
-from there to single fingerprints.
+If the bits are cut into k + r blocks, fingerprints within k bits agree on r of them. Each is
+therefore entered once for every choice of r blocks, with those moved to the front, and only nodes
+that share these leading bits (a *bucket*) are compared. A greater r costs more entries and gives
+far smaller buckets, so it grows with the number of fingerprints; the links connect the same groups.
+
+The sorted entries are cut into pages of fixed size whatever their buckets, so a crowded bucket
+spans many tasks. Spark descends from the root to pairs of pages, and NumPy descends from there to
+single fingerprints.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -26,11 +31,15 @@ from orderlens.operators.ranking import number_rows
 from orderlens.sources.scratch import materialize
 
 _BITS = 64
-_BUCKET_BITS = 32
+_BUCKET_BITS = 40
+_MAX_LEADING_BLOCKS = 4
 _UPPER_FAN_OUT = 64
 _NODE = ("node", "first", "last", "ones", "zeros")
 _PAIRS_AT_ONCE = 2**16
 
+# Sorting and storing an entry takes about as long as searching a bucket of this size for it.
+_NEIGHBOURS_PER_ENTRY = 1500
+
 
 def with_gray_rank(rows: DataFrame, code: Column) -> DataFrame:
     """Add as ``rank`` the place of a 64-bit code in the reflected Gray sequence."""
@@ -40,15 +49,42 @@ def with_gray_rank(rows: DataFrame, code: Column) -> DataFrame:
     return ranked
 
 
-def _entries(fingerprints: DataFrame, max_distance: int) -> DataFrame:
-    edges = [_BITS * block // (max_distance + 1) for block in range(max_distance + 2)]
-    blocks = [
-        F.struct(F.lit(start).alias("start"), F.lit(min(end - start, _BUCKET_BITS)).alias("width"))
-        for start, end in zip(edges, edges[1:])
-    ]
-    rotated = F.expr(f"shiftleft(fingerprint, start) | (fingerprint >>> ({_BITS} - start))")
-    bucket = F.expr(f"shiftleft(bigint(start), {_BUCKET_BITS}) | (rank >>> ({_BITS} - width))")
-    ranked = with_gray_rank(fingerprints.select("fingerprint", F.inline(F.array(*blocks))), rotated)
+def cheapest_leading_blocks(n_fingerprints: int, max_distance: int) -> int:
+    """The number of leading blocks with the least work for evenly spread fingerprints."""
+
+    def work_per_fingerprint(leading: int) -> float:
+        n_blocks = max_distance + leading
+        bucket_size = n_fingerprints / 2 ** min(_BITS * leading / n_blocks, _BUCKET_BITS)
+        return math.comb(n_blocks, leading) * (_NEIGHBOURS_PER_ENTRY + bucket_size)
+
+    most = min(_MAX_LEADING_BLOCKS, _BITS - max_distance)
+    return min(range(1, most + 1), key=work_per_fingerprint)
+
+
+def _arrangements(widths: list[int], leading_blocks: int) -> Iterator[Column]:
+    """Each ``choice`` of leading blocks, their ``width``, and the ``shifts`` of all blocks."""
+    blocks = range(len(widths))
+    for choice, leading in enumerate(combinations(blocks, leading_blocks)):
+        order = [*leading, *(block for block in blocks if block not in leading)]
+        ends = dict(zip(order, accumulate(widths[block] for block in order)))
+        yield F.struct(
+            F.lit(choice).cast("long").alias("choice"),
+            F.lit(min(ends[leading[-1]], _BUCKET_BITS)).alias("width"),
+            F.lit([_BITS - ends[block] for block in blocks]).alias("shifts"),
+        )
+
+
+def _entries(fingerprints: DataFrame, max_distance: int, leading_blocks: int) -> DataFrame:
+    n_blocks = max_distance + leading_blocks
+    starts = [_BITS * block // n_blocks for block in range(n_blocks + 1)]
+    widths = [end - start for start, end in zip(starts, starts[1:])]
+    moved = " | ".join(
+        f"shiftleft(shiftleft(fingerprint, {start}) >>> {_BITS - width}, shifts[{block}])"
+        for block, (start, width) in enumerate(zip(starts, widths))
+    )
+    arrangements = F.inline(F.array(*_arrangements(widths, leading_blocks)))
+    ranked = with_gray_rank(fingerprints.select("fingerprint", arrangements), F.expr(moved))
+    bucket = F.expr(f"shiftleft(choice, {_BUCKET_BITS}) | (rank >>> ({_BITS} - width))")
     return ranked.select(bucket.alias("bucket"), "rank", "fingerprint")
 
 
@@ -176,15 +212,27 @@ def _spanning_links(
             yield pa.record_batch({"a": values[linked], "b": values[roots[linked]]})
 
 
-def hamming_links(fingerprints: DataFrame, max_distance: int, page_size: int = 2048) -> DataFrame:
+def hamming_links(
+    fingerprints: DataFrame,
+    max_distance: int,
+    page_size: int = 2048,
+    leading_blocks: int | None = None,
+) -> DataFrame:
     """Links ``a``, ``b`` that connect the same groups as all pairs within ``max_distance`` bits.
 
     ``fingerprints`` holds distinct values in its column ``fingerprint``. A pair of pages returns a
     spanning forest of its close pairs, so a dense group never gives all of its pairs.
+
+    ``page_size`` and ``leading_blocks`` change only the cost. Without the latter, the fingerprints
+    are counted to choose it, so they should be stored.
     """
     if not 0 <= max_distance < _BITS or page_size < 2:
         raise ValueError("max_distance must be from 0 to 63, and page_size at least 2")
-    pages = materialize(_pages(_entries(fingerprints, max_distance), page_size))
+    if leading_blocks is None:
+        leading_blocks = cheapest_leading_blocks(fingerprints.count(), max_distance)
+    if not 1 <= leading_blocks <= min(_MAX_LEADING_BLOCKS, _BITS - max_distance):
+        raise ValueError(f"{leading_blocks} blocks cannot lead at a distance of {max_distance}")
+    pages = materialize(_pages(_entries(fingerprints, max_distance, leading_blocks), page_size))
     pairs = _contents(page_pairs(pages, max_distance), pages)
     link = partial(_spanning_links, max_distance=max_distance, height=(page_size - 1).bit_length())
     return pairs.selectExpr("a = b", "in_a", "in_b").mapInArrow(link, "a long, b long")

@@ -7,7 +7,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from orderlens.llm.gray_index import hamming_links, with_gray_rank
+from orderlens.llm.gray_index import cheapest_leading_blocks, hamming_links, with_gray_rank
 from orderlens.llm.queries import simhash_components
 from orderlens.llm.simhash import drop_near_duplicates
 from tests.llm.corpus import (
@@ -57,9 +57,19 @@ def test_the_gray_rank_undoes_the_gray_code(spark):
 
 
 @pytest.mark.parametrize(
-    ("max_distance", "page_size"), [(4, 2048), (4, 13), (7, 100), (1, 2), (0, 9)]
+    ("max_distance", "page_size", "leading_blocks"),
+    [
+        (4, 2048, None),
+        (4, 13, None),
+        (7, 100, None),
+        (1, 2, None),
+        (0, 9, None),
+        (4, 100, 2),
+        (4, 512, 4),
+        (1, 64, 3),
+    ],
 )
-def test_the_index_connects_what_all_pairs_would(spark, max_distance, page_size):
+def test_the_index_connects_what_all_pairs_would(spark, max_distance, page_size, leading_blocks):
     dice = random.Random(page_size)
 
     def flipped(value, count, among=range(64)):
@@ -72,11 +82,17 @@ def test_the_index_connects_what_all_pairs_would(spark, max_distance, page_size)
     signed = {(value + 2**63) % 2**64 - 2**63 for value in values}
     fingerprints = spark.createDataFrame(zip(signed), "fingerprint long")
 
-    links = rows_of(hamming_links(fingerprints, max_distance, page_size))
+    links = rows_of(hamming_links(fingerprints, max_distance, page_size, leading_blocks))
     expected = close_pairs(dict(zip(signed, signed)), max_distance)
     assert least_reachable(signed, links) == least_reachable(signed, expected)
 
 
+def test_buckets_stay_within_two_pages_up_to_a_trillion_fingerprints():
+    chosen = {2**power: cheapest_leading_blocks(2**power, 4) for power in range(41)}
+    assert all(n / 2 ** (64 * leading / (4 + leading)) < 4096 for n, leading in chosen.items())
+    assert cheapest_leading_blocks(0, 4) == chosen[2**20] == 1
+
+
 def test_a_dense_group_gives_far_fewer_links_than_it_has_close_pairs(spark):
     # Each of these has 793 others within four bits.
     links = rows_of(hamming_links(spark.range(4096).toDF("fingerprint"), 4))
