@@ -14,7 +14,7 @@ from orderlens.llm.gray_index import hamming_links
 from orderlens.llm.groups import document_key, one_row_per_key
 from orderlens.llm.shingles import shingle_hashes
 from orderlens.operators.components import connected_components
-from orderlens.operators.joins import join_salted
+from orderlens.operators.joins import join_salted, join_stored
 from orderlens.sources.scratch import materialize
 
 
@@ -51,8 +51,8 @@ def near_duplicate_groups(
 
     components = connected_components(hamming_links(distinct, max_distance), "a", "b")
     members = distinct.join(components.toDF("fingerprint", "component"), "fingerprint")
-    leaders = members.groupBy("component").agg(F.min("senior").alias("leader"))
-    linked = join_salted(components, leaders, "component", ["node"])
+    leaders = materialize(members.groupBy("component").agg(F.min("senior").alias("leader")))
+    linked = join_stored(components, leaders, "component", ["node"])
     led = distinct.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
     led = led.select("fingerprint", F.coalesce("leader", "senior")["key"].alias("leader"))
     return join_salted(rows, led, "fingerprint", ["key"]).select("key", "fingerprint", "leader")
