@@ -179,7 +179,10 @@ def encode_documents(docs: DataFrame, codec: PieceCodec) -> DataFrame:
 
     @F.arrow_udf(from_arrow_type(_ENCODING))
     def encode(texts: pa.Array) -> pa.Array:
-        return codec.encode(texts)
+        encoded = codec.encode(texts)
+        # Arrow would keep the freed working memory, about 100 MB, for as long as the worker lives.
+        pa.default_memory_pool().release_unused()
+        return encoded
 
     return with_fields(docs, encode(F.col("text")))
 
