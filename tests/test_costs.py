@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderlens.catalog import QUERIES
+from orderlens.models import recommendations
 from orderlens.operators.components import connected_components
 from orderlens.operators.payments import processed_before
 from orderlens.plans.stored.documents import build_documents
@@ -137,3 +138,33 @@ def test_one_orders_declines_are_recounted_by_many_tasks_within_bounds(spark, tm
     assert scans and all("LessThan(declined_at,2025-03-08" in filters for filters in scans)
     tasks = [task for stage in run.stages.values() for task in stage]
     assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 2000
+
+
+def baskets(spark):
+    """Lines of 200 customers, who each buy 10 of the 100 products of one of 4 departments."""
+    product = "concat(n div 10 % 4, ' ', pmod(hash(n), 100))"
+    return times(items_of(spark, line()), 2000, id_cliente="n div 10", produto=product)
+
+
+def test_offers_are_scored_where_their_customer_is(spark):
+    with recorded(spark) as run:
+        assert recommendations.recommend(baskets(spark), date(2026, 1, 1)).count() == 2000
+    shuffles = [
+        sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        for tasks in run.stages.values()
+    ]
+    # Nothing outnumbers the votes, of which a purchase casts nine at most.
+    assert max(shuffles) <= 9 * 2000
+
+
+def test_large_accounts_and_rare_products_change_no_suggestion(spark, set_conf, monkeypatch):
+    def suggested():
+        return sorted(rows_of(recommendations.recommend(items, date(2026, 1, 1), count=2)))
+
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    bought = ["abc", "ab", "bd", "cde", "a", "ef"]
+    items = items_of(spark, *(line(product=p, customer=n) for n in range(6) for p in bought[n]))
+    expected = suggested()
+    monkeypatch.setattr(recommendations, "_PURCHASES_PER_TASK", 2)
+    monkeypatch.setattr(recommendations, "_BROADCAST_OFFERS", 8)
+    assert suggested() == expected and len(expected) == 12
