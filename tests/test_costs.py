@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderlens.catalog import QUERIES
 from orderlens.models import recommendations
 from orderlens.operators.components import connected_components
+from orderlens.operators.joins import join_salted
 from orderlens.operators.payments import processed_before
 from orderlens.plans.stored.documents import build_documents
 from orderlens.plans.stored.incremental import IncrementalReport
@@ -168,3 +169,15 @@ def test_large_accounts_and_rare_products_change_no_suggestion(spark, set_conf,
     monkeypatch.setattr(recommendations, "_PURCHASES_PER_TASK", 2)
     monkeypatch.setattr(recommendations, "_BROADCAST_OFFERS", 8)
     assert suggested() == expected and len(expected) == 12
+
+
+def test_a_salted_join_spreads_crowded_and_null_keys_and_copies_no_others(spark):
+    key = "CASE id % 4 WHEN 0 THEN -1 WHEN 1 THEN NULL ELSE id div 40 END AS key"
+    rows = spark.range(16_000).selectExpr(key, "id")
+    summary = spark.range(-1, 400).selectExpr("id AS key", "id AS value")
+    with recorded(spark) as run:
+        joined = rows_of(join_salted(rows, summary, "key", ["id"], "left"), "key", "value")
+    assert len(joined) == 16_000 and all(key == value for key, value in joined)
+    assert run.shuffled_rows < 1.1 * 16_000
+    tasks = [task for stage in run.stages.values() for task in stage]
+    assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4000
