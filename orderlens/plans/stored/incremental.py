@@ -41,6 +41,7 @@ class IncrementalReport:
     may come in any later batch. A merge recomputes and writes only the orders that its batch names.
 
     Facts lie in ``buckets`` of the order id, so a merge shuffles its batch but never the history.
+    Its joins go bucket by bucket and are never broadcast, which keeps batches off the driver.
     Within a file, declines are sorted apart from totals, and each scan skips the other kind.
     """
 
@@ -81,13 +82,13 @@ class IncrementalReport:
         history, is_decline = self._facts.scan(), F.col("data_pedido").isNull()
 
         def of_orders(kind: Column, orders: DataFrame) -> DataFrame:
-            named = orders.select("id_pedido")
+            named = orders.select("id_pedido").hint("merge")
             return _add_up(history.where(kind).join(named, "id_pedido", "left_semi"))
 
         declines = of_orders(is_decline, self._facts.read_batch(batch))
         total = F.col("subtotal").cast(ORDER_TOTAL).alias("valor_total_pedido")
         totals = of_orders(~is_decline, declines).select(*TOTAL_KEYS, total)
-        methods = declines.select("id_pedido", "forma_pagamento", "copies")
+        methods = declines.select("id_pedido", "forma_pagamento", "copies").hint("merge")
         self._report.upsert(batch, match_payments(totals, methods))
 
     def folded(self) -> DataFrame:

@@ -181,3 +181,13 @@ def test_a_salted_join_spreads_crowded_and_null_keys_and_copies_no_others(spark)
     assert run.shuffled_rows < 1.1 * 16_000
     tasks = [task for stage in run.stages.values() for task in stage]
     assert 0 < max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4000
+
+
+def test_a_merge_broadcasts_nothing_through_the_driver(spark, set_conf, tmp_path):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": "10m"})
+    report = IncrementalReport(spark, str(tmp_path), buckets=2)
+    feeds = (items_of(spark, line()), payments_of(spark, payment()))
+    with recorded(spark) as run:
+        report.merge(0, *(times(feed, 20_000, id_pedido="md5(string(n))") for feed in feeds))
+    assert report.folded().count() == 20_000
+    assert max(task["Result Size"] for tasks in run.stages.values() for task in tasks) < 100_000
