@@ -7,6 +7,7 @@ from orderlens.functions.money import line_amount
 from orderlens.functions.outcomes import fraud_verdict
 from orderlens.operators.cleaning import require_keys
 from orderlens.operators.joins import lookup
+from orderlens.operators.membership import flag_candidates
 from orderlens.operators.repeats import count_copies
 from orderlens.sources.scratch import materialize
 
@@ -34,6 +35,20 @@ def _sorted_lists() -> list[Column]:
     ]
 
 
+def _order_value() -> Column:
+    return F.sum(line_amount() * F.col("copies")).alias("order_value")
+
+
+def _whole_orders(elements: DataFrame) -> DataFrame:
+    """One row per order that has a line, with its value and its counted elements."""
+    return (
+        count_copies(elements)
+        .groupBy("id_pedido")
+        .agg(_order_value(), *_sorted_lists())
+        .where(F.size("order_lines") > 0)
+    )
+
+
 def _repeated(element: Column) -> Column:
     return F.array_repeat(element.dropFields("copies"), element["copies"].cast("int"))
 
@@ -45,28 +60,17 @@ def build_documents(items: DataFrame, payments: DataFrame) -> DataFrame:
     must still fit in one task. Use ``build_pages`` where it may not.
     """
     lists = {name: F.flatten(F.transform(name, _repeated)) for name in ("order_lines", "payments")}
-    return (
-        count_copies(_elements(items, payments))
-        .groupBy("id_pedido")
-        .agg(F.sum(line_amount() * F.col("copies")).alias("order_value"), *_sorted_lists())
-        .where(F.size("order_lines") > 0)
-        .withColumns(lists)
-    )
-
+    return _whole_orders(_elements(items, payments)).withColumns(lists)
 
-def build_pages(items: DataFrame, payments: DataFrame, page_size: int = 100) -> DataFrame:
-    """The same contents as ``build_documents``, in pages of about ``page_size`` elements at most.
 
-    Equal elements are given once, with their number of ``copies``. A large order's elements are
-    dealt out to its pages by a hash, so that no task ever holds the whole order.
-    """
-    elements = _elements(items, payments)
+def _dealt_pages(elements: DataFrame, page_size: int) -> DataFrame:
+    """The pages of orders of any size, none of which gathers in one task."""
     counted = materialize(count_copies(elements))
     orders = (
         counted.groupBy("id_pedido")
         .agg(
             F.ceil(F.count("*") / page_size).alias("page_count"),
-            F.sum(line_amount() * F.col("copies")).alias("order_value"),
+            _order_value(),
             F.bool_or("is_line").alias("has_line"),
         )
         .where("has_line")
@@ -79,6 +83,25 @@ def build_pages(items: DataFrame, payments: DataFrame, page_size: int = 100) ->
     )
 
 
+def build_pages(items: DataFrame, payments: DataFrame, page_size: int = 100) -> DataFrame:
+    """The same contents as ``build_documents``, in pages of about ``page_size`` elements at most.
+
+    Equal elements are given once, with their number of ``copies``. A large order's elements are
+    dealt out to its pages by a hash, so that no task ever holds the whole order. Orders that are
+    sure to fit on one page, as nearly all are, take a single shuffle.
+    """
+    elements = _elements(items, payments)
+    # Counting by a hash spares shuffling the ids. A collision can only overstate a size.
+    hashed = elements.withColumn("_order", F.xxhash64("id_pedido"))
+    long_orders = hashed.groupBy("_order").count().where(F.col("count") > page_size)
+    flagged = flag_candidates(hashed, materialize(long_orders), "_order", "_may_be_long")
+    short = flagged.where(~F.col("_may_be_long")).select(elements.columns)
+    rest = flagged.where("_may_be_long").select(elements.columns)
+    only_page = dict.fromkeys(("page", "page_count"), F.lit(1))
+    single = _whole_orders(short.repartition("id_pedido")).withColumns(only_page)
+    return _dealt_pages(rest, page_size).unionByName(single)
+
+
 def export_documents(documents: DataFrame, path: str) -> DataFrame:
     """Replace a folder with the documents as JSON Lines, and return them as read back."""
     documents.write.json(path, mode="overwrite", ignoreNullFields=False)

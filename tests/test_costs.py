@@ -10,7 +10,7 @@ from orderlens.models import recommendations
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import join_salted
 from orderlens.operators.payments import processed_before
-from orderlens.plans.stored.documents import build_documents
+from orderlens.plans.stored.documents import build_documents, build_pages
 from orderlens.plans.stored.incremental import IncrementalReport
 from orderlens.sources.scratch import materialize
 from orderlens.sources.tables import Tables
@@ -191,3 +191,13 @@ def test_a_merge_broadcasts_nothing_through_the_driver(spark, set_conf, tmp_path
         report.merge(0, *(times(feed, 20_000, id_pedido="md5(string(n))") for feed in feeds))
     assert report.folded().count() == 20_000
     assert max(task["Result Size"] for tasks in run.stages.values() for task in tasks) < 100_000
+
+
+def test_orders_that_fit_on_one_page_are_shuffled_once(spark):
+    order = "string(least(n div 10, 380))"
+    items = times(items_of(spark, line()), 4000, id_pedido=order, produto="string(n)")
+    with recorded(spark) as run:
+        pages = rows_of(build_pages(items, payments_of(spark)), "page", "page_count")
+    assert sorted(pages) == [(1, 1)] * 380 + [(1, 2), (2, 2)]
+    assert run.shuffled_rows < 1.3 * 4000
+    assert run.total("Output Metrics", "Records Written") < 400
