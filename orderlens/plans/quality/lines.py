@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from orderlens.functions.money import line_amount
 from orderlens.operators.cleaning import require_keys, stack
 from orderlens.operators.joins import join_stored, lookup
+from orderlens.operators.membership import flag_candidates
 from orderlens.operators.orders import TOTAL_KEYS, usable_lines
 from orderlens.operators.quantiles import exact_percentiles, value_histogram
 from orderlens.operators.repeats import count_copies
@@ -46,23 +47,24 @@ def compare_systems(items: DataFrame, legacy_items: DataFrame) -> DataFrame:
     """
     line = ["id_pedido", "produto", "valor_unitario", "quantidade"]
 
-    def of_orders_in(rows: DataFrame, other: DataFrame) -> DataFrame:
-        order_ids = other.select("id_pedido").distinct()
-        return lookup(count_copies(rows.select(*line)), order_ids, ["id_pedido"], "left_semi")
-
     def count_in(system: str) -> Column:
-        copies = F.when(F.col("system") == system, F.col("copies")).otherwise(0)
-        return F.sum(copies).alias(f"{system}_count")
+        return F.count_if(F.col("system") == system).alias(f"{system}_count")
 
-    current = materialize(of_orders_in(items, legacy_items))
-    surplus = F.col("current_count") - F.col("legacy_count")
-    return (
-        stack("system", legacy=of_orders_in(legacy_items, current), current=current)
-        .groupBy(*line)
-        .agg(count_in("legacy"), count_in("current"))
-        .where(surplus != 0)
-        .withColumn("value_difference", line_amount() * surplus)
+    # Most current lines belong to no older order, and are dropped before any shuffle.
+    current = flag_candidates(items, legacy_items, "id_pedido", "_may_be_shared")
+    lines = stack(
+        "system",
+        legacy=legacy_items.select(line),
+        current=current.where("_may_be_shared").select(line),
     )
+    counted = materialize(
+        require_keys(lines, "id_pedido").groupBy(*line).agg(count_in("legacy"), count_in("current"))
+    )
+    in_both = (F.max("legacy_count") > 0) & (F.max("current_count") > 0)
+    shared = counted.groupBy("id_pedido").agg(in_both.alias("in_both")).where("in_both")
+    surplus = F.col("current_count") - F.col("legacy_count")
+    differing = lookup(counted.where(surplus != 0), shared, ["id_pedido"], "left_semi")
+    return differing.withColumn("value_difference", line_amount() * surplus)
 
 
 def find_price_outliers(items: DataFrame, factor: int = 10, min_lines: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from orderlens.models import recommendations
 from orderlens.operators.components import connected_components
 from orderlens.operators.joins import join_salted
 from orderlens.operators.payments import processed_before
+from orderlens.plans.quality.lines import compare_systems
 from orderlens.plans.stored.documents import build_documents, build_pages
 from orderlens.plans.stored.incremental import IncrementalReport
 from orderlens.sources.scratch import materialize
@@ -201,3 +202,12 @@ def test_orders_that_fit_on_one_page_are_shuffled_once(spark):
     assert sorted(pages) == [(1, 1)] * 380 + [(1, 2), (2, 2)]
     assert run.shuffled_rows < 1.3 * 4000
     assert run.total("Output Metrics", "Records Written") < 400
+
+
+def test_lines_of_orders_that_the_older_system_lacks_are_not_shuffled(spark):
+    items = times(items_of(spark, line()), 20_000, id_pedido="string(n)")
+    legacy = items_of(spark, line("7"), line("7"), line("8"), line("gone"), line(None))
+    with recorded(spark) as run:
+        differences = rows_of(compare_systems(items, legacy))
+    assert differences == [("7", "x", 10, 1, 2, 1, -10)]
+    assert 0 < run.shuffled_rows < 100
