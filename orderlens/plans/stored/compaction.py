@@ -15,19 +15,18 @@ from orderlens.sources.scratch import materialize
 ROWS_PER_FILE = 500_000
 
 
-def _files(table: MonthTable) -> DataFrame:
+def _files(rows: DataFrame) -> DataFrame:
     """Each data file with its number of ``rows`` and its ``least`` and ``greatest`` id."""
     # In a struct, a null id counts as the least one instead of being skipped.
     order = F.struct("id_pedido")
     return (
-        table.read()
-        .groupBy(MONTH, "_metadata.file_path")
+        rows.groupBy(MONTH, "_metadata.file_path")
         .agg(F.count("*"), F.min(order), F.max(order))
         .toDF(MONTH, "file", "rows", "least", "greatest")
     )
 
 
-def _untidy_months(table: MonthTable, files: DataFrame, rows_per_file: int) -> set[date | None]:
+def _untidy_months(rows: DataFrame, files: DataFrame, rows_per_file: int) -> set[date | None]:
     """The months with too many, too large, overlapping or unsorted files."""
     of_month = Window.partitionBy(MONTH)
     too_many = F.count("*").over(of_month) > F.ceil(F.sum("rows").over(of_month) / rows_per_file)
@@ -38,22 +37,37 @@ def _untidy_months(table: MonthTable, files: DataFrame, rows_per_file: int) -> s
     # Only the remaining months are read row by row, and their files are known to be small.
     order = F.struct("id_pedido")
     in_file = Window.partitionBy("file_path").orderBy("row_index")
-    rest = table.read().where(~in_months(untidy))
+    rest = rows.where(~in_months(untidy))
     placed = rest.select(MONTH, "id_pedido", "_metadata.file_path", "_metadata.row_index")
     descents = placed.withColumn("descends", F.lag(order).over(in_file) > order).where("descends")
     return untidy | months_of(descents)
 
 
-def _into_files(rows: DataFrame, rows_per_file: int) -> DataFrame:
-    """One sorted partition for each file. An order may span files, so none grows too large."""
-    numbered = number_rows(rows, [MONTH, "id_pedido"], "_position")
-    spans = numbered.groupBy(MONTH).agg(F.min("_position"), F.count("*")).collect()
-    file, n_files = F.when(F.lit(False), 0), 0
-    for month, first, size in sorted(spans, key=lambda span: span[1]):
-        in_month = F.floor((F.col("_position") - first) / rows_per_file)
+def _into_files(
+    rows: DataFrame, rows_per_file: int, sizes: dict[date | None, int] | None = None
+) -> DataFrame:
+    """One sorted partition for each file. An order may span files, so none grows too large.
+
+    ``sizes`` holds the number of rows of each month; they are counted unless given.
+    """
+    if sizes is None:
+        sizes = dict(rows.groupBy(MONTH).count().collect())
+    # Positions say where to cut a month, so those that fit in one file need none.
+    large = {month for month, size in sizes.items() if size > rows_per_file}
+    numbered = number_rows(rows.where(in_months(large)), [MONTH, "id_pedido"], "_position")
+    uncut = rows.where(in_months(sizes.keys() - large))
+
+    file, n_files, first = F.when(F.lit(False), 0), 0, 1
+    # In the order of the positions, which begins with the null month.
+    for month in sorted(sizes, key=lambda month: (month is not None, month)):
+        in_month = 0
+        if month in large:
+            in_month = F.floor((F.col("_position") - first) / rows_per_file)
+            first += sizes[month]
         file = file.when(F.col(MONTH).eqNullSafe(month), n_files + in_month)
-        n_files += -(-size // rows_per_file)
-    dealt = numbered.repartitionById(max(n_files, 1), file.cast("int"))
+        n_files += -(-sizes[month] // rows_per_file)
+    placed = numbered.unionByName(uncut, allowMissingColumns=True)
+    dealt = placed.repartitionById(max(n_files, 1), file.cast("int"))
     return dealt.drop("_position").sortWithinPartitions(MONTH, "id_pedido")
 
 
@@ -66,16 +80,21 @@ def compact(table: MonthTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """
     arrange = partial(_into_files, rows_per_file=rows_per_file)
     table.finish(arrange)
-    before = materialize(_files(table))
-    table.rewrite(_untidy_months(table, before, rows_per_file), table.read(), arrange)
+    rows = table.read()
+    before = materialize(_files(rows))
+    untidy = _untidy_months(rows, before, rows_per_file)
+    # One row per month, so the calendar bounds what is collected.
+    sizes = dict(before.where(in_months(untidy)).groupBy(MONTH).sum("rows").collect())
+    table.rewrite(untidy, rows, partial(arrange, sizes=sizes))
 
-    totals = table.read().groupBy(MONTH).agg(
+    compacted = table.read()
+    totals = compacted.groupBy(MONTH).agg(
         F.count("*").alias("line_count"),
         F.count_distinct("id_pedido").alias("order_count"),
         F.sum(line_amount()).alias("line_value"),
     )
     earlier = before.groupBy(MONTH).agg(F.count("*").alias("files_before"))
-    now = _files(table).groupBy(MONTH).agg(
+    now = _files(compacted).groupBy(MONTH).agg(
         F.count("*").alias("files_after"), F.max("rows").alias("largest_file_rows")
     )
     for counts in (earlier, now):

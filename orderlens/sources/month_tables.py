@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
-from orderlens.sources.filesystem import finished_subfolders
+from orderlens.sources.filesystem import finished_subfolders, first_files
 from orderlens.sources.parquet import write_parquet
 
 MONTH = "row_month"
@@ -24,9 +24,10 @@ _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
 
 def in_months(months: Collection[date | None]) -> Column:
-    """Whether a row's month is one of these, in a form that prunes folders; never null."""
+    """Whether a row's month is one of these, in a form that reaches the scan; never null."""
     month = F.col(MONTH)
-    return F.when(month.isNull(), None in months).otherwise(month.isin(*filter(None, months)))
+    is_listed = month.isNotNull() & month.isin(*filter(None, months))
+    return (is_listed | month.isNull()) if None in months else is_listed
 
 
 def months_of(rows: DataFrame) -> set[date | None]:
@@ -77,11 +78,15 @@ class MonthTable:
             write_parquet(self._no_rows(), f"{self._journal}/rows")
 
     def _overwrite(self, months: set, rows: DataFrame, arrange: Arrangement | None) -> None:
+        folders = {month: f"{MONTH}={month or _NO_MONTH}" for month in months}
+        earlier = first_files(self._spark, self._data, folders.values())
         arranged = arrange(rows) if arrange else rows
         writer = arranged.write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._data, "overwrite", partitionBy=MONTH, compression="snappy")
-        for month in months - months_of(rows):
-            write_parquet(self._no_rows().drop(MONTH), f"{self._data}/{MONTH}={month or _NO_MONTH}")
+        # A month without new rows keeps its old files. Only then are the rows read once more.
+        if earlier.items() & first_files(self._spark, self._data, folders.values()).items():
+            for month in months - months_of(rows):
+                write_parquet(self._no_rows().drop(MONTH), f"{self._data}/{folders[month]}")
 
     def _open(self, path: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(path)
@@ -97,4 +102,4 @@ class MonthTable:
     def _pending_months(self) -> set[date | None]:
         if "months" not in finished_subfolders(self._spark, self._journal):
             return set()
-        return months_of(self._open(f"{self._journal}/months"))
+        return months_of(self._open(f"{self._journal}/months").coalesce(1))

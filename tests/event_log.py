@@ -34,6 +34,10 @@ class Recording:
     def total(self, group, metric):
         return sum(task[group][metric] for tasks in self.stages.values() for task in tasks)
 
+    @property
+    def rows_read(self):
+        return self.total("Input Metrics", "Records Read")
+
     @property
     def shuffled_rows(self):
         return self.total("Shuffle Write Metrics", "Shuffle Records Written")

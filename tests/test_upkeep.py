@@ -6,12 +6,14 @@ from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from orderlens.operators.orders import usable_lines
 from orderlens.plans.stored.compaction import compact
 from orderlens.plans.stored.retention import erase_inactive, stored_month
 from orderlens.plans.stored.warehouse import SalesWarehouse
-from orderlens.sources.month_tables import MonthTable
+from orderlens.sources.month_tables import MONTH, MonthTable, in_months
+from tests.event_log import recorded
 from tests.support import data_files, frame, items_of, line, payment, payments_of, rows_of
 
 
@@ -98,3 +100,51 @@ def test_compaction_survives_a_stop_and_leaves_compact_months_alone(spark, tmp_p
     files = data_files(tmp_path / "data")
     compact(table, rows_per_file=10)
     assert data_files(tmp_path / "data") == files
+
+
+@pytest.mark.parametrize(("rows_per_file", "passes"), [(2000, 5), (500, 8)])
+def test_compaction_passes_over_the_rows_few_times(spark, tmp_path, rows_per_file, passes):
+    lines = [line(str(n), time=f"2025-0{1 + n % 2}-04") for n in range(4000)]
+    table = month_table(tmp_path, *(items_of(spark, *lines[n::3]) for n in range(3)))
+    with recorded(spark) as run:
+        counts = rows_of(compact(table, rows_per_file), "order_count", "largest_file_rows")
+    assert counts == [(2000, rows_per_file)] * 2
+    assert 0 < run.rows_read < (passes + 0.5) * len(lines)
+
+
+def test_compaction_cuts_and_totals_months_of_any_size_with_nulls_and_repeats(spark, tmp_path):
+    orders = {None: [None, *"aaab"], "2025-01-04": "ba", "2025-02-04": "gfedcba"}
+    lines = [line(order, time=time) for time in orders for order in orders[time]]
+    # March is stored as two files of three rows, which is compact already.
+    lines += [line(None, price=None, time="2025-03-04")] * 3
+    table = month_table(tmp_path, items_of(spark, *lines), items_of(spark, *lines))
+    rows = Counter(rows_of(table.read()))
+    assert set(rows_of(compact(table, rows_per_file=4).drop("files_before"))) == {
+        (None, 10, 2, 100, 3, 4),
+        (date(2025, 1, 1), 4, 2, 40, 1, 4),
+        (date(2025, 2, 1), 14, 7, 140, 4, 4),
+        (date(2025, 3, 1), 6, 0, None, 2, 3),
+    }
+    assert Counter(rows_of(table.read())) == rows
+    february = ids_by_file(tmp_path / "data/row_month=2025-02-01").values()
+    assert list(map("".join, february)) == ["aabb", "ccdd", "eeff", "gg"]
+
+
+def test_an_empty_table_is_compact(spark, tmp_path):
+    assert rows_of(compact(month_table(tmp_path, items_of(spark)))) == []
+
+
+@pytest.mark.parametrize("months", [[], [None], [date(2025, 3, 1)], [None, date(2025, 3, 1)]])
+def test_every_row_is_either_in_the_months_or_not(spark, months):
+    every_month = [None, date(2025, 3, 1), date(2025, 4, 1)]
+    rows = spark.range(1).select(F.explode(F.lit(every_month)).alias(MONTH))
+    assert rows_of(rows.select(in_months(months))) == [(month in months,) for month in every_month]
+
+
+def test_a_rewrite_empties_the_months_that_get_no_rows(spark, tmp_path):
+    times = {"undated": None, "march": "2025-03-04", "april": "2025-04-04", "may": "2025-05-04"}
+    lines = (line(order, time=time) for order, time in times.items())
+    table = month_table(tmp_path, items_of(spark, *lines))
+    april = table.read().where("id_pedido = 'april'")
+    table.rewrite([None, date(2025, 3, 1), date(2025, 4, 1)], april)
+    assert sum(ids_by_file(tmp_path).values(), []) == ["april", "may"]
