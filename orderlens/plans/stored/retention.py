Skip months that cannot lose rows in erase_inactive_customers

Symptom: Erasure scanned every stored line five times, even in months where nothing can be erased.
Evidence: On 3.27 million stored rows the query read 23.1 million. The 1.4 million lines within the retention period were counted, deduplicated and matched against inactive customers, who by definition have none there.
Fix: Match only earlier and undated lines against inactive customers, and pass recent lines straight to the test for emptied orders. Find the affected months once, and count rows beforehand only in those.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1002 -> 920 s, shuffle 2.58 -> 2.36 GB, spill 0.00 -> 0.00 GB, read 3.45 -> 3.35 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 4089 -> 2838 s, shuffle 18.92 -> 15.45 GB, spill 0.00 -> 0.00 GB, read 20.44 -> 19.85 GB, longest task 31 -> 31 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 1027 -> 563 s, shuffle 2.71 -> 2.38 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 3.37 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -1,6 +1,7 @@
 """Erasing customers who have not ordered within the retention period."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,8 @@ from orderlens.session import side_by_side
 from orderlens.sources.month_tables import MONTH, MonthTable, in_months, months_of
 from orderlens.sources.scratch import materialize, staged
 
+_LINE_TABLES = ("pedidos", "pedidos_legado")
+
 
 def stored_month(rows: DataFrame) -> Column:
     """The month under which a raw line or payment is stored; null without a valid time."""
@@ -22,11 +25,29 @@ def stored_month(rows: DataFrame) -> Column:
     return month_of(parse_timestamp(F.col(text)))
 
 
-def _erase(table: MonthTable, doomed: DataFrame, scope: Column) -> None:
-    """Within ``scope``, drop the rows whose key is in the one column of ``doomed``."""
+def _emptied_orders(early: DataFrame, recent: DataFrame, inactive: DataFrame) -> DataFrame:
+    """The orders that have no ``recent`` line, and ``early`` ones only of inactive customers."""
+    buyers = early.select("id_pedido", "id_cliente").distinct()
+    marked = inactive.withColumn("goes", F.lit(True))
+    return (
+        join_stored(buyers, marked, "id_cliente", ["id_pedido"], "left")
+        .unionByName(recent.select("id_pedido"), allowMissingColumns=True)
+        .groupBy("id_pedido")
+        .agg((F.count("goes") == F.count("*")).alias("goes"))
+        .where("goes")
+        .drop("goes")
+    )
+
+
+def _months_with(rows: DataFrame, doomed: DataFrame) -> set[date | None]:
+    """The months that have a row whose key is in the one column of ``doomed``."""
+    (key,) = doomed.columns
+    return months_of(rows.select(MONTH, key).distinct().join(doomed, key, "left_semi"))
+
+
+def _erase(table: MonthTable, rows: DataFrame, doomed: DataFrame, months: set[date | None]) -> None:
+    """Within ``months``, drop the table's rows whose key is in the one column of ``doomed``."""
     (key,) = doomed.columns
-    rows = table.read().where(scope)
-    months = months_of(rows.select(MONTH, key).distinct().join(doomed, key, "left_semi"))
     affected = rows.where(in_months(months))
     table.rewrite(months, join_stored(affected, doomed, key, [STORED_POSITION], "left_anti"))
 
@@ -45,40 +66,44 @@ def erase_inactive(
     if active_since.day != 1:
         raise ValueError("the retention period must begin with a month")
     tables = {"pedidos": items, "pedidos_legado": legacy_items, "pagamentos": payments}
-
-    def stored() -> DataFrame:
-        return stack("table_name", **{name: table.read() for name, table in tables.items()})
-
     for table in tables.values():
         table.finish()
-    before = materialize(stored().groupBy("table_name", MONTH).agg(F.count("*").alias("earlier")))
-    lines = stack("table_name", current=items.read(), legacy=legacy_items.read())
+    before = {name: table.read() for name, table in tables.items()}
+    lines = stack("table_name", **{name: before[name] for name in _LINE_TABLES})
+    # Only early lines can be those of an inactive customer.
+    is_early = F.isnull(MONTH) | (F.col(MONTH) < active_since)
+    early, recent = lines.where(is_early), lines.where(~is_early)
     latest = lines.groupBy("id_cliente").agg(F.max(MONTH).alias(MONTH)).dropna()
-    with staged(latest.where(F.col(MONTH) < active_since).drop(MONTH)) as inactive:
-        buyers = lines.select("id_pedido", "id_cliente").distinct()
-        marked = inactive.withColumn("goes", F.lit(True))
-        emptied = (
-            join_stored(buyers, marked, "id_cliente", ["id_pedido"], "left")
-            .groupBy("id_pedido")
-            .agg((F.count("goes") == F.count("*")).alias("goes"))
-        )
-        with staged(emptied.where("goes").drop("goes")) as orders:
-            _erase(payments, orders, F.lit(True))
-        for scope in (F.isnull(MONTH), F.isnotnull(MONTH)):
-            side_by_side(
-                lines.sparkSession,
-                lambda: _erase(items, inactive, scope),
-                lambda: _erase(legacy_items, inactive, scope),
+    with (
+        staged(latest.where(F.col(MONTH) < active_since).drop(MONTH)) as inactive,
+        staged(_emptied_orders(early, recent, inactive)) as orders,
+    ):
+        months = {"pagamentos": _months_with(before["pagamentos"], orders)}
+        for name in _LINE_TABLES:
+            months[name] = _months_with(before[name].where(is_early), inactive)
+        # The other months lose no row, so they are counted only afterwards.
+        affected = {name: rows.where(in_months(months[name])) for name, rows in before.items()}
+        earlier = materialize(stack("table_name", **affected).groupBy("table_name", MONTH).count())
+
+        _erase(payments, before["pagamentos"], orders, months["pagamentos"])
+        # No month is rewritten twice, so its files are still those that ``before`` lists.
+        undated, dated = {None}, set().union(*months.values()) - {None}
+        for scope in (undated, dated):
+            erasures = (
+                partial(_erase, tables[name], before[name], inactive, months[name] & scope)
+                for name in _LINE_TABLES
             )
+            side_by_side(lines.sparkSession, *erasures)
 
+    after = stack("table_name", **{name: table.read() for name, table in tables.items()})
     value = F.coalesce(line_amount(), "valor_pagamento").alias("value")
-    kept = stored().select("table_name", MONTH, value, F.lit(True).alias("is_kept"))
+    kept = after.select("table_name", MONTH, value, F.lit(True).alias("is_kept"))
     return (
-        kept.unionByName(before, allowMissingColumns=True)
+        kept.unionByName(earlier, allowMissingColumns=True)
         .groupBy("table_name", MONTH)
         .agg(
             F.count("is_kept").alias("kept_rows"),
-            (F.sum("earlier") - F.count("is_kept")).alias("erased_rows"),
+            F.coalesce(F.sum("count") - F.count("is_kept"), F.lit(0)).alias("erased_rows"),
             sum_or_zero("value").alias("kept_value"),
         )
     )

@@ -75,6 +75,49 @@ def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, tmp_path, monk
     assert set(rows_of(erase_inactive(*tables, date(2025, 1, 1)), "erased_rows")) == {(0,)}
 
 
+def stored_shop(spark, folder, lines=(), legacy=(), payments=()):
+    sources = {"pedidos": lines, "pedidos_legado": legacy, "pagamentos": payments}
+    return [month_table(folder / name, frame(spark, name, rows)) for name, rows in sources.items()]
+
+
+def test_erasure_passes_over_the_rows_that_stay_few_times(spark, tmp_path):
+    lines = [line(str(n), customer=n) for n in range(3000)]
+    lines.append(line("gone", time="2024-02-01", customer=-1))
+    payments = [*(payment(str(n)) for n in range(1000)), payment("gone", time="2024-02-01")]
+    tables = stored_shop(spark, tmp_path, lines, payments=payments)
+    with recorded(spark) as run:
+        counts = rows_of(erase_inactive(*tables, date(2025, 1, 1)), "kept_rows", "erased_rows")
+    assert sorted(counts) == [(0, 1), (0, 1), (1000, 0), (3000, 0)]
+    assert 0 < run.rows_read < 3 * len(lines) + 2.5 * len(payments)
+
+
+@pytest.mark.parametrize("broadcast_bound", ["10m", "-1"])
+def test_erasure_counts_nulls_and_repeats(spark, set_conf, tmp_path, broadcast_bound):
+    set_conf({"spark.sql.autoBroadcastJoinThreshold": broadcast_bound})
+    orders = ["gone", "gone", "anonymous", "resold", None]
+    lines = [line(order, time="2024-02-01", customer=1) for order in orders]
+    lines += [line("gone", time=None, customer=1), line("resold", customer=None)]
+    lines += [line("anonymous", time="2024-02-01", customer=None)]
+    lines += [line("returned", time="2024-02-01", customer=2), line("b", time=None, customer=3)]
+    legacy = [line("older", time=datetime(2023, 1, 2), customer=1)] * 2
+    legacy += [line("again", price=None, time=datetime(2025, 1, 1), customer=2)]
+    payments = [*map(payment, [*orders, "returned"]), payment("older", time=None)]
+    tables = stored_shop(spark, tmp_path, lines, legacy, payments)
+    assert set(rows_of(erase_inactive(*tables, date(2025, 1, 1)))) == {
+        ("pedidos", None, 1, 1, 10),
+        ("pedidos", date(2024, 2, 1), 2, 5, 20),
+        ("pedidos", date(2025, 3, 1), 1, 0, 10),
+        ("pedidos_legado", date(2023, 1, 1), 0, 2, 0),
+        ("pedidos_legado", date(2025, 1, 1), 1, 0, 0),
+        ("pagamentos", None, 0, 1, 0),
+        ("pagamentos", date(2025, 3, 1), 4, 2, 40),
+    }
+
+
+def test_empty_tables_have_nothing_to_erase(spark, tmp_path):
+    assert rows_of(erase_inactive(*stored_shop(spark, tmp_path), date(2025, 1, 1))) == []
+
+
 def test_compaction_survives_a_stop_and_leaves_compact_months_alone(spark, tmp_path, monkeypatch):
     march = [line(None if n % 9 == 0 else "hot" if n % 2 else str(n)) for n in range(45)]
     batches = [items_of(spark, *march[n::4], line(str(n), time=None)) for n in range(4)]
